@@ -1,0 +1,30 @@
+"""Share one computation among several Spark jobs, and run independent jobs side by side."""
+
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+PARALLEL_JOBS = 8
+
+T = TypeVar("T")
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in executor memory and disk while several passes read them. Lost parts are recomputed."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
+def in_parallel(spark: SparkSession, jobs: Sequence[Callable[[], T]], parallelism: int = PARALLEL_JOBS) -> list[T]:
+    """The results of independent jobs, in order. The cluster works on one while another plans its next pass."""
+    with ThreadPoolExecutor(parallelism) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [future.result() for future in futures]

@@ -1,0 +1,27 @@
+"""A Spark session with the settings that suit these jobs."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+RECOMMENDED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot join key even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording a Python call site for every expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session. ``master`` is left to ``spark-submit`` unless given.
+
+    No result depends on these settings: every job also runs on a session made elsewhere.
+    """
+    builder = SparkSession.builder.appName("riskframe").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    if master:
+        builder = builder.master(master)
+    return builder.getOrCreate()

@@ -1,0 +1,31 @@
+"""The few file-system calls that the DataFrame API lacks, on any store that Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+def child(folder: str, *names: str) -> str:
+    """Join path segments with slashes, leaving a URI scheme intact."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern, sorted."""
+    file_system, path = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+
+
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether the location is one existing file rather than a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.isFile(path)
+
+
+def touch(spark: SparkSession, location: str) -> None:
+    """Create an empty file unless there is one."""
+    file_system, path = _resolve(spark, location)
+    file_system.createNewFile(path)
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
