@@ -139,14 +139,19 @@ def exposure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         "balance": F.sum(balance),
         "defaulted_balance": F.sum(F.when(accounts.has_defaulted(), balance).otherwise(0.0)),
     }
-    per_branch = clean_accounts(spark, data_dir).groupBy("branch_id")
+    per_branch = (
+        clean_accounts(spark, data_dir).groupBy("branch_id").agg(*(total.alias(name) for name, total in measures.items()))
+    )
+    # A rollup of no rows has no grand total; this row of zeros provides one.
+    zeros = spark.range(1).select(F.lit(None), *(F.lit(0) for _ in measures))
     region = F.coalesce(F.nullif(F.lower(F.trim("region_name")), F.lit("")), F.lit(schema.UNKNOWN_LABEL))
     level = F.when(F.grouping("region") == 1, "all").when(F.grouping("branch_id") == 1, "region").otherwise("branch")
     return (
-        per_branch.agg(*(measure.alias(name) for name, measure in measures.items()))
+        per_branch.union(zeros)
         .join(read_table(spark, data_dir, tables.BRANCHES), "branch_id", "left")
         .withColumn("region", region)
         .rollup("region", "branch_id")
         .agg(level.alias("level"), *(F.sum(name).alias(name) for name in measures))
         .select("level", "region", "branch_id", *measures)
+        .where("n > 0 OR level = 'all'")
     )
