@@ -23,7 +23,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if args.command == "run" and args.job not in all_jobs():
         parser.error(f"there is no job named {args.job}; 'list' shows them all")
-    spark = build_session(args.master)
+    spark = SparkSession.getActiveSession() or build_session(args.master)
     result = run_study(spark, args.input, args.output) if args.command == "study" else _run_job(spark, args)
     result.show(args.rows, truncate=False)
 

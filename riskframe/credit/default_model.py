@@ -17,8 +17,8 @@ from riskframe.functions.scores import predicted_class
 from riskframe.metrics.confusion import confusion_cells, confusion_counts, with_accuracy
 from riskframe.metrics.curves import ThresholdSweep
 from riskframe.models.families import logistic_regression
-from riskframe.models.training import assembler, cached_examples
-from riskframe.models.validation import Validation, validate_candidates
+from riskframe.models.training import assembler, fit_classifier
+from riskframe.models.validation import Validation, validate_logistic
 from riskframe.operators.cleaning import require_columns
 from riskframe.operators.splits import train_test_split
 from riskframe.sources.versions import OutputFolder, VersionedFolder
@@ -64,32 +64,20 @@ class Experiment:
     def __init__(self, labelled: DataFrame, key: str):
         self._bands = rank_age_bands(labelled)
         self.train, self.test = train_test_split(labelled, key)
+        self._ranked_train = self._bands.transform(self.train)
 
     def fit(self) -> DefaultModel:
         """Fit the model to all training rows."""
-        with self._examples() as examples:
-            return self._fit(examples)
+        classifier = fit_classifier(logistic_regression(), self._ranked_train, FEATURES)
+        return DefaultModel(PipelineModel([self._bands, assembler(FEATURES, handle_invalid="keep"), classifier]))
 
     def validate(self) -> Validation:
         """Cross-validate the model on the training rows."""
-        with self._examples() as examples:
-            return self._validate(examples)
+        return validate_logistic(self._ranked_train, FEATURES, penalties=[(0.0, 0.0)])[0]
 
     def validate_and_fit(self) -> tuple[Validation, DefaultModel]:
         """Do both at once. With nothing to choose between, the final fit needn't wait for the folds."""
-        with self._examples() as examples:
-            jobs = [lambda: self._validate(examples), lambda: self._fit(examples)]
-            return tuple(in_parallel(examples.sparkSession, jobs))
-
-    def _examples(self):
-        return cached_examples(self._bands.transform(self.train), FEATURES)
-
-    def _fit(self, examples: DataFrame) -> DefaultModel:
-        classifier = logistic_regression().fit(examples)
-        return DefaultModel(PipelineModel([self._bands, assembler(FEATURES, handle_invalid="keep"), classifier]))
-
-    def _validate(self, examples: DataFrame) -> Validation:
-        return validate_candidates(examples, [logistic_regression()])[0]
+        return tuple(in_parallel(self.train.sparkSession, [self.validate, self.fit]))
 
 
 def rank_age_bands(prepared: DataFrame) -> StringIndexerModel:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.scores import score_bin
-from riskframe.operators.running import SLICE, slice_in_order
+from riskframe.operators.running import SLICE, Slices
 
 _SLICES_PER_MERGE = 32
 
@@ -30,7 +30,8 @@ def isotonic_calibration(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame
     Their rates are distinct fractions, so N rows leave O(N^(2/3)) blocks at worst and about N^(1/3) in practice.
     """
     per_score = scored.groupBy(*by, "score").agg(F.count("*").alias("n"), F.expr("count_if(label = 1) AS positives"))
-    points = slice_in_order(per_score, by, ["score"])
+    slices = Slices(per_score, by, ["score"])
+    points = slices.rows
     blocks = points.selectExpr(*by, "score", f"{SLICE} AS first_slice", f"{SLICE} AS last_slice", "n", "positives")
     last_slice = points.agg(F.max(SLICE)).first()[0] or 0
     span = 1
@@ -45,7 +46,7 @@ def isotonic_calibration(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame
     )
     calibrated = F.max("rate").over(Window.partitionBy(*by, SLICE).orderBy("score"))
     return (
-        points.unionByName(block_starts, allowMissingColumns=True)
+        slices.gather(points, block_starts)
         .select(*by, "score", "n", calibrated.alias("calibrated"))
         .where(F.col("n").isNotNull())
     )

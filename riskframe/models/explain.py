@@ -1,7 +1,7 @@
 """Show what a fitted model has learnt: coefficients, rules and the inputs it relies on."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegressionModel
@@ -27,29 +27,29 @@ def coefficient_table(spark: SparkSession, model: LogisticRegressionModel, colum
     return small_table(spark, rows, "term string, coefficient double").withColumn("odds_ratio", F.exp("coefficient"))
 
 
-def tree_rules(spark: SparkSession, model: DecisionTreeRegressionModel, columns: Sequence[str]) -> list[str]:
-    """The conditions of each leaf, left to right, as text that is both readable and valid SQL."""
+def tree_rules(
+    spark: SparkSession, model: DecisionTreeRegressionModel, columns: Sequence[str]
+) -> tuple[list[str], Column]:
+    """The conditions of each leaf as readable SQL, left to right, and the place among them of a row's leaf."""
     # The saved form is the only one in which PySpark exposes a tree's nodes.
     folder = new_folder(spark, "tree")
     model.save(folder)
     nodes = {node.id: node for node in spark.read.parquet(child(folder, "data")).collect()}
+    rules = []
 
-    def leaves(node_id: int, conditions: list[str]) -> Iterator[str]:
+    def leaf_number(node_id: int, conditions: list[str]) -> str:
         node = nodes[node_id]
         if node.leftChild < 0:
-            yield " AND ".join(conditions) or "TRUE"
-            return
+            rules.append(" AND ".join(conditions) or "TRUE")
+            return str(len(rules) - 1)
         name = columns[node.split.featureIndex]
         threshold = np.format_float_positional(node.split.leftCategoriesOrThreshold[0], trim="-")
-        yield from leaves(node.leftChild, [*conditions, f"{name} <= {threshold}"])
-        yield from leaves(node.rightChild, [*conditions, f"{name} > {threshold}"])
+        left = leaf_number(node.leftChild, [*conditions, f"{name} <= {threshold}"])
+        right = leaf_number(node.rightChild, [*conditions, f"{name} > {threshold}"])
+        return f"IF({quoted(name)} <= {threshold}D, {left}, {right})"
 
-    return list(leaves(0, []))
-
-
-def matching_rule(rules: Sequence[str]) -> Column:
-    """The place, from 0, of the first rule that a row meets."""
-    return F.expr("CASE " + " ".join(f"WHEN {rule} THEN {place}" for place, rule in enumerate(rules)) + " END")
+    leaf = F.expr(leaf_number(0, []))
+    return rules, leaf
 
 
 def permutation_importance(

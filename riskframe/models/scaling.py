@@ -24,6 +24,11 @@ class Standardizer:
         factors = {name: 1 / spread if spread else 0.0 for name, (_, spread) in zip(columns, moments)}
         return cls(means, factors)
 
+    @property
+    def has_spread(self) -> bool:
+        """Whether any two of the measured rows differ."""
+        return any(self.factors.values())
+
     def standardized(self) -> list[Column]:
         """The standardised columns, under their own names."""
         return [((as_column(name) - mean) * self.factors[name]).alias(name) for name, mean in self.means.items()]

@@ -1,89 +1,26 @@
-"""Greedy forward selection of inputs for logistic regression.
+"""Greedy forward selection of inputs for logistic regression."""
 
-Every step fits one small model per remaining input. Fitting them one by one with MLlib would take
-hundreds of passes per step. Here a pass serves all of them: tasks sum each model's loss, gradient
-and Hessian, and a handful of Newton updates settle the step.
-"""
-
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from riskframe.execution import cached
-from riskframe.models.scaling import Standardizer
-from riskframe.models.training import require_both_classes
+from riskframe.models.logistic_trials import Trial, cached_design
 from riskframe.sources.workspace import small_table
 
-_MAX_PASSES = 100
-_LOSS_TOLERANCE = 1e-8
-
 
 def forward_selection(labelled: DataFrame, columns: Sequence[str], steps: int) -> DataFrame:
-    """At each ``step``, the ``input_name`` whose addition lowers the mean ``log_loss`` most."""
+    """At each ``step``, the ``input_name`` whose addition lowers the mean ``log_loss`` most.
+
+    Every remaining input is fitted in full at every step; those fits share their passes over the rows.
+    """
     if steps > len(columns):
         raise ValueError(f"Can't choose {steps} of {len(columns)} inputs")
-    standardized = Standardizer.fit(labelled, columns).standardized()
-    intercept = len(columns)
-    chosen, weights, history = [intercept], np.zeros(1), []
-    with cached(labelled.select(*standardized, F.lit(1.0).alias("_intercept"), "label")) as design:
-        require_both_classes(design)
+    chosen, start, history = [], None, []
+    with cached_design(labelled, columns) as design:
         for step in range(1, steps + 1):
-            subsets = np.array([[*chosen, extra] for extra in range(len(columns)) if extra not in chosen])
-            losses, fitted = _fit_subsets(design, subsets, np.append(weights, 0.0))
-            winner = int(losses.argmin())
-            chosen, weights = subsets[winner].tolist(), fitted[winner]
-            history.append((step, columns[chosen[-1]], losses[winner]))
+            fits = design.fit([Trial([*chosen, extra]) for extra in columns if extra not in chosen], start)
+            best = min(fits, key=lambda fit: fit.loss)
+            chosen, start = best.trial.columns, np.append(best.weights, 0.0)
+            history.append((step, chosen[-1], best.loss))
     return small_table(labelled.sparkSession, history, "step int, input_name string, log_loss double")
-
-
-def _fit_subsets(design: DataFrame, subsets: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The least loss, and the weights that reach it, for each row of column numbers in ``subsets``."""
-    losses = np.full(len(subsets), np.inf)
-    weights = np.tile(start, (len(subsets), 1))
-    trials = dict(enumerate(weights.copy()))
-    for _ in range(_MAX_PASSES):
-        if not trials:
-            return losses, weights
-        active = list(trials)
-        results = _derivatives(design, subsets[active], np.array(list(trials.values())))
-        for model, (loss, gradient, hessian) in zip(active, results):
-            trial = trials.pop(model)
-            if loss > losses[model] + _LOSS_TOLERANCE:
-                trials[model] = (trial + weights[model]) / 2
-                continue
-            losses[model], weights[model] = loss, trial
-            # Least squares copes with inputs that are constant or repeat one already chosen.
-            update = np.linalg.lstsq(hessian, gradient)[0]
-            if gradient @ update / 2 > _LOSS_TOLERANCE:
-                trials[model] = trial - update
-    raise ArithmeticError(f"Logistic regression didn't converge in {_MAX_PASSES} passes")
-
-
-def _derivatives(
-    design: DataFrame, subsets: np.ndarray, weights: np.ndarray
-) -> list[tuple[float, np.ndarray, np.ndarray]]:
-    """Each model's mean log loss, gradient and Hessian, from one pass. The label is the last column."""
-    models, width = subsets.shape
-    terms = 1 + width + width * width
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, n = np.zeros((models, terms)), 0
-        for batch in batches:
-            values = np.stack([column.to_numpy() for column in batch.columns])
-            label, n = values[-1], n + len(batch)
-            for model in range(models):
-                inputs = values[subsets[model]]
-                margin = weights[model] @ inputs
-                softplus = np.maximum(margin, 0) + np.log1p(np.exp(-np.abs(margin)))
-                chance = np.exp(margin - softplus)
-                hessian = (inputs * (chance * (1 - chance))) @ inputs.T
-                sums[model] += np.r_[softplus.sum() - label @ margin, inputs @ (chance - label), hessian.ravel()]
-        yield pa.record_batch({"term": np.arange(sums.size), "total": sums.ravel(), "n": np.full(sums.size, n)})
-
-    parts = design.mapInArrow(partial_sums, "term bigint, total double, n bigint")
-    means = sorted(parts.groupBy("term").agg(F.expr("sum(total) / sum(n)")).collect())
-    table = np.array([mean for _, mean in means]).reshape(models, terms)
-    return [(row[0], row[1 : 1 + width], row[1 + width :].reshape(width, width)) for row in table]

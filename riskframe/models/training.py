@@ -61,11 +61,21 @@ def cached_examples(labelled: DataFrame, columns: Sequence[str]) -> Iterator[Dat
         yield examples
 
 
+def fit_classifier(estimator: Estimator, labelled: DataFrame, columns: Sequence[str]) -> Transformer:
+    """Fit an estimator of ``label`` from ``features`` to the given columns of all rows."""
+    with cached_examples(labelled.drop("fold"), columns) as examples:
+        return estimator.fit(examples)
+
+
 def require_both_classes(labelled: DataFrame) -> None:
-    """Raise a ``ValueError`` unless ``label`` takes both 0 and 1; a model can't be learnt otherwise."""
-    counts = labelled.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
-    if not all(counts):
-        raise ValueError(f"Training needs both classes, but has {counts[0]} rows of class 0 and {counts[1]} of class 1")
+    """Raise a ``ValueError`` unless ``label`` takes both 0 and 1."""
+    check_class_counts(*labelled.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
+
+
+def check_class_counts(negatives: int, positives: int) -> None:
+    """Raise a ``ValueError`` if a class has no rows, since nothing can be learnt then."""
+    if not (negatives and positives):
+        raise ValueError(f"Training needs both classes, but has {negatives} rows of class 0 and {positives} of class 1")
 
 
 def score_rows(model: Transformer, df: DataFrame, keep: Sequence[str]) -> DataFrame:

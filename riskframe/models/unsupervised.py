@@ -20,20 +20,24 @@ from riskframe.sources.workspace import small_table
 
 @dataclass(frozen=True)
 class Segmentation:
-    """k-means segments of standardised columns."""
+    """k-means segments of standardised columns. There is no ``model`` if all points are equal."""
 
     scale: Standardizer
-    model: KMeansModel
+    model: KMeansModel | None
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], segments: int) -> "Segmentation":
         """Cluster all rows. There are fewer segments only if there are fewer distinct points."""
         scale = Standardizer.fit(df, columns)
+        if not scale.has_spread:
+            return cls(scale, None)
         with cached(_with_point(df, scale).select("features")) as points:
             return cls(scale, _k_means(points, segments))
 
     def assign(self, df: DataFrame) -> DataFrame:
         """Add each row's ``segment``, from 0."""
+        if self.model is None:
+            return df.withColumn("segment", F.lit(0))
         return self.model.transform(_with_point(df, self.scale)).drop("features")
 
     def with_distance(self, assigned: DataFrame, centres: DataFrame) -> DataFrame:
@@ -50,15 +54,16 @@ def compare_segment_counts(df: DataFrame, columns: Sequence[str], counts: Sequen
     The silhouette uses squared distances, which takes two passes over all rows and no pairs of them.
     It is null if all points are equal. ``within_squares`` and ``smallest_segment`` help to judge the choice.
     """
+    scale = Standardizer.fit(df, columns)
 
     def assess(points: DataFrame, count: int) -> tuple[int, float | None, float, int]:
+        if not scale.has_spread:
+            return count, None, 0.0, points.count()
         model = _k_means(points, count)
-        sizes = [size for size in model.summary.clusterSizes if size]
-        evaluator = ClusteringEvaluator(predictionCol="segment")
-        silhouette = evaluator.evaluate(model.transform(points)) if len(sizes) > 1 else None
-        return count, silhouette, model.summary.trainingCost, min(sizes)
+        silhouette = ClusteringEvaluator(predictionCol="segment").evaluate(model.transform(points))
+        return count, silhouette, model.summary.trainingCost, min(filter(None, model.summary.clusterSizes))
 
-    with cached(_with_point(df, Standardizer.fit(df, columns)).select("features")) as points:
+    with cached(_with_point(df, scale).select("features")) as points:
         results = in_parallel(df.sparkSession, [partial(assess, points, count) for count in counts])
     best = max(results, key=lambda result: -np.inf if result[1] is None else result[1])
     return small_table(
@@ -92,7 +97,5 @@ def _with_point(df: DataFrame, scale: Standardizer) -> DataFrame:
 
 
 def _k_means(points: DataFrame, segments: int) -> KMeansModel:
-    if points.isEmpty():
-        raise ValueError("There are no rows to cluster")
-    # Stops once no centre moves by more than a hundredth of a standard deviation.
-    return KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.01, seed=SEED).fit(points)
+    # Stops once no centre moves by more than a fiftieth of a standard deviation.
+    return KMeans(k=segments, predictionCol="segment", maxIter=30, tol=0.02, seed=SEED).fit(points)

@@ -1,6 +1,6 @@
 """Linear and rank correlation between all numeric columns of a table."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -14,22 +14,87 @@ from riskframe.operators.running import running_totals
 from riskframe.operators.summaries import group_count
 from riskframe.sources.workspace import materialize, small_table
 
+# A value and its rank take 16 bytes, so this many come to 64 MB.
+MAX_BROADCAST_RANKS = 4_000_000
 # A value is common if it fills at least one row in this many, so no column has more common values.
 _MAX_COMMON_VALUES = 2000
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> np.ndarray:
-    """Pearson correlations of complete, finite columns, in one pass. NaN where a column is constant.
+    """Pearson correlations of complete, finite columns, in one pass. NaN where a column is constant."""
+    return _correlate(df, columns, len(columns), lambda values: values)
 
-    Each task reduces its rows to means and centred cross products, and Spark pools those per pair
-    of columns. Centring first keeps a large mean from swamping a small spread.
+
+def pairwise_correlations(
+    df: DataFrame, key: str, columns: Sequence[str], max_broadcast_ranks: int = MAX_BROADCAST_RANKS
+) -> DataFrame:
+    """``pearson`` and ``spearman`` for every two columns ``field_a`` and ``field_b``; null if one is constant.
+
+    The columns are complete and finite, and ``key`` identifies a row. Ranks are exact, and equal values
+    share their mean rank. If the columns have few enough distinct values, their ranks are broadcast and
+    the rows never move. Otherwise the ranks are joined to the rows.
     """
+    counts = running_totals(group_count(numeric_cells(df, [], columns), ["place", "value"]), ["place"], ["value"], ["n"])
+    ranks = counts.selectExpr(
+        "place", "value", "n_before + (n + 1) / 2 AS rank", f"n * {_MAX_COMMON_VALUES} >= n_total AS is_common"
+    )
+    if ranks.count() <= max_broadcast_ranks:
+        matrices = _correlate_by_lookup(df, columns, ranks)
+    else:
+        matrices = correlation_matrix(df, columns), correlation_matrix(_join_ranks(df, key, columns, ranks), columns)
+    rows = [
+        (columns[a], columns[b], *(None if np.isnan(matrix[a, b]) else matrix[a, b] for matrix in matrices))
+        for a, b in combinations(range(len(columns)), 2)
+    ]
+    return small_table(df.sparkSession, rows, "field_a string, field_b string, pearson double, spearman double")
+
+
+def _correlate_by_lookup(df: DataFrame, columns: Sequence[str], ranks: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The linear and the rank correlations from one pass, with each task looking ranks up in a broadcast."""
     width = len(columns)
+    table = ranks.select("place", "value", "rank").toArrow().sort_by([("place", "ascending"), ("value", "ascending")])
+    starts = np.searchsorted(table["place"].to_numpy(), np.arange(1, width))
+    lookup = df.sparkSession.sparkContext.broadcast([np.split(table[name].to_numpy(), starts) for name in ("value", "rank")])
+
+    def with_ranks(values: np.ndarray) -> np.ndarray:
+        return np.stack([*values, *(rank[known.searchsorted(row)] for row, known, rank in zip(values, *lookup.value))])
+
+    try:
+        both = _correlate(df, columns, 2 * width, with_ranks)
+    finally:
+        lookup.unpersist()
+    return both[:width, :width], both[width:, width:]
+
+
+def _join_ranks(df: DataFrame, key: str, columns: Sequence[str], ranks: DataFrame) -> DataFrame:
+    """The table with each value replaced by its rank, for any number of distinct values.
+
+    Common values, which would be hot join keys, get their ranks from a broadcast of bounded size.
+    Only the rare ones go through a join by value.
+    """
+    ranks, cells, on = materialize(ranks), numeric_cells(df, [key], columns), ["place", "value"]
+    common = F.broadcast(ranks.where("is_common"))
+    ranked = cells.join(common, on).union(cells.join(common, on, "left_anti").join(ranks.where("NOT is_common"), on))
+    # Shuffling the narrow cells is cheaper than shuffling wide partial rows that are mostly null.
+    rows = ranked.select(key, "place", "rank").repartition(key).groupBy(key)
+    return rows.agg(
+        *(F.expr(f"max(IF(place = {place}, rank, NULL)) AS {quoted(name)}") for place, name in enumerate(columns))
+    )
+
+
+def _correlate(
+    df: DataFrame, columns: Sequence[str], width: int, derive: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """Correlate the ``width`` variables that ``derive`` makes of the columns, one variable per matrix row.
+
+    Each task reduces its rows to means and centred cross products, and Spark pools those per pair
+    of variables. Centring first keeps a large mean from swamping a small spread.
+    """
 
     def cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, origin, sums, products = 0, None, np.zeros(width), np.zeros((width, width))
         for batch in filter(len, batches):
-            values = np.stack([column.to_numpy() for column in batch.columns])
+            values = derive(np.stack([column.to_numpy() for column in batch.columns]))
             origin = values[:, 0].copy() if origin is None else origin
             values -= origin[:, None]
             n, sums, products = n + len(batch), sums + values.sum(axis=1), products + values @ values.T
@@ -55,36 +120,3 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> np.ndarray:
         scatter[a, b] = scatter[b, a] = product
     spread = np.sqrt(np.where(scatter.diagonal() > 0, scatter.diagonal(), np.nan))
     return np.clip(scatter / np.outer(spread, spread), -1.0, 1.0)
-
-
-def mean_ranks(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Replace complete, finite columns by their exact ranks from 1; equal values share their mean rank.
-
-    ``key`` identifies a row. Common values, which would be hot join keys, get their ranks from a
-    broadcast of bounded size. Only the rare ones go through a join by value.
-    """
-    cells = numeric_cells(df, [key], columns)
-    counts = running_totals(group_count(cells, ["place", "value"]), ["place"], ["value"], ["n"])
-    ranks = materialize(
-        counts.selectExpr(
-            "place", "value", "n_before + (n + 1) / 2 AS rank", f"n * {_MAX_COMMON_VALUES} >= n_total AS is_common"
-        )
-    )
-    on = ["place", "value"]
-    common = F.broadcast(ranks.where("is_common"))
-    ranked = cells.join(common, on).union(cells.join(common, on, "left_anti").join(ranks.where("NOT is_common"), on))
-    # Shuffling the narrow cells is cheaper than shuffling wide partial rows that are mostly null.
-    rows = ranked.select(key, "place", "rank").repartition(key).groupBy(key)
-    return rows.agg(
-        *(F.expr(f"max(IF(place = {place}, rank, NULL)) AS {quoted(name)}") for place, name in enumerate(columns))
-    )
-
-
-def pairwise_correlations(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """``pearson`` and ``spearman`` for every two columns ``field_a`` and ``field_b``; null if one is constant."""
-    matrices = correlation_matrix(df, columns), correlation_matrix(mean_ranks(df, key, columns), columns)
-    rows = [
-        (columns[a], columns[b], *(None if np.isnan(matrix[a, b]) else matrix[a, b] for matrix in matrices))
-        for a, b in combinations(range(len(columns)), 2)
-    ]
-    return small_table(df.sparkSession, rows, "field_a string, field_b string, pearson double, spearman double")

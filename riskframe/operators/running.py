@@ -7,6 +7,7 @@ learns what came before it from one extra row. Exact quantiles, ranks, curves an
 """
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,13 +18,24 @@ SLICE = "_slice"
 _IS_DATA = "_is_data"
 
 
-def slice_in_order(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add a slice number that never falls along ``by`` and ``order``.
+class Slices:
+    """A table cut into consecutive parts: ``rows`` has a slice number that never falls along ``by`` and ``order``.
 
-    There are at most ``spark.sql.shuffle.partitions`` slices. The result is stored, because a
-    recomputation might sample other boundaries.
+    There are at most ``spark.sql.shuffle.partitions`` slices, and fewer for a small table. The rows are
+    stored, because a recomputation might sample other boundaries.
     """
-    return materialize(df.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id()))
+
+    def __init__(self, df: DataFrame, by: Sequence[str], order: Sequence[str]):
+        self.rows = materialize(df.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id()))
+
+    def gather(self, *tables: DataFrame) -> DataFrame:
+        """Stack tables that have a slice number, and give each slice a task of its own.
+
+        Hashing the numbers, as a window would, would leave some tasks idle and others with several slices.
+        """
+        stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+        # Every slice that has rows was stored as one file.
+        return stacked.repartitionById(len(self.rows.inputFiles()) + 1, SLICE)
 
 
 def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[str], weights: Sequence[str]) -> DataFrame:
@@ -38,10 +50,9 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[str], weigh
 
     Spark skips the work for those that aren't used.
     """
-    sliced = slice_in_order(df, by, order)
-    rows = sliced.withColumn(_IS_DATA, F.lit(True)).unionByName(
-        _opening_rows(sliced, by, order, weights), allowMissingColumns=True
-    )
+    slices = Slices(df, by, order)
+    sliced = slices.rows
+    rows = slices.gather(sliced.withColumn(_IS_DATA, F.lit(True)), _opening_rows(sliced, by, order, weights))
     in_slice = Window.partitionBy(*by, SLICE).orderBy(_IS_DATA, *order)
     earlier = in_slice.rowsBetween(Window.unboundedPreceding, -1)
     added = []

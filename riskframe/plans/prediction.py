@@ -1,6 +1,5 @@
 """Train the logistic default model, judge it, explain it and apply it."""
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +8,7 @@ from riskframe.credit.schema import INPUTS, TOTALS
 from riskframe.credit.tables import REQUESTS, model_accounts, raw_accounts
 from riskframe.models.explain import coefficient_table, permutation_importance
 from riskframe.models.families import logistic_regression
-from riskframe.models.training import cached_examples, model_pipeline, require_both_classes, score_rows
+from riskframe.models.training import fit_classifier, model_pipeline, require_both_classes, score_rows
 from riskframe.operators.cleaning import require_columns
 from riskframe.operators.splits import train_test_split
 from riskframe.sources.tables import read_table
@@ -77,19 +76,16 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The six-month totals are left out: as sums of other inputs they would make the coefficients ambiguous.
     """
-    return coefficient_table(spark, _fit_to_inputs(model_accounts(spark, data_dir)), INPUTS)
+    model = fit_classifier(logistic_regression(), model_accounts(spark, data_dir), INPUTS)
+    return coefficient_table(spark, model, INPUTS)
 
 
 def input_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which inputs a logistic model relies on, by the fall in held-out area under ROC when each is shuffled."""
     train, test = train_test_split(model_accounts(spark, data_dir), "id")
-    return permutation_importance(_fit_to_inputs(train), test, "id", INPUTS).withColumnRenamed("n", "n_test")
+    model = fit_classifier(logistic_regression(), train, INPUTS)
+    return permutation_importance(model, test, "id", INPUTS).withColumnRenamed("n", "n_test")
 
 
 def _saved_model(spark: SparkSession, data_dir: str, output_dir: str | None, job: str) -> DefaultModel:
     return saved_model(job_outputs(spark, output_dir, job)["model"], model_accounts(spark, data_dir), "id")
-
-
-def _fit_to_inputs(labelled: DataFrame) -> LogisticRegressionModel:
-    with cached_examples(labelled, INPUTS) as examples:
-        return logistic_regression().fit(examples)

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -48,7 +50,10 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     _require_input(spark, location)
     if not location.rstrip("/").endswith(".parquet"):
         return _numbered_lines(spark, location)
-    lines = spark.read.parquet(location)
+    try:
+        lines = spark.read.parquet(location)
+    except (Py4JJavaError, PySparkException) as error:
+        raise OSError(f"{location} can't be read as a Parquet table of lines") from error
     require_columns(lines, LINE_COLUMNS)
     return lines.select(*LINE_COLUMNS)
 
@@ -97,9 +102,9 @@ def _infer_schema(text: DataFrame) -> StructType:
     by_width = (LongType(), DoubleType(), StringType())
     widths = [
         F.expr(rf"""max(CASE WHEN {name} IS NULL THEN NULL
-                             WHEN {name} NOT RLIKE r'\A(?:{DECIMAL_NUMBER}|[+-]?(?i:inf(?:inity)?))\z' THEN 2
-                             WHEN {name} RLIKE r'\A[+-]?[0-9]+\z' AND try_cast({name} AS BIGINT) IS NOT NULL THEN 0
-                             ELSE 1 END)""")
+                             WHEN {name} RLIKE r'\A[+-]?[0-9]++\z' AND try_cast({name} AS BIGINT) IS NOT NULL THEN 0
+                             WHEN {name} RLIKE r'\A(?:{DECIMAL_NUMBER}|[+-]?(?i:inf(?:inity)?))\z' THEN 1
+                             ELSE 2 END)""")
         for name in map(quoted, text.columns)
     ]
     types = [DoubleType() if width is None else by_width[width] for width in text.agg(*widths).first()]

@@ -13,6 +13,8 @@ from riskframe.sources.versions import VersionedFolder
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    # Left unset, this would be NUL, which would then vanish from text that also holds a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -30,6 +32,8 @@ def export_table(df: DataFrame, location: str, file_format: str) -> str:
 
     The export replaces the previous one at the moment it is complete, and not before.
     """
+    if file_format == "csv" and len(df.columns) == 1 and not df.where(df[0].isNull()).isEmpty():
+        raise ValueError("A null in a table of one column would be a blank CSV line, which readers skip")
     writer = df.write.format(file_format).options(**_options(file_format))
     return VersionedFolder(df.sparkSession, location).publish(writer.save)
 

@@ -36,9 +36,11 @@ def check_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
 def typed_values(checked: DataFrame, schema: StructType, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns of checked lines, then the schema's columns: all null unless accepted."""
-    tokens = f"""IF(verdict = 'accepted', split(translate(line_text, '{_WHITE_SPACE}"', ''), ','), NULL)"""
+    # In an accepted line these characters are only padding, quotes or part of a missing token.
+    decoration = _WHITE_SPACE + '"' + "".join(MISSING_TOKENS)
+    tokens = f"IF(verdict = 'accepted', split(regexp_replace(line_text, r'[{decoration}]', ''), ','), NULL)"
     values = [
-        f"{parse_number(f'tokens[{place}]', field.dataType)} AS {quoted(field.name)}"
+        parse_number(f"nullif(tokens[{place}], '')", field.dataType) + f" AS {quoted(field.name)}"
         for place, field in enumerate(schema)
     ]
     return checked.selectExpr(*keep, f"explode(array({tokens})) AS tokens").selectExpr(*keep, *values)
@@ -65,12 +67,11 @@ def rejected_lines(checked: DataFrame, schema: StructType, keep: Sequence[str])
 
 
 def parse_number(text: str, data_type: DataType) -> str:
-    """SQL that types the expression ``text``, a valid number or a missing token."""
-    real = f"nanvl(try_cast({text} AS DOUBLE), NULL)"
+    """SQL that types the expression ``text``, which is null or a number that fits the type."""
     if not _is_whole_type(data_type):
-        return real
-    # A decimal keeps all 19 digits of a bigint, which a double wouldn't. It only can't read 0e99.
-    return f"coalesce(try_cast(try_cast({text} AS DECIMAL(19, 0)) AS BIGINT), try_cast({real} AS BIGINT))"
+        return f"double({text})"
+    # A decimal keeps all 19 digits of a bigint, which a double wouldn't. It fails only on zeros like 0e99.
+    return f"IF({text} IS NULL, NULL, coalesce(bigint(try_cast({text} AS DECIMAL(19, 0))), 0))"
 
 
 def fits_bigint(text: str) -> str:
@@ -82,7 +83,7 @@ def fits_bigint(text: str) -> str:
     return f"""
         CASE WHEN btrim({digits}, '0') = '' THEN true
              WHEN {trailing_zeros} + {exponent} < {decimals} OR abs(double({text})) > 1e19 THEN false
-             ELSE try_cast(try_cast({text} AS DECIMAL(19, 0)) AS BIGINT) IS NOT NULL END
+             ELSE try_cast({text} AS DECIMAL(20, 0)) BETWEEN {-(2**63)} AND {2**63 - 1} END
     """
 
 
@@ -102,6 +103,7 @@ def _first_bad_position(schema: StructType) -> str:
                             piece -> regexp_replace(btrim(piece, '{_WHITE_SPACE}'), r'(?s)\A"(.*)"\z', '$1'))"""
     valid = rf"""
         CASE WHEN value IN ({missing}) THEN true
+             WHEN value RLIKE r'\A-?[0-9]{{1,18}}\z' THEN true
              WHEN value NOT RLIKE r'\A{DECIMAL_NUMBER}\z' THEN false
              WHEN place IN ({whole_places or -1}) THEN {fits_bigint("value")}
              ELSE abs(double(value)) < double('Infinity') END
@@ -114,14 +116,12 @@ def _plain_line_pattern(schema: StructType) -> str:
 
     Nearly all lines match it, and are spared the value-by-value check.
     """
-    missing = "|".join(MISSING_TOKENS)
-
-    def value(data_type: DataType) -> str:
-        fraction = "0" if _is_whole_type(data_type) else "[0-9]"
-        plain = rf"(?:-?+[0-9]{{1,18}}+(?:\.{fraction}*+)?+|{missing})"
-        return f'[{_WHITE_SPACE}]*+(?:{plain}|"{plain}")[{_WHITE_SPACE}]*+'
-
-    return r"\A" + ",".join(value(field.dataType) for field in schema) + r"\z"
+    fractions = ["0" if _is_whole_type(field.dataType) else "[0-9]" for field in schema]
+    bare = [rf"-?+[0-9]{{1,18}}+(?:\.{fraction}*+)?+" for fraction in fractions]
+    values = [f"(?:{'|'.join([number, *MISSING_TOKENS])})" for number in bare]
+    decorated = [f'[{_WHITE_SPACE}]*+(?:{value}|"{value}")[{_WHITE_SPACE}]*+' for value in values]
+    # The second form includes the first, which is the common one and three times as fast to match.
+    return rf"\A(?:{','.join(bare)}\r?|{','.join(decorated)})\z"
 
 
 def _is_whole_type(data_type: DataType) -> bool:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 SIGN = "sign"
 
 # Neighbouring ids share a state entry, so Python handles them in bulk, and yet no entry outgrows this many.
-_IDS_PER_ENTRY = 1024
+_IDS_PER_ENTRY = 4096
 _NUMPY_TYPES = {"boolean": "?", "int": "<i4", "bigint": "<i8", "double": "<f8"}
 
 
@@ -50,15 +50,21 @@ def latest_row_changes(
     layout = np.dtype([(name, _NUMPY_TYPES[data_type]) for name, data_type in packed.dtypes])
 
     def update(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = after = pd.DataFrame(np.frombuffer(state.get[0] if state.exists else b"", layout))
-        for frame in frames:
-            contenders = pd.concat([after, frame[before.columns]], ignore_index=True)
-            after = contenders.sort_values(list(order)).drop_duplicates(key, keep="last")
-        both = pd.concat([before.assign(**{SIGN: -1}), after.assign(**{SIGN: 1})], ignore_index=True)
-        changes = both.drop_duplicates([*key, *order], keep=False)
-        if len(changes):
-            state.update((after.to_records(index=False).astype(layout).tobytes(),))
-            yield both[both[entity].isin(changes[entity])] if whole_entities else changes
+        held = np.frombuffer(state.get[0] if state.exists else b"", layout)
+        arrivals = [np.rec.fromarrays([frame[name].to_numpy() for name in layout.names], layout) for frame in frames]
+        rows = np.concatenate([*arrivals, held])
+        # The sort is stable and held rows come last, so a repeat never displaces its original.
+        ranking = np.lexsort([rows[name] for name in reversed([*key, *order])])
+        keys = rows[key][ranking]
+        leads = np.zeros(len(rows), bool)
+        leads[ranking] = np.append(keys[1:] != keys[:-1], True)
+        led = np.arange(len(rows)) >= len(rows) - len(held)
+        differs = leads != led
+        if differs.any():
+            state.update((rows[leads].tobytes(),))
+            reported = np.isin(rows[entity], rows[entity][differs]) if whole_entities else differs
+            old, new = rows[led & reported], rows[leads & reported]
+            yield pd.DataFrame(np.concatenate([old, new])).assign(**{SIGN: np.repeat([-1, 1], [len(old), len(new)])})
 
     changed = (
         _thin_out(packed, key, order)

@@ -45,7 +45,9 @@ def deliver(folder: Path, name: str, rows: list[dict]) -> None:
     """Add one file to a table that is a folder, as a feed does."""
     feed = folder / f"{name}.parquet"
     feed.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, SCHEMAS[name]), feed / f"part-{len(list(feed.iterdir()))}.parquet")
+    # Spark ignores names that start with an underscore, so a running stream never sees half a file.
+    pq.write_table(pa.Table.from_pylist(rows, SCHEMAS[name]), feed / "_arriving")
+    (feed / "_arriving").rename(feed / f"part-{len(list(feed.iterdir()))}.parquet")
 
 
 def plain_fields(**overrides) -> dict:
@@ -180,7 +182,7 @@ def _odd_lines(rng: random.Random) -> list[dict]:
         return _sometimes(rng, text, [None, "", " \t\r", text[:40], text + ",", '"' + text, "," * 24, "id,x1"], 0.1)
 
     # The header of b.csv looks like data, and must be skipped all the same.
-    files = {"a.csv": ["﻿id,x1"], "b.csv": [",".join("1" * 25)], "only header.csv": ["id"]}
+    files = {"a.csv": ["\ufeffid,x1"], "b.csv": [",".join("1" * 25)], "only header.csv": ["id"]}
     files["a.csv"] += [line() for _ in range(500)]
     files["b.csv"] += [line() for _ in range(100)] + files["a.csv"][1:30]
     numbered = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, start=1)]
