@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.catalog import all_jobs, purpose
 from riskframe.credit.study import run_study
-from riskframe.session import build_session
+from riskframe.runtime.files import child
+from riskframe.runtime.session import build_session
 from riskframe.sources.export import FILE_FORMATS, export_table, read_export
-from riskframe.sources.files import child
 
 
 def main(argv: Sequence[str] | None = None) -> None:

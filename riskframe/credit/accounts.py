@@ -1,6 +1,8 @@
 """Which accounts can be analysed, and the columns derived from their fields."""
 
 from collections.abc import Sequence
+from functools import cache
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,9 +63,7 @@ def has_defaulted() -> Column:
 
 def enrich(df: DataFrame) -> DataFrame:
     """Add ``age_group`` and the six-month sums ``total_bill`` and ``total_pay``."""
-    return df.withColumns(
-        {"age_group": age_group(), "total_bill": row_sum(schema.BILLS), "total_pay": row_sum(schema.PAYMENTS)}
-    )
+    return df.withColumns(_derived_columns())
 
 
 def prepare(df: DataFrame) -> DataFrame:
@@ -92,10 +92,14 @@ def monthly_history(df: DataFrame, ids: Sequence[str]) -> DataFrame:
 
 def status_moves(df: DataFrame, ids: Sequence[str] = ()) -> DataFrame:
     """Five rows per account: the later ``month_no``, ``from_status``, ``to_status`` and the earlier ``bill``."""
-    suffixes = schema.MONTH_SUFFIXES
     columns = {
-        month + 1: {"from_status": f"pay_{suffix}", "to_status": f"pay_{suffixes[month + 1]}", "bill": f"bill_amt_{suffix}"}
-        for month, suffix in suffixes.items()
-        if month + 1 in suffixes
+        month: {"from_status": f"pay_{earlier}", "to_status": f"pay_{later}", "bill": f"bill_amt_{earlier}"}
+        for (_, earlier), (month, later) in pairwise(schema.MONTH_SUFFIXES.items())
     }
     return unpivot_periods(df, ids, "month_no", columns)
+
+
+@cache
+def _derived_columns() -> dict[str, Column]:
+    """Built once, because nearly every job needs these and each operator in them is a call into the JVM."""
+    return {"age_group": age_group(), "total_bill": row_sum(schema.BILLS), "total_pay": row_sum(schema.PAYMENTS)}

@@ -1,18 +1,17 @@
 """The logistic model that predicts whether an account defaults next month."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StringIndexer, StringIndexerModel
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.credit.accounts import enrich, is_scorable
-from riskframe.credit.schema import INPUTS, TOTALS
-from riskframe.execution import in_parallel
+from riskframe.credit.schema import AGE_BANDS, INPUTS, TOTALS
 from riskframe.functions.scores import predicted_class
 from riskframe.metrics.confusion import confusion_cells, confusion_counts, with_accuracy
 from riskframe.metrics.curves import ThresholdSweep
@@ -21,6 +20,7 @@ from riskframe.models.training import assembler, fit_classifier
 from riskframe.models.validation import Validation, validate_logistic
 from riskframe.operators.cleaning import require_columns
 from riskframe.operators.splits import train_test_split
+from riskframe.runtime.execution import in_parallel
 from riskframe.sources.versions import OutputFolder, VersionedFolder
 
 # Codes enter as plain numbers. The totals are sums of other features, so the model's
@@ -62,7 +62,9 @@ class Experiment:
     """Labelled model accounts, split 80/20 by ``key``, and what can be learnt from their training side."""
 
     def __init__(self, labelled: DataFrame, key: str):
-        self._bands = rank_age_bands(labelled)
+        band_sizes = count_age_bands(labelled)
+        self.n_rows = sum(band_sizes.values())
+        self._bands = rank_age_bands(band_sizes)
         self.train, self.test = train_test_split(labelled, key)
         self._ranked_train = self._bands.transform(self.train)
 
@@ -80,9 +82,15 @@ class Experiment:
         return tuple(in_parallel(self.train.sparkSession, [self.validate, self.fit]))
 
 
-def rank_age_bands(prepared: DataFrame) -> StringIndexerModel:
-    """Number the bands from 0 by falling frequency, ties younger first. Unseen bands get the next number."""
-    return StringIndexer(inputCol="age_group", outputCol="age_group_index", handleInvalid="keep").fit(prepared)
+def count_age_bands(banded: DataFrame) -> dict[str, int]:
+    """The number of accounts in each of the seven age bands that occurs."""
+    return dict(banded.groupBy("age_group").count().collect())
+
+
+def rank_age_bands(sizes: Mapping[str, int]) -> StringIndexerModel:
+    """A stage that numbers the bands from 0 by falling size, ties younger first. Unseen bands get the next number."""
+    ranked = sorted(sizes, key=lambda band: (-sizes[band], AGE_BANDS.index(band)))
+    return StringIndexerModel.from_labels(ranked, "age_group", "age_group_index", handleInvalid="keep")
 
 
 def saved_model(folder: VersionedFolder, labelled: DataFrame, key: str) -> DefaultModel:
@@ -103,7 +111,11 @@ def evaluate(test_scores: DataFrame, outputs: OutputFolder, resume: bool = False
     scored = test_scores.withColumnRenamed("probability", "score")
     counts = confusion_counts(scored)
     sweep = ThresholdSweep(scored)
-    details = {"confusion_matrix": confusion_cells(counts), "pr_curve": sweep.pr_curve(), "roc_curve": sweep.roc_curve()}
+    details = {
+        "confusion_matrix": confusion_cells(counts),
+        "pr_curve": sweep.pr_curve(),
+        "roc_curve": sweep.roc_curve(),
+    }
     due = [name for name in details if not (resume and outputs[name].versions())]
     in_parallel(outputs.spark, [partial(outputs[name].write, details[name]) for name in due])
     figures = with_accuracy(counts).selectExpr(

@@ -17,21 +17,16 @@ def check(lines: DataFrame) -> DataFrame:
     return numeric_csv.check_lines(lines, DELIVERY_SCHEMA)
 
 
-def typed_lines(checked: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns of every checked line, then ``id`` and the 24 fields, null unless it was accepted."""
-    return rename_by_position(numeric_csv.typed_values(checked, DELIVERY_SCHEMA, keep), ("id", *FIELDS), keep)
-
-
-def loaded_accounts(checked: DataFrame) -> DataFrame:
-    """The well-formed lines, uncleaned: ``line_id``, ``id`` and the 24 fields."""
-    return rename_by_position(_accepted(checked), ("id", *FIELDS), keep=["line_id"])
+def loaded_accounts(checked: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
+    """The well-formed lines, uncleaned: their ``keep`` columns, ``id`` and the 24 fields."""
+    return rename_by_position(numeric_csv.accepted_rows(checked, DELIVERY_SCHEMA, keep), ("id", *FIELDS), keep)
 
 
 def named_fields(checked: DataFrame, names: Sequence[str] = FIELDS) -> DataFrame:
     """The well-formed lines without the sender's index, which may be missing or reused; ``line_id`` is the key."""
-    rows = _accepted(checked)
-    without_index = drop_by_position(rows, rows.columns.index("line_id") + 1)
-    return rename_by_position(without_index, names, keep=["line_id"])
+    keep = ["line_id"]
+    without_index = drop_by_position(numeric_csv.accepted_rows(checked, DELIVERY_SCHEMA, keep), len(keep))
+    return rename_by_position(without_index, names, keep)
 
 
 def prepared_accounts(checked: DataFrame) -> DataFrame:
@@ -42,7 +37,3 @@ def prepared_accounts(checked: DataFrame) -> DataFrame:
 def rejects(checked: DataFrame) -> DataFrame:
     """The malformed lines, with their origin, text and the reason."""
     return numeric_csv.rejected_lines(checked, DELIVERY_SCHEMA, [*LINE_ORIGIN, "line_text"])
-
-
-def _accepted(checked: DataFrame) -> DataFrame:
-    return numeric_csv.accepted_rows(checked, DELIVERY_SCHEMA, ["line_id"])

@@ -17,10 +17,8 @@ def share_charts(prepared: DataFrame) -> DataFrame:
     """How accounts divide by sex, default and marital status, with each wedge's size and caption."""
     shares = normalized_share(dimension_shares(prepared, ["sex", LABEL, "marriage"]), ["dimension"])
     label = F.when(F.col("dimension") == "sex", sex_label("code")).otherwise(F.col("code").cast("string"))
-    caption = share_caption(label, "ratio")
-    return shares.select(
-        "dimension", "code", label.alias("label"), "n", "total", "ratio", "fraction", "percent", caption.alias("caption")
-    )
+    captioned = shares.withColumns({"label": label, "caption": share_caption(label, "ratio")})
+    return captioned.select("dimension", "code", "label", "n", "total", "ratio", "fraction", "percent", "caption")
 
 
 def limit_boxes(prepared: DataFrame) -> DataFrame:

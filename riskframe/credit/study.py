@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from riskframe.credit import accounts, deliveries, reports
 from riskframe.credit.default_model import DefaultModel, Experiment, evaluate, held_out_scores
 from riskframe.credit.schema import LABEL, TOTALS
-from riskframe.execution import in_parallel
 from riskframe.models.training import with_label
 from riskframe.operators.quantiles import exact_quantiles
 from riskframe.operators.splits import train_test_split
+from riskframe.runtime.execution import in_parallel
+from riskframe.runtime.workspace import small_table
 from riskframe.sources.csv_files import read_lines
 from riskframe.sources.versions import OutputFolder
-from riskframe.sources.workspace import small_table
 
 
 def run_study(spark: SparkSession, input_location: str, output_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def run_study(spark: SparkSession, input_location: str, output_dir: str) -> Data
     a second call ends with the same outputs:
 
     * ``loaded``, ``rejects`` and ``prepared``: the validated lines and the clean accounts;
-    * ``shares``, ``limit_boxes`` and ``bills_and_payments``: the reports;
+    * ``portfolio``, ``shares``, ``limit_boxes`` and ``bills_and_payments``: the reports;
     * ``cross_validation``, ``model`` and ``test_scores``;
     * ``confusion_matrix``, ``pr_curve``, ``roc_curve`` and ``evaluation``;
     * ``summary``.

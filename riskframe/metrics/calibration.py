@@ -57,14 +57,15 @@ def _pool_blocks(blocks: DataFrame, by: Sequence[str], span: int) -> DataFrame:
 
     def pool(table: pa.Table) -> pa.Table:
         table = table.sort_by("score")
-        stack = []
-        for row, (n, positives) in enumerate(zip(table["n"].to_numpy().tolist(), table["positives"].to_numpy().tolist())):
-            first = row
-            while stack and stack[-1][3] * n >= positives * stack[-1][2]:
-                first, _, earlier_n, earlier_positives = stack.pop()
-                n, positives = n + earlier_n, positives + earlier_positives
-            stack.append((first, row, n, positives))
-        firsts, lasts, sizes, hits = map(list, zip(*stack))
+        counts = zip(table["n"].to_numpy().tolist(), table["positives"].to_numpy().tolist())
+        firsts, sizes, hits = [], [], []
+        for first, (n, positives) in enumerate(counts):
+            while firsts and hits[-1] * n >= positives * sizes[-1]:
+                first, n, positives = firsts.pop(), n + sizes.pop(), positives + hits.pop()
+            firsts.append(first)
+            sizes.append(n)
+            hits.append(positives)
+        lasts = [following - 1 for following in (*firsts[1:], len(table))]
         pooled = {name: table[name].take(firsts) for name in table.column_names}
         return pa.table(pooled | {"last_slice": table["last_slice"].take(lasts), "n": sizes, "positives": hits})
 

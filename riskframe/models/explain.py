@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from riskframe.functions.columns import quoted
 from riskframe.metrics.ranking import approx_auc
 from riskframe.operators.splits import SEED
-from riskframe.sources.files import child
-from riskframe.sources.workspace import new_folder, small_table
+from riskframe.runtime.files import child
+from riskframe.runtime.workspace import new_folder, small_table
 
 _ROWS_PER_CYCLE = 10_000
 # Small tables are permuted several times over, since one permutation of few rows is noisy.

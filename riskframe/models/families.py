@@ -25,7 +25,7 @@ def probability_tree(depth: int = 5) -> DecisionTreeRegressor:
     return DecisionTreeRegressor(maxDepth=depth, minInstancesPerNode=MIN_LEAF_SIZE, seed=SEED)
 
 
-def random_forest(trees: int = 30, depth: int = 7) -> RandomForestRegressor:
+def random_forest(trees: int = 20, depth: int = 6) -> RandomForestRegressor:
     """The mean of probability trees grown on bootstrap samples and random subsets of features."""
     return RandomForestRegressor(numTrees=trees, maxDepth=depth, minInstancesPerNode=MIN_LEAF_SIZE, seed=SEED)
 
@@ -37,7 +37,7 @@ def boosted_trees(trees: int = 20, depth: int = 3, learning_rate: float = 0.2) -
     )
 
 
-def neural_net(n_features: int, hidden: int = 8, iterations: int = 40) -> Pipeline:
+def neural_net(n_features: int, hidden: int = 8, iterations: int = 30) -> Pipeline:
     """A network with one hidden layer, on features standardised over the rows it is fitted to."""
     scaler = StandardScaler(inputCol="features", outputCol="standardized", withMean=True)
     network = MultilayerPerceptronClassifier(

@@ -16,10 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.execution import cached
 from riskframe.functions.columns import quoted
 from riskframe.models.newton import Derivatives, NewtonSearch
-from riskframe.models.training import check_class_counts
+from riskframe.runtime.execution import cached
 
 # Rows are cached as raw doubles, several to a cell, so that a pass converts nothing value by value.
 _ROWS_PER_CELL = 16
@@ -54,7 +53,7 @@ def cached_design(labelled: DataFrame, columns: Sequence[str]) -> Iterator["Desi
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix = np.column_stack([column.to_numpy() for column in batch.columns])
-            cells = [matrix[start : start + _ROWS_PER_CELL].tobytes() for start in range(0, len(matrix), _ROWS_PER_CELL)]
+            cells = [matrix[row : row + _ROWS_PER_CELL].tobytes() for row in range(0, len(matrix), _ROWS_PER_CELL)]
             yield pa.record_batch({"cell": pa.array(cells, pa.binary())})
 
     with cached(rows.mapInArrow(pack, "cell binary")) as cells:
@@ -69,10 +68,10 @@ class Design:
         self._columns = columns
         self._at_zero: dict[int | None, Derivatives] = {}
 
-    def sizes(self, held_outs: Sequence[int | None]) -> list[int]:
-        """How many rows are left to fit when each fold, or for None no fold, is held out."""
+    def class_counts(self, held_outs: Sequence[int | None]) -> list[tuple[int, int]]:
+        """The rows of class 0 and class 1 that are left to fit when each fold, or for None no fold, is held out."""
         self._measure_at_zero(held_outs)
-        return [self._at_zero[fold].n for fold in held_outs]
+        return [self._at_zero[fold].class_counts_at_zero() for fold in held_outs]
 
     def fit(self, trials: Sequence[Trial], start: np.ndarray | None = None) -> list[Fit]:
         """Fit all trials, optionally from the same ``start`` weights."""
@@ -109,11 +108,10 @@ class Design:
 
     def _measure_at_zero(self, held_outs: Sequence[int | None]) -> None:
         """Measure the all-zero model once per fold, which tells the class counts and each column's scale."""
-        due = [fold for fold in {None, *held_outs} if fold not in self._at_zero]
+        due = [fold for fold in set(held_outs) if fold not in self._at_zero]
         if due:
             zeros = np.zeros(len(self._columns) + 1)
             self._at_zero |= zip(due, self._measure([(Trial(self._columns, fold), zeros) for fold in due]))
-            check_class_counts(*self._at_zero[None].class_counts_at_zero())
 
     def _measure(self, points: Sequence[tuple[Trial, np.ndarray]]) -> list[Derivatives]:
         """One pass over all rows that sums the derivatives of each trial at the given weights."""
@@ -133,7 +131,8 @@ class Design:
                     softplus = np.maximum(margin, 0) + np.log1p(np.exp(-np.abs(margin)))
                     chance = np.exp(margin - softplus)
                     hessian = (inputs * (chance * (1 - chance))) @ inputs.T
-                    terms += [[len(label), (softplus - label * margin).sum()], inputs @ (chance - label), hessian.ravel()]
+                    loss, gradient = (softplus - label * margin).sum(), inputs @ (chance - label)
+                    terms += [[len(label), loss], gradient, hessian.ravel()]
                 sums += np.concatenate(terms)
             yield pa.record_batch({"term": np.arange(len(sums)), "part": sums})
 

@@ -19,7 +19,9 @@ class Standardizer:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "Standardizer":
         """Measure the columns in one pass."""
-        moments = df.selectExpr(*(f"array(avg({name}), stddev_samp({name}))" for name in map(quoted, columns))).first()
+        # Rounding can give a constant column a tiny spread, so the range decides whether it has any.
+        measure = "array(avg({0}), IF(min({0}) < max({0}), stddev_samp({0}), 0))"
+        moments = df.selectExpr(*(measure.format(quoted(name)) for name in columns)).first()
         means = {name: mean or 0.0 for name, (mean, _) in zip(columns, moments)}
         factors = {name: 1 / spread if spread else 0.0 for name, (_, spread) in zip(columns, moments)}
         return cls(means, factors)

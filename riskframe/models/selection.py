@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from riskframe.models.logistic_trials import Trial, cached_design
-from riskframe.sources.workspace import small_table
+from riskframe.models.training import check_class_counts
+from riskframe.runtime.workspace import small_table
 
 
 def forward_selection(labelled: DataFrame, columns: Sequence[str], steps: int) -> DataFrame:
@@ -18,6 +19,7 @@ def forward_selection(labelled: DataFrame, columns: Sequence[str], steps: int) -
         raise ValueError(f"Can't choose {steps} of {len(columns)} inputs")
     chosen, start, history = [], None, []
     with cached_design(labelled, columns) as design:
+        check_class_counts(*design.class_counts([None])[0])
         for step in range(1, steps + 1):
             fits = design.fit([Trial([*chosen, extra]) for extra in columns if extra not in chosen], start)
             best = min(fits, key=lambda fit: fit.loss)

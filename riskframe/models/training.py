@@ -9,9 +9,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.execution import cached
 from riskframe.functions.scores import class_probability, predicted_class
 from riskframe.models.families import logistic_regression
+from riskframe.runtime.execution import cached
 
 # Tells MLlib that there are two classes, which saves it a pass and holds even if a fold lacks one.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}

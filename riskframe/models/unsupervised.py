@@ -11,11 +11,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.execution import cached, in_parallel
 from riskframe.models.scaling import Standardizer
 from riskframe.operators.correlation import correlation_matrix
 from riskframe.operators.splits import SEED
-from riskframe.sources.workspace import small_table
+from riskframe.runtime.execution import cached, in_parallel
+from riskframe.runtime.workspace import small_table
 
 
 @dataclass(frozen=True)
@@ -89,7 +89,8 @@ def component_loadings(df: DataFrame, columns: Sequence[str], components: int) -
         vector = vector * np.sign(vector[np.abs(vector).round(12).argmax()])
         share = max(variances[place], 0.0) / total if total else None
         rows += [(component, name, loading, share) for name, loading in zip(columns, vector)]
-    return small_table(df.sparkSession, rows, "component int, input_name string, loading double, explained_share double")
+    schema = "component int, input_name string, loading double, explained_share double"
+    return small_table(df.sparkSession, rows, schema)
 
 
 def _with_point(df: DataFrame, scale: Standardizer) -> DataFrame:

@@ -12,7 +12,7 @@ from riskframe.functions.columns import quoted
 from riskframe.operators.reshape import numeric_cells
 from riskframe.operators.running import running_totals
 from riskframe.operators.summaries import group_count
-from riskframe.sources.workspace import materialize, small_table
+from riskframe.runtime.workspace import materialize, small_table
 
 # A value and its rank take 16 bytes, so this many come to 64 MB.
 MAX_BROADCAST_RANKS = 4_000_000
@@ -34,8 +34,8 @@ def pairwise_correlations(
     share their mean rank. If the columns have few enough distinct values, their ranks are broadcast and
     the rows never move. Otherwise the ranks are joined to the rows.
     """
-    counts = running_totals(group_count(numeric_cells(df, [], columns), ["place", "value"]), ["place"], ["value"], ["n"])
-    ranks = counts.selectExpr(
+    counts = group_count(numeric_cells(df, [], columns), ["place", "value"])
+    ranks = running_totals(counts, ["place"], ["value"], ["n"]).selectExpr(
         "place", "value", "n_before + (n + 1) / 2 AS rank", f"n * {_MAX_COMMON_VALUES} >= n_total AS is_common"
     )
     if ranks.count() <= max_broadcast_ranks:
@@ -54,7 +54,8 @@ def _correlate_by_lookup(df: DataFrame, columns: Sequence[str], ranks: DataFrame
     width = len(columns)
     table = ranks.select("place", "value", "rank").toArrow().sort_by([("place", "ascending"), ("value", "ascending")])
     starts = np.searchsorted(table["place"].to_numpy(), np.arange(1, width))
-    lookup = df.sparkSession.sparkContext.broadcast([np.split(table[name].to_numpy(), starts) for name in ("value", "rank")])
+    per_column = [np.split(table[name].to_numpy(), starts) for name in ("value", "rank")]
+    lookup = df.sparkSession.sparkContext.broadcast(per_column)
 
     def with_ranks(values: np.ndarray) -> np.ndarray:
         return np.stack([*values, *(rank[known.searchsorted(row)] for row, known, rank in zip(values, *lookup.value))])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.operators.running import running_totals
-from riskframe.sources.workspace import materialize
+from riskframe.runtime.workspace import materialize
 
 
 def index_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType
 
 from riskframe.functions.columns import quoted
 from riskframe.functions.numbers import finite_or_null
-from riskframe.sources.workspace import small_table
+from riskframe.runtime.workspace import small_table
 
 
 def table_shape(df: DataFrame) -> DataFrame:

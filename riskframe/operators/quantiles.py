@@ -13,7 +13,7 @@ from riskframe.functions.columns import quoted
 from riskframe.functions.numbers import is_finite
 from riskframe.operators.running import SLICE, running_totals
 from riskframe.operators.summaries import group_count
-from riskframe.sources.workspace import materialize
+from riskframe.runtime.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5

@@ -12,7 +12,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.sources.workspace import materialize
+from riskframe.runtime.workspace import materialize
 
 SLICE = "_slice"
 _IS_DATA = "_is_data"
@@ -34,8 +34,8 @@ class Slices:
         Hashing the numbers, as a window would, would leave some tasks idle and others with several slices.
         """
         stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
-        # Every slice that has rows was stored as one file.
-        return stacked.repartitionById(len(self.rows.inputFiles()) + 1, SLICE)
+        # Each slice was stored as one file. Given a single partition, Spark would plan all later steps for one task.
+        return stacked.repartitionById(max(len(self.rows.inputFiles()), 2), SLICE)
 
 
 def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[str], weights: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.columns import ColumnOrName, as_column
 from riskframe.functions.numbers import percent_of
-from riskframe.sources.workspace import materialize
+from riskframe.runtime.workspace import materialize
 
 
 def group_count(df: DataFrame, by: Sequence[str]) -> DataFrame:

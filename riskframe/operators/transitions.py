@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.operators.summaries import with_total
-from riskframe.sources.workspace import materialize
+from riskframe.runtime.workspace import materialize
 
 
 def current_streaks(df: DataFrame, key: Sequence[str], month: str, flag: str, carry: Sequence[str] = ()) -> DataFrame:

@@ -139,9 +139,8 @@ def exposure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         "balance": F.sum(balance),
         "defaulted_balance": F.sum(F.when(accounts.has_defaulted(), balance).otherwise(0.0)),
     }
-    per_branch = (
-        clean_accounts(spark, data_dir).groupBy("branch_id").agg(*(total.alias(name) for name, total in measures.items()))
-    )
+    totals = [total.alias(name) for name, total in measures.items()]
+    per_branch = clean_accounts(spark, data_dir).groupBy("branch_id").agg(*totals)
     # A rollup of no rows has no grand total; this row of zeros provides one.
     zeros = spark.range(1).select(F.lit(None), *(F.lit(0) for _ in measures))
     region = F.coalesce(F.nullif(F.lower(F.trim("region_name")), F.lit("")), F.lit(schema.UNKNOWN_LABEL))

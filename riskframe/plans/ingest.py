@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskframe.credit import deliveries, tables
 from riskframe.credit.account_book import AccountBook
 from riskframe.credit.statements import monthly_columns
-from riskframe.execution import in_parallel
+from riskframe.runtime.execution import in_parallel
 from riskframe.sources.export import FILE_FORMATS, export_table, read_export
 from riskframe.sources.tables import read_table
 from riskframe.sources.versions import job_outputs

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from riskframe.credit.default_model import DefaultModel, Experiment, evaluate, held_out_scores, saved_model
 from riskframe.credit.schema import INPUTS, TOTALS
 from riskframe.credit.tables import REQUESTS, model_accounts, raw_accounts
+from riskframe.metrics.curves import ThresholdSweep
 from riskframe.models.explain import coefficient_table, permutation_importance
 from riskframe.models.families import logistic_regression
 from riskframe.models.training import fit_classifier, model_pipeline, require_both_classes, score_rows
@@ -36,7 +37,14 @@ def evaluate_default_model(spark: SparkSession, data_dir: str, output_dir: str |
     outputs = job_outputs(spark, output_dir, "evaluate_default_model")
     experiment = Experiment(model_accounts(spark, data_dir), "id")
     test_scores = outputs["test_scores"].write(held_out_scores(experiment.fit(), experiment.test, "id"))
-    return evaluate(test_scores, outputs).select(experiment.train.agg(F.count("*")).scalar().alias("n_train"), "*")
+    return evaluate(test_scores, outputs).select((experiment.n_rows - F.col("n_test")).alias("n_train"), "*")
+
+
+def default_model_curves(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give the ROC and precision-recall curves of the saved ``model`` on held-out accounts, ready to plot."""
+    model = _saved_model(spark, data_dir, output_dir, "default_model_curves")
+    _, test = train_test_split(model_accounts(spark, data_dir), "id")
+    return ThresholdSweep(held_out_scores(model, test, "id").withColumnRenamed("probability", "score")).gridded_curves()
 
 
 def cross_validate_default_model(spark: SparkSession, data_dir: str) -> DataFrame:

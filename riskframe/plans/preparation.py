@@ -4,7 +4,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.credit import accounts, deliveries, schema, tables
-from riskframe.credit.default_model import FEATURES, rank_age_bands
+from riskframe.credit.default_model import FEATURES, count_age_bands, rank_age_bands
 from riskframe.functions.categories import decode_labels
 from riskframe.models.training import assembler
 from riskframe.operators import cleaning
@@ -95,4 +95,4 @@ def account_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_band_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = tables.model_accounts(spark, data_dir)
-    return rank_age_bands(labelled).transform(labelled)
+    return rank_age_bands(count_age_bands(labelled)).transform(labelled)

@@ -12,7 +12,7 @@ from riskframe.operators.association import independence_tests, information_valu
 from riskframe.operators.correlation import pairwise_correlations
 from riskframe.operators.summaries import with_total
 from riskframe.operators.transitions import project_share
-from riskframe.sources.workspace import materialize
+from riskframe.runtime.workspace import materialize
 
 
 def default_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from riskframe.metrics import confusion
 from riskframe.metrics.calibration import calibration_bins, isotonic_calibration
 from riskframe.metrics.curves import ThresholdSweep
 from riskframe.metrics.ranking import approx_auc, gains_table
+from riskframe.operators.joins import salted_lookup
 from riskframe.operators.latest import latest_per_key, latest_side_by_side, top_per_group
 from riskframe.sources.tables import read_table
 
@@ -88,7 +89,7 @@ def auc_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     Scores of unknown accounts count towards the null branch.
     """
     branches = raw_accounts(spark, data_dir).select("id", "branch_id")
-    located = usable_scores(spark, data_dir).join(branches, "id", "left")
+    located = salted_lookup(usable_scores(spark, data_dir), branches, "id", spread_by="score_id")
     return ThresholdSweep(located, [*SCORER, "branch_id"]).separation().withColumnRenamed("n_positive", "n_defaults")
 
 

@@ -1,4 +1,4 @@
-"""Share one computation among several Spark jobs, and run independent jobs side by side."""
+"""Avoid computing the same thing twice, and run independent jobs side by side."""
 
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -23,6 +23,16 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def evaluated_once(df: DataFrame) -> DataFrame:
+    """The same rows, with costly column expressions shielded from the filters that follow.
+
+    Spark pushes a filter below a projection by copying the expressions into it. That computes them
+    repeatedly, and can make the generated method too long for the JVM to compile. It pushes nothing
+    below a generator, so each row passes through one. No data is stored or moved.
+    """
+    return df.selectExpr("inline(array(struct(*)))")
+
+
 def in_parallel(spark: SparkSession, jobs: Sequence[Callable[[], T]], parallelism: int = PARALLEL_JOBS) -> list[T]:
     """The results of independent jobs, in order. The cluster works on one while another plans its next pass."""
     with ThreadPoolExecutor(parallelism) as pool:

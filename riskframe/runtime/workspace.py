@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from riskframe.sources.files import child
+from riskframe.runtime.files import child
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -6,13 +6,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
 from riskframe.functions.columns import as_column, quoted
-from riskframe.operators.cleaning import rename_by_position, require_columns
-from riskframe.sources.files import matching_paths
+from riskframe.operators.cleaning import cast_columns, rename_by_position, require_columns
+from riskframe.runtime.files import matching_paths
+from riskframe.runtime.workspace import materialize
 from riskframe.sources.numeric_csv import DECIMAL_NUMBER, MISSING_TOKENS, fits_bigint, parse_number
-from riskframe.sources.workspace import materialize
 
 LINE_COLUMNS = ("line_id", "file_name", "line_no", "line_text")
 
@@ -35,10 +35,10 @@ def csv_scan(
         ignoreLeadingWhiteSpace=True,
         ignoreTrailingWhiteSpace=True,
     )
-    if schema is not None:
-        text = rename_by_position(text, schema.names)
     text = text.select([_unless_missing(as_column(name), missing).alias(name) for name in text.columns])
-    return text.select([_typed(field) for field in schema or _infer_schema(text)])
+    if schema is None:
+        return cast_columns(text, _infer_types(text))
+    return rename_by_position(text, schema.names).select([_typed(field) for field in schema])
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -98,7 +98,7 @@ def _unless_missing(text: Column, missing: Sequence[str]) -> Column:
     return F.when(~text.isin(*missing), text)
 
 
-def _infer_schema(text: DataFrame) -> StructType:
+def _infer_types(text: DataFrame) -> dict[str, DataType]:
     by_width = (LongType(), DoubleType(), StringType())
     widths = [
         F.expr(rf"""max(CASE WHEN {name} IS NULL THEN NULL
@@ -108,19 +108,18 @@ def _infer_schema(text: DataFrame) -> StructType:
         for name in map(quoted, text.columns)
     ]
     types = [DoubleType() if width is None else by_width[width] for width in text.agg(*widths).first()]
-    return StructType([StructField(name, data_type) for name, data_type in zip(text.columns, types)])
+    return dict(zip(text.columns, types))
 
 
 def _typed(field: StructField) -> Column:
     text = as_column(field.name)
     value = text.try_cast(field.dataType)
     if isinstance(field.dataType, LongType):
-        name = quoted(field.name)
-        # Whole numbers may also be spelled 5e+05 or 2.0.
-        spelled_out = F.expr(
-            rf"""CASE WHEN {name} RLIKE r'\A{DECIMAL_NUMBER}\z'
-                      THEN IF({fits_bigint(name)}, {parse_number(name, field.dataType)}, NULL) END"""
-        )
+        # Whole numbers may also be spelled 5e+05 or 2.0. The lambda keeps this rare path out of generated code.
+        spelled_out = F.expr(rf"""
+            transform(array({quoted(field.name)}), text -> CASE WHEN text RLIKE r'\A{DECIMAL_NUMBER}\z'
+                THEN IF({fits_bigint("text")}, {parse_number("text", field.dataType)}, NULL) END)[0]
+        """)
         value = F.coalesce(value, spelled_out)
     complaint = F.concat(F.lit(f"Not a {field.dataType.simpleString()} in column {field.name}: "), text)
     return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(complaint))).alias(field.name)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators.latest import latest_per_key
-from riskframe.sources.files import child
+from riskframe.runtime.files import child
+from riskframe.runtime.workspace import materialize
 from riskframe.sources.versions import VersionedFolder
-from riskframe.sources.workspace import materialize
 
 
 class KeyedTable:

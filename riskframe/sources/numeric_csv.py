@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StructType
 
 from riskframe.functions.columns import quoted
+from riskframe.runtime.execution import evaluated_once
 
 MISSING_TOKENS = ("", "NA", "NaN")
 DECIMAL_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _WHITE_SPACE = r" \t\r"
+# Commas inside double quotes don't separate values, and an unclosed quote runs to the line's end.
+_VALUE_COUNT = """size(split(regexp_replace(line_text, r'"[^"]*+"?', ''), ','))"""
 
 
 def check_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -30,25 +33,20 @@ def check_lines(lines: DataFrame, schema: StructType) -> DataFrame:
              WHEN {_first_bad_position(schema)} > 0 THEN 'rejected'
              ELSE 'accepted' END
     """)
-    # Passing the verdict through a generator keeps Spark from repeating the check in every filter on it.
-    return lines.withColumn("verdict", F.explode(F.array(verdict)))
+    return evaluated_once(lines.withColumn("verdict", verdict))
 
 
-def typed_values(checked: DataFrame, schema: StructType, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns of checked lines, then the schema's columns: all null unless accepted."""
+def accepted_rows(checked: DataFrame, schema: StructType, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns of the well-formed lines, then the schema's columns, with missing values as null."""
     # In an accepted line these characters are only padding, quotes or part of a missing token.
     decoration = _WHITE_SPACE + '"' + "".join(MISSING_TOKENS)
-    tokens = f"IF(verdict = 'accepted', split(regexp_replace(line_text, r'[{decoration}]', ''), ','), NULL)"
+    tokens = f"split(regexp_replace(line_text, r'[{decoration}]', ''), ',') AS tokens"
     values = [
-        parse_number(f"nullif(tokens[{place}], '')", field.dataType) + f" AS {quoted(field.name)}"
+        f"{parse_number(f'get(tokens, {place})', field.dataType)} AS {quoted(field.name)}"
         for place, field in enumerate(schema)
     ]
-    return checked.selectExpr(*keep, f"explode(array({tokens})) AS tokens").selectExpr(*keep, *values)
-
-
-def accepted_rows(checked: DataFrame, schema: StructType, keep: Sequence[str]) -> DataFrame:
-    """The well-formed lines as typed rows, with missing values as null."""
-    return typed_values(checked.where("verdict = 'accepted'"), schema, keep)
+    split = evaluated_once(checked.where("verdict = 'accepted'").selectExpr(*keep, tokens))
+    return evaluated_once(split.selectExpr(*keep, *values))
 
 
 def rejected_lines(checked: DataFrame, schema: StructType, keep: Sequence[str]) -> DataFrame:
@@ -67,11 +65,10 @@ def rejected_lines(checked: DataFrame, schema: StructType, keep: Sequence[str])
 
 
 def parse_number(text: str, data_type: DataType) -> str:
-    """SQL that types the expression ``text``, which is null or a number that fits the type."""
-    if not _is_whole_type(data_type):
-        return f"double({text})"
+    """SQL that types the expression ``text``, which is null, empty or a number that fits the type."""
     # A decimal keeps all 19 digits of a bigint, which a double wouldn't. It fails only on zeros like 0e99.
-    return f"IF({text} IS NULL, NULL, coalesce(bigint(try_cast({text} AS DECIMAL(19, 0))), 0))"
+    whole = f"coalesce(bigint(try_cast({text} AS DECIMAL(19, 0))), 0)"
+    return f"IF({text} <> '', {whole if _is_whole_type(data_type) else f'double({text})'}, NULL)"
 
 
 def fits_bigint(text: str) -> str:
@@ -87,10 +84,6 @@ def fits_bigint(text: str) -> str:
     """
 
 
-# Commas inside double quotes don't separate values, and an unclosed quote runs to the line's end.
-_VALUE_COUNT = """size(split(regexp_replace(line_text, r'"[^"]*+"?', ''), ','))"""
-
-
 def _first_bad_position(schema: StructType) -> str:
     """SQL for the position of the line's first invalid value, or 0.
 

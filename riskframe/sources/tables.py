@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.sources.files import child
+from riskframe.runtime.files import child
 
 
 def table_path(data_dir: str, name: str) -> str:

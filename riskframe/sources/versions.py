@@ -11,10 +11,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from riskframe.sources.files import child, matching_paths, touch
-from riskframe.sources.workspace import new_folder
+from riskframe.runtime.files import child, matching_paths, touch
+from riskframe.runtime.workspace import new_folder
 
 MARKER = "_SUCCESS"
 _COMPLETE_VERSION = re.compile(rf"(?P<folder>.*/v(?P<number>\d+)-[0-9a-f]+)/{MARKER}")
@@ -69,9 +68,20 @@ class VersionedFolder:
         """The newest version of a table."""
         return self.spark.read.parquet(self.latest())
 
-    def read_all(self, schema: StructType) -> DataFrame:
-        """The rows of all versions together, for a table that is appended to batch by batch."""
-        return self.spark.read.schema(schema).parquet(*self.versions().values())
+
+class AppendedTable:
+    """A table that grows batch by batch. Here the versions don't replace each other: all of them count."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._batches = VersionedFolder(spark, child(root, "batches"))
+
+    def append(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch's rows, once however often it is replayed, and return them as stored."""
+        return self._batches.write(df, batch_id)
+
+    def read(self, schema: str | None = None) -> DataFrame:
+        """All rows so far. The ``schema`` is needed only if there may be no batch yet."""
+        return self._batches.spark.read.load(list(self._batches.versions().values()), "parquet", schema)
 
 
 @dataclass(frozen=True)

@@ -4,37 +4,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.credit import accounts, deliveries
-from riskframe.credit.schema import AGE_BANDS, FIELDS, TOTALS
-from riskframe.execution import cached, in_parallel
+from riskframe.credit.reports import default_rates
+from riskframe.credit.schema import AGE_BANDS, TOTALS
 from riskframe.functions.categories import category_position
 from riskframe.operators.quantiles import beyond_fences, box_fences
 from riskframe.operators.summaries import group_sum
-from riskframe.sources.versions import OutputFolder
+from riskframe.runtime.execution import cached, in_parallel
+from riskframe.sources.versions import AppendedTable, OutputFolder
 from riskframe.streaming.runner import StreamJob, append_job, report_job
 from riskframe.streaming.state import first_deliveries, latest_row_changes, signed_count, signed_sum
 
+_INGEST_OUTPUTS = ("accounts", "rejects", "file_counts")
+_FILE_COUNTS = ("n_lines", "n_rejected", "n_dropped", "n_clean", "n_defaults")
 _BEFORE_ANY_UPDATE = -(2**63)
 
 
 def csv_ingest(lines: DataFrame, outputs: OutputFolder) -> StreamJob:
     """Validate CSV lines as they arrive. The result counts each file's lines by what became of them.
 
-    Every batch appends to ``accounts`` (clean, typed rows), ``rejects`` and ``file_counts``.
+    Every batch adds to the :class:`AppendedTable` outputs ``accounts`` (clean, typed rows),
+    ``rejects`` and ``file_counts``.
     """
+    good, bad, counts = (AppendedTable(outputs.spark, outputs.path(name)) for name in _INGEST_OUTPUTS)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         with cached(deliveries.check(batch)) as checked:
-            loaded = deliveries.loaded_accounts(checked)
+            loaded = deliveries.loaded_accounts(checked, keep=deliveries.LINE_ORIGIN)
             writes = [
-                lambda: outputs["accounts"].write(loaded.where(accounts.is_clean(loaded)), batch_id),
-                lambda: outputs["rejects"].write(deliveries.rejects(checked), batch_id),
-                lambda: outputs["file_counts"].write(_file_counts(checked), batch_id),
+                lambda: good.append(loaded.where(accounts.is_clean(loaded)), batch_id),
+                lambda: bad.append(deliveries.rejects(checked), batch_id),
             ]
-            in_parallel(batch.sparkSession, writes)
+            clean, _ = in_parallel(batch.sparkSession, writes)
+            counts.append(_file_counts(checked, clean), batch_id)
 
     def totals() -> DataFrame:
-        counts = outputs["file_counts"].read_all(_file_counts(deliveries.check(lines)).schema)
-        return group_sum(counts, ["file_name"], counts.columns[1:])
+        stored = counts.read(", ".join(["file_name string", *(f"{name} bigint" for name in _FILE_COUNTS)]))
+        return group_sum(stored, ["file_name"], _FILE_COUNTS)
 
     return StreamJob(lines.writeStream.foreachBatch(ingest), outputs, totals)
 
@@ -77,19 +82,13 @@ def limit_alerts(prepared: DataFrame, updates: DataFrame, outputs: OutputFolder)
     return append_job(first_deliveries(alerts, "update_id"), outputs, "alerts")
 
 
-def _file_counts(checked: DataFrame) -> DataFrame:
-    typed = deliveries.typed_lines(checked, ["file_name", "verdict"])
-    return (
-        typed.withColumn("is_clean", accounts.is_clean(typed, FIELDS))
-        .groupBy("file_name")
-        .agg(
-            F.expr("count_if(verdict <> 'skipped') AS n_lines"),
-            F.expr("count_if(verdict = 'rejected') AS n_rejected"),
-            F.expr("count_if(verdict = 'accepted' AND NOT is_clean) AS n_dropped"),
-            F.count_if("is_clean").alias("n_clean"),
-            F.count_if(F.col("is_clean") & accounts.has_defaulted()).alias("n_defaults"),
-        )
+def _file_counts(checked: DataFrame, clean: DataFrame) -> DataFrame:
+    received = checked.groupBy("file_name").agg(
+        F.expr("count_if(verdict <> 'skipped') AS n_lines"), F.expr("count_if(verdict = 'rejected') AS n_rejected")
     )
+    kept = default_rates(clean, ["file_name"]).selectExpr("file_name", "n AS n_clean", "n_defaults")
+    both = received.join(kept, "file_name", "left").fillna(0)
+    return both.withColumn("n_dropped", F.expr("n_lines - n_rejected - n_clean")).select("file_name", *_FILE_COUNTS)
 
 
 def _band_contributions(versions: DataFrame, is_closed: Column, changed: Column, update_id: Column) -> DataFrame:

@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from riskframe.sources.files import is_file, matching_paths
+from riskframe.runtime.files import is_file, matching_paths
+from riskframe.runtime.workspace import small_table
 from riskframe.sources.versions import OutputFolder
-from riskframe.sources.workspace import small_table
 
 MAX_BATCH_BYTES = 256 * 2**30
 
 
-def read_feed(spark: SparkSession, location: str, schema: StructType, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+def read_feed(
+    spark: SparkSession, location: str, schema: StructType, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """Stream the Parquet files that are, or will be, in a folder, or else one file.
 
     A backlog is worked off in batches of about ``max_batch_bytes``, so a stop loses little work.

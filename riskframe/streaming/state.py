@@ -1,7 +1,7 @@
 """Stateful building blocks for feeds that repeat, correct and reorder their rows.
 
-None of them uses a watermark, because the feeds promise no limit on lateness. Their state has one
-small entry per key, and a batch reads and writes only the entries it touches.
+None of them uses a watermark, because the feeds promise no limit on lateness. Their state grows with
+the number of keys, but a batch reads and writes only the entries it touches.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,8 +15,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 SIGN = "sign"
 
-# Neighbouring ids share a state entry, so Python handles them in bulk, and yet no entry outgrows this many.
-_IDS_PER_ENTRY = 4096
+# Neighbouring ids share a state entry, so that Python handles them in bulk and yet no entry grows with the
+# number of ids. At this size, rewriting an entry costs about as much as calling Python for it.
+_IDS_PER_ENTRY = 2048
 _NUMPY_TYPES = {"boolean": "?", "int": "<i4", "bigint": "<i8", "double": "<f8"}
 
 

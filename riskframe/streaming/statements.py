@@ -8,9 +8,9 @@ from riskframe.functions.dates import month_start
 from riskframe.functions.numbers import finite_or_null
 from riskframe.operators.latest import latest_per_key
 from riskframe.operators.transitions import current_streaks
+from riskframe.runtime.workspace import small_table
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.versions import OutputFolder
-from riskframe.sources.workspace import small_table
 from riskframe.streaming.runner import StreamJob, report_job
 from riskframe.streaming.state import SIGN, latest_row_changes, signed_count, signed_sum
 

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from riskframe.session import build_session
+from riskframe.runtime.session import build_session
 from tests import made_up
 from tests.helpers import settings
 

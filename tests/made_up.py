@@ -30,7 +30,8 @@ ACCOUNT_IDS = [-(2**63), -2000, -1, 0, *range(1, 600), 2**53, 2**53 + 1, 2**63 -
 HOT_ID = 7
 
 _NOTES = [None, "", "NA", "null", "\\N", " padded ", 'say "hi", twice', "a\nb", "a\r\nb", "a\rb", "end\\", "甲乙🙂", '""']
-_BAD_CELLS = ['"12,500"', "300d", "１２", "0x1F", "1e999", "Infinity", "nan", "na", "1 2", '" 1"', '"', '""1""', "-", "1e"]
+_BAD_CELLS = ['"12,500"', "300d", "１２", "0x1F", "1e999", "Infinity", "nan", "na", "1 2", "-", "1e"]
+_BAD_QUOTING = ['" 1"', '"', '""1""']
 
 
 def write_tables(folder: Path, tables: Mapping[str, list[dict]]) -> str:
@@ -174,7 +175,8 @@ def _odd_lines(rng: random.Random) -> list[dict]:
         if value is None or math.isnan(value):
             return rng.choice(["", "NA", "NaN", '""', ' "NA"'])
         spelled = rng.choice([str(value)] * 5 + [f"{float(value)}", f"{value:+.12e}"])
-        return _sometimes(rng, rng.choice(["{}", "{}", '"{}"', " {}\t", ' "{}"\r']).format(spelled), _BAD_CELLS, 0.005)
+        wrapped = rng.choice(["{}", "{}", '"{}"', " {}\t", ' "{}"\r']).format(spelled)
+        return _sometimes(rng, wrapped, _BAD_CELLS + _BAD_QUOTING, 0.005)
 
     def line() -> str | None:
         fields = _odd_fields(rng) | {"id": rng.choice([None, 1, 2, 3.5, *range(10, 60)])}

@@ -14,19 +14,20 @@ from pyspark.sql.types import StructType
 from riskframe.credit import deliveries, tables
 from riskframe.credit.schema import FIELDS
 from riskframe.plans import ingest, ingest_sql
+from riskframe.runtime.workspace import small_table
 from riskframe.sources.csv_files import csv_scan, read_lines
 from riskframe.sources.numeric_csv import accepted_rows, check_lines, rejected_lines
 from riskframe.sources.versions import OutputFolder
-from riskframe.sources.workspace import small_table
 from tests import brute_force
 from tests.helpers import assert_matches_sql, assert_rows, settings
 
 WHOLE_NUMBERS = ["0", "-0", "+7", "007", "2.0", "2.", ".0", "5e+05", "1E2", "100e-2", "1.25e2", "0e999", "0.0e-999999"]
-RANGE_EDGES = [str(2**63 - 1), str(2**63), str(-(2**63)), f"{-(2**63) - 1}", f"{2**63 - 1}.0", "9.223372036854775807e18"]
+RANGE_EDGES = [*map(str, [2**63 - 1, 2**63, -(2**63), -(2**63) - 1]), f"{2**63 - 1}.0", "9.223372036854775807e18"]
 FRACTIONS = ["31.5", ".5", "1e-400", "1e-999999", "1." + "0" * 40 + "1", f"{2**60}.5", "1e19", "1e308", "1e309"]
 LONG_NUMBERS = ["0" * 60 + "5", "5." + "0" * 60, "1" + "0" * 60 + "e-60", "9" * 400]
 MISSING = ["", "NA", "NaN", "na", "nan", "N", "NAN", "null"]
-JUNK = ["-", ".", "e5", "1e", "1.2.3", "300d", "1f", "0x1F", "１２", "1 2", "1_0", "Infinity", "12,500", "1\n", "\f1", '"']
+JUNK = ["-", ".", "e5", "1e", "1.2.3", "300d", "1f", "0x1F", "１２", "1 2", "1_0", "Infinity"]
+STRAY_SEPARATORS = ["12,500", "1\n", "\f1", '"']
 
 
 def assert_parsed_like_brute_force(spark, texts: list[str]) -> None:
@@ -46,7 +47,7 @@ def assert_parsed_like_brute_force(spark, texts: list[str]) -> None:
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_every_spelling_in_every_position(spark, ansi):
-    spellings = WHOLE_NUMBERS + RANGE_EDGES + FRACTIONS + LONG_NUMBERS + MISSING + JUNK
+    spellings = WHOLE_NUMBERS + RANGE_EDGES + FRACTIONS + LONG_NUMBERS + MISSING + JUNK + STRAY_SEPARATORS
     wrappings = ["{}", '"{}"', " {}\t", ' "{}"\r', '" {}"', '""{}""', '"{}', '{}"']
     layouts = ["{},1,1", "1,{},1", "1,1,{}", "1,{}", "1,1,1,{}"]
     texts = [line.format(cell.format(value)) for value, cell, line in product(spellings, wrappings, layouts)]

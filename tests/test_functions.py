@@ -14,7 +14,7 @@ from riskframe.functions.dates import month_start, utc_date, within_hours
 from riskframe.functions.numbers import chi_square_tail, is_finite, percent_of, row_sum, stable_hash
 from riskframe.functions.scores import class_probability, predicted_class, score_bin
 from riskframe.functions.streaks import final_streak, longest_streak
-from riskframe.sources.workspace import small_table
+from riskframe.runtime.workspace import small_table
 from tests import brute_force
 from tests.made_up import INF, NAN
 
@@ -83,8 +83,9 @@ def test_chi_square_tail(apply):
 
 
 def test_only_probabilities_count_as_scores(apply):
-    lists = [[0.3, 0.7], [None, 0.0], [9.0, 1.0, 9.0], None, [], [0.5], [0.5, None], [0.5, NAN], [0.0, 1.1], [0.0, -1.0]]
-    assert apply(class_probability("p"), "p array<double>", lists) == [0.7, 0.0, 1.0] + [None] * 7
+    valid = [[0.3, 0.7], [None, 0.0], [9.0, 1.0, 9.0]]
+    spoilt = [None, [], [0.5], [0.5, None], [0.5, NAN], [0.0, 1.1], [0.0, -1.0]]
+    assert apply(class_probability("p"), "p array<double>", valid + spoilt) == [0.7, 0.0, 1.0] + [None] * 7
 
 
 def test_predictions_and_bins_at_their_edges(apply):

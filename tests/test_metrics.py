@@ -12,7 +12,7 @@ from riskframe.metrics.curves import ThresholdSweep
 from riskframe.metrics.ranking import approx_auc, gains_table
 from riskframe.plans import scorers, scorers_sql
 from riskframe.plans.shared_sql import SCORES
-from riskframe.sources.workspace import small_table
+from riskframe.runtime.workspace import small_table
 from tests import brute_force
 from tests.helpers import assert_rows, duck
 
@@ -69,7 +69,8 @@ def test_the_area_equals_that_of_mllib_and_mirrors_with_the_scores(spark):
     scored = spark.range(5000).selectExpr("round(sin(id) + id % 2 / 2, 2) AS score", "double(id % 2) AS label")
     area = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(scored)
     assert ThresholdSweep(scored).separation().first().auc == pytest.approx(area)
-    assert ThresholdSweep(scored.withColumn("score", -F.col("score"))).separation().first().auc == pytest.approx(1 - area)
+    mirrored = scored.withColumn("score", -F.col("score"))
+    assert ThresholdSweep(mirrored).separation().first().auc == pytest.approx(1 - area)
 
 
 def test_tiers_cut_through_equal_scores_by_the_tie_break(spark):

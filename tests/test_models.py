@@ -4,6 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
 from riskframe.credit.default_model import DefaultModel
@@ -11,7 +13,9 @@ from riskframe.credit.schema import INPUTS, STATUSES
 from riskframe.credit.tables import model_accounts
 from riskframe.models.families import logistic_regression
 from riskframe.models.logistic_trials import Trial, cached_design
-from riskframe.models.training import fit_classifier, score_rows
+from riskframe.models.training import fit_classifier, model_pipeline, score_rows
+from riskframe.models.validation import validate_logistic
+from riskframe.operators.splits import train_test_split
 from riskframe.plans import model_choice, prediction, segments
 from riskframe.plans.shared_sql import ACCOUNTS, REQUESTS
 from riskframe.sources.versions import OutputFolder
@@ -81,10 +85,16 @@ def test_training_without_both_classes_fails_clearly(spark, tmp_path, labels):
         prediction.train_default_model(spark, plain_accounts(tmp_path, labels))
 
 
+def test_validating_without_rows_gives_three_empty_folds(spark, empty_dir):
+    folds = prediction.cross_validate_default_model(spark, empty_dir)
+    assert_rows(folds, [(fold, 0, 0, None, None) for fold in range(3)])
+
+
 def test_evaluation_figures_and_curves_describe_the_same_rows(spark, medium_dir, tmp_path, train, held_out):
     (figures,) = prediction.evaluate_default_model(spark, medium_dir, str(tmp_path)).collect()
     exact = Logistic(train, FEATURES).probability(held_out)
-    assert figures[:4] == pytest.approx((len(train), len(held_out), held_out.def_pay.sum(), 1 - held_out.def_pay.mean()))
+    assert figures[:3] == (len(train), len(held_out), held_out.def_pay.sum())
+    assert figures.majority_rate == pytest.approx(1 - held_out.def_pay.mean())
     assert figures.accuracy == pytest.approx(((exact > 0.5) == held_out.def_pay).mean(), abs=0.001)
     assert figures.auc == pytest.approx(auc(held_out.def_pay, exact), abs=0.001)
     assert figures.accuracy > figures.majority_rate
@@ -99,6 +109,28 @@ def test_evaluation_figures_and_curves_describe_the_same_rows(spark, medium_dir,
     assert_rows(flagged, [(figures.tp, figures.fp)])
 
 
+def test_the_plotted_roc_curve_encloses_the_held_out_area(spark, small_dir):
+    rows = brute_force.accounts(small_dir)
+    tested_on = rows[~rows.trains]
+    area = auc(tested_on.def_pay, Logistic(rows[rows.trains], FEATURES).probability(tested_on))
+    roc = prediction.default_model_curves(spark, small_dir).where("curve = 'roc'").orderBy("step").toPandas()
+    assert np.trapezoid(roc.y, roc.x) == pytest.approx(area, abs=0.003)
+
+
+def test_validation_agrees_with_mllib_s_cross_validator(spark, small_dir):
+    columns = INPUTS[:6]
+    rows, _ = train_test_split(model_accounts(spark, small_dir), "id")
+    classifier = logistic_regression()
+    validator = CrossValidator(
+        estimator=model_pipeline(columns, estimator=classifier),
+        estimatorParamMaps=ParamGridBuilder().addGrid(classifier.regParam, [0.0, 1.0]).build(),
+        evaluator=BinaryClassificationEvaluator(numBins=0),
+        foldCol="fold",
+    )
+    ours = [validation.mean_auc for validation in validate_logistic(rows, columns, [(0.0, 0.0), (1.0, 0.0)])]
+    assert ours == pytest.approx(validator.fit(rows).avgMetrics, abs=1e-4)
+
+
 def test_requests_are_scored_with_the_accounts_band_ranks(spark, odd_dir):
     rows = brute_force.accounts(odd_dir)
     requests = duck(odd_dir, f"WITH {REQUESTS} SELECT * FROM clean_requests WHERE age > 0").to_pandas()

@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.credit import deliveries, tables
 from riskframe.metrics.curves import ThresholdSweep
 from riskframe.plans import amounts, ingest, preparation, risk_factors, scorers, shares
+from tests.helpers import settings
 
 
-def plan_of(df: DataFrame) -> str:
+def plan_of(df: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as text:
-        df.explain("formatted")
+        df.explain(mode)
     return text.getvalue()
 
 
@@ -60,6 +62,13 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
     assert "Not(EqualTo(education,0))" in plan_of(amounts.totals_by_age(spark, small_dir))
 
 
+def test_lines_are_parsed_once_in_methods_short_enough_to_be_compiled(spark, small_dir):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        prepared = deliveries.prepared_accounts(tables.checked_lines(spark, small_dir))
+        assert plan_of(prepared).count("decimal(19,0)") <= 12
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(prepared, "codegen")))) < 8000
+
+
 def test_top_accounts_are_limited_before_the_shuffle(spark, small_dir):
     assert re.search(r"row_number\(\), 20, Partial", plan_of(scorers.riskiest_accounts_by_branch(spark, small_dir)))
 

@@ -19,7 +19,7 @@ from riskframe.operators.running import SLICE, Slices, running_totals
 from riskframe.operators.transitions import current_streaks, project_share
 from riskframe.plans import amounts, monitoring, risk_factors
 from riskframe.plans.shared_sql import SCORES
-from riskframe.sources.workspace import small_table
+from riskframe.runtime.workspace import small_table
 from tests import brute_force
 from tests.helpers import assert_rows, duck
 from tests.made_up import INF, NAN
@@ -51,14 +51,20 @@ def test_a_dominant_group_of_crowded_values_is_cut_evenly(spark):
 
 def test_quantiles_equal_those_of_numpy(spark):
     rng = np.random.default_rng(0)
-    rows = pd.DataFrame({"g": rng.zipf(1.8, 4000) % 40, "x": np.where(rng.random(4000) < 0.4, 0, rng.normal(size=4000))})
+    often_zero = np.where(rng.random(4000) < 0.4, 0, rng.normal(size=4000))
+    rows = pd.DataFrame({"g": rng.zipf(1.8, 4000) % 40, "x": often_zero})
     wanted = {"least": 0.0, "p07": 0.07, "median": 0.5, "p99": 0.99, "most": 1.0}
     expected = [(g, len(x), *np.quantile(x, list(wanted.values()))) for g, x in rows.groupby("g")["x"]]
     assert_rows(exact_quantiles(spark.createDataFrame(rows), ["g"], "x", wanted), expected)
 
 
 def test_whiskers_stop_at_the_fence_and_never_enter_the_box(spark):
-    groups = {"plain": [1, 2, 3, 4, 5, 100, NAN, INF], "clamped": [1, 1, 1, 100], "on fence": [0, 2, 3, 4, 7], None: [1]}
+    groups = {
+        "plain": [1, 2, 3, 4, 5, 100, NAN, INF],
+        "clamped": [1, 1, 1, 100],
+        "on fence": [0, 2, 3, 4, 7],
+        None: [1],
+    }
     df = small_table(spark, [(g, float(x)) for g, values in groups.items() for x in values], "g string, x double")
     assert_rows(
         box_summary(df, ["g"], "x"),
@@ -82,7 +88,8 @@ def assert_near_rank(values: np.ndarray, row) -> None:
 
 def test_approximate_quantiles_keep_their_bound_across_shards(spark, monkeypatch):
     monkeypatch.setattr(sketches, "_TASKS_PER_SHARD", 3)
-    df = spark.range(0, 300_000, 1, 12).selectExpr("double(id) AS sorted", "IF(id % 3 = 0, 0D, exp(sin(id) * 9)) AS tied")
+    measures = ["double(id) AS sorted", "IF(id % 3 = 0, 0D, exp(sin(id) * 9)) AS tied"]
+    df = spark.range(0, 300_000, 1, 12).selectExpr(*measures)
     values = df.toPandas()
     for row in sketches.approx_quantiles(df, [], ["sorted", "tied"], [0, 1, 25, 33, 34, 50, 99, 100]).collect():
         assert_near_rank(values[row.measure].to_numpy(), row)
@@ -101,7 +108,8 @@ def test_approximate_amount_quantiles(spark, request, folder):
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
 def test_approximate_account_counts(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    log = duck(data_dir, f"WITH {SCORES} SELECT *, date_trunc('month', scored_at)::DATE AS month FROM valid").to_pandas()
+    with_months = f"WITH {SCORES} SELECT *, date_trunc('month', scored_at)::DATE AS month FROM valid"
+    log = duck(data_dir, with_months).to_pandas()
     rows = monitoring.approx_scored_accounts(spark, data_dir).collect()
     assert len(rows) == log.groupby(["model_name", "month"]).ngroups
     for row in rows:
@@ -162,7 +170,8 @@ def test_a_gap_or_a_null_ends_a_streak_but_a_new_year_does_not(spark):
     months = [date(2023, 11, 1), date(2023, 12, 1), date(2024, 1, 1), date(2024, 2, 1)]
     patterns = {"unbroken": "LLLL", "gap": "L-LL", "null": "LL?L", "paid": "LLLp"}
     flags = {"L": True, "p": False, "?": None}
-    rows = [(key, month, flags[c]) for key, pattern in patterns.items() for month, c in zip(months, pattern) if c != "-"]
-    streaks = current_streaks(small_table(spark, rows, "key string, month date, late boolean"), ["key"], "month", "late")
+    rows = [(key, month, flags[c]) for key, marks in patterns.items() for month, c in zip(months, marks) if c != "-"]
+    df = small_table(spark, rows, "key string, month date, late boolean")
+    streaks = current_streaks(df, ["key"], "month", "late")
     assert_rows(streaks.select("key", "streak"), [("unbroken", 4), ("gap", 2), ("null", 1), ("paid", 0)])
     assert streaks.where(F.col("last_month") != months[-1]).isEmpty()

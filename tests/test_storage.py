@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from riskframe.credit.account_book import AccountBook
 from riskframe.plans import ingest, ingest_sql
+from riskframe.runtime.workspace import materialize, shared_folder, small_table
 from riskframe.sources.export import FILE_FORMATS, export_table, read_export
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.tables import read_table
-from riskframe.sources.versions import VersionedFolder
-from riskframe.sources.workspace import materialize, shared_folder, small_table
+from riskframe.sources.versions import AppendedTable, VersionedFolder
 from tests import made_up
 from tests.helpers import assert_matches_sql, assert_rows, rows_of, settings
 from tests.made_up import INF, NAN, START
@@ -74,13 +74,18 @@ def test_unknown_formats_and_absent_outputs_fail_clearly(spark, tmp_path):
         VersionedFolder(spark, str(tmp_path)).read()
 
 
-def test_a_version_written_twice_counts_once(spark, tmp_path):
-    folder = VersionedFolder(spark, str(tmp_path / "with space"))
-    assert folder.read_all(spark.range(0).schema).isEmpty()
-    for number in (0, 1, 1):
-        folder.write(spark.range(number, number + 1), number)
-    assert_rows(folder.read_all(spark.range(0).schema), [(0,), (1,)])
-    assert_rows(folder.write_once(lambda: pytest.fail("built again")), [(1,)])
+def test_a_batch_written_twice_counts_once(spark, tmp_path):
+    table = AppendedTable(spark, str(tmp_path / "with space"))
+    assert table.read("id bigint").isEmpty()
+    for batch_id in (0, 1, 1):
+        table.append(spark.range(batch_id, batch_id + 1), batch_id)
+    assert_rows(table.read(), [(0,), (1,)])
+
+
+def test_a_finished_output_is_not_built_again(spark, tmp_path):
+    folder = VersionedFolder(spark, str(tmp_path))
+    folder.write_once(lambda: spark.range(1))
+    assert_rows(folder.write_once(lambda: pytest.fail("built again")), [(0,)])
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from riskframe.credit.schema import SCORES_SCHEMA, STATEMENTS_SCHEMA
 from riskframe.plans import prediction, streams, streams_sql
-from riskframe.sources.versions import OutputFolder, VersionedFolder
+from riskframe.sources.versions import AppendedTable, OutputFolder, VersionedFolder
 from riskframe.streaming import scoring, statements
 from riskframe.streaming.runner import read_feed
 from tests import made_up
@@ -67,9 +67,8 @@ def test_ingest_appends_the_rows_that_it_counts(spark, data, output_dir):
     for start in range(2):
         made_up.deliver(data, "account_csv_lines", TABLES["account_csv_lines"][start::2])
         counts = streams.stream_csv_ingest(spark, str(data), output_dir).toPandas()
-    outputs = OutputFolder(spark, output_dir)
     for name, expected in [("accounts", counts.n_clean.sum()), ("rejects", counts.n_rejected.sum())]:
-        stored = outputs[name].read_all(outputs[name].read().schema)
+        stored = AppendedTable(spark, f"{output_dir}/{name}").read()
         assert stored.count() == stored.select("line_id").distinct().count() == expected > 0
 
 
@@ -99,7 +98,11 @@ def test_a_replaced_statement_leaves_no_trace(spark, data, output_dir):
 
     first = [statement(5, 4, bill_amt=1e300), statement(6, 4, 2), statement(7, 4, 3, bill_amt=9e14)]
     assert_rows(totals_after(*first, statement(8, 4, 4, branch_id=7)), [(1, 3, 1e300), (7, 1, 0.1)])
-    corrections = [statement(9, 4, branch_id=None), statement(10, 4, 3, bill_amt=0.2), statement(11, 4, 4, bill_amt=None)]
+    corrections = [
+        statement(9, 4, branch_id=None),
+        statement(10, 4, 3, bill_amt=0.2),
+        statement(11, 4, 4, bill_amt=None),
+    ]
     outdated = statement(1, 4, bill_amt=5.0)
     assert_rows(totals_after(*corrections, outdated, *first), [(1, 3, 0.3), (None, 1, 0.1)], tolerance=0)
 

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import cleaning, inspection, reshape, summaries
 from riskframe.operators.encoding import index_categories
+from riskframe.operators.joins import salted_lookup
 from riskframe.operators.latest import latest_per_key, top_per_group
 from riskframe.operators.splits import train_test_split, with_split
-from riskframe.sources.workspace import small_table
+from riskframe.runtime.workspace import small_table
 from tests.helpers import assert_rows, rows_of, settings
 from tests.made_up import INF, NAN
 
@@ -50,7 +51,8 @@ def test_misspelt_columns_are_refused(spark):
 
 
 def test_profile_tells_large_integers_apart_but_not_the_two_zeros(spark):
-    df = small_table(spark, [(2**62, 0.0, None), (2**62 + 1, -0.0, 3.0), (None, NAN, INF)], "a bigint, b double, c double")
+    rows = [(2**62, 0.0, None), (2**62 + 1, -0.0, 3.0), (None, NAN, INF)]
+    df = small_table(spark, rows, "a bigint, b double, c double")
     profile = inspection.column_profile(df, df.columns)
     assert_rows(
         profile.select("field_name", "n_null", "n_not_finite", "n_finite", "n_distinct", F.isnull("stddev")),
@@ -59,7 +61,8 @@ def test_profile_tells_large_integers_apart_but_not_the_two_zeros(spark):
 
 
 def test_rounded_shares_are_rescaled_to_a_whole(spark):
-    shares = summaries.normalized_share(summaries.category_share(small_table(spark, [(1,), (2,), (None,)], "c int"), "c"))
+    df = small_table(spark, [(1,), (2,), (None,)], "c int")
+    shares = summaries.normalized_share(summaries.category_share(df, "c"))
     assert_rows(shares, [(code, 1, 3, 33.33, 1 / 3, 33.3) for code in (1, 2, None)])
 
 
@@ -102,7 +105,18 @@ def test_the_split_is_complete_and_ignores_partitioning(spark):
 
 @pytest.mark.usefixtures("many_slices")
 def test_category_indexes_equal_those_of_mllib_without_any_broadcast(spark):
-    df = spark.range(3000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 7 > 0 THEN string(id % 400) END c")
+    category = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 7 > 0 THEN string(id % 400) END AS c"
+    df = spark.range(3000).selectExpr("id", category)
     expected = StringIndexer(inputCol="c", outputCol="c_index", handleInvalid="keep").fit(df).transform(df)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_rows(index_categories(df, ["c"]), expected)
+
+
+@pytest.mark.usefixtures("many_slices")
+def test_a_salted_lookup_equals_a_join_and_spreads_the_hot_key(spark):
+    facts = spark.range(40_000).selectExpr("CASE WHEN id % 2 = 0 THEN 7 WHEN id % 99 > 0 THEN id END AS key", "id")
+    dimension = spark.range(30_000).selectExpr("id AS key", "id * 2 AS value")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = salted_lookup(facts, dimension, "key", "id")
+        assert_rows(joined, facts.join(dimension, "key", "left"))
+        assert max(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()) < 16_000
