@@ -50,6 +50,9 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[str], weigh
 
     Spark skips the work for those that aren't used.
     """
+    if not by:
+        # Spark warns about every window without keys, although the one below sees just a row per slice.
+        return running_totals(df.withColumn("_all", F.lit(0)), ["_all"], order, weights).drop("_all")
     slices = Slices(df, by, order)
     sliced = slices.rows
     rows = slices.gather(sliced.withColumn(_IS_DATA, F.lit(True)), _opening_rows(sliced, by, order, weights))

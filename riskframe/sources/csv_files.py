@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
 from riskframe.functions.columns import as_column, quoted
 from riskframe.operators.cleaning import cast_columns, rename_by_position, require_columns
-from riskframe.runtime.files import matching_paths
+from riskframe.operators.running import running_totals
 from riskframe.runtime.workspace import materialize
 from riskframe.sources.numeric_csv import DECIMAL_NUMBER, MISSING_TOKENS, fits_bigint, parse_number
 
@@ -73,13 +73,11 @@ def _numbered_lines(spark: SparkSession, location: str) -> DataFrame:
             F.col("value").alias("line_text"),
         )
     )
-    # These windows see one row per input split: the list that Spark itself holds to plan the scan.
-    blocks = lines.groupBy("path", "block").agg(F.count("*").alias("n"), F.max("serial").alias("last_serial"))
-    shifts = blocks.select(
-        "path",
-        "block",
-        (F.sum("n").over(Window.orderBy("path", "block")) - F.col("last_serial")).alias("to_line_id"),
-        (F.sum("n").over(Window.partitionBy("path").orderBy("block")) - F.col("last_serial")).alias("to_line_no"),
+    blocks = lines.groupBy("path", "block").agg(F.count("*").alias("n"), F.min("serial").alias("first_serial"))
+    to_line_id = F.col("n_before") - F.col("first_serial") + 1
+    before_file = F.min("n_before").over(Window.partitionBy("path"))
+    shifts = running_totals(blocks, [], ["path", "block"], ["n"]).select(
+        "path", "block", to_line_id.alias("to_line_id"), (to_line_id - before_file).alias("to_line_no")
     )
     return lines.join(materialize(shifts), ["path", "block"]).selectExpr(
         "serial + to_line_id AS line_id",
@@ -90,8 +88,13 @@ def _numbered_lines(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _require_input(spark: SparkSession, location: str) -> None:
-    if not matching_paths(spark, location) or not spark.read.text(location).inputFiles():
-        raise FileNotFoundError(f"No input files at {location}")
+    absent = FileNotFoundError(f"No input files at {location}")
+    try:
+        files = spark.read.text(location).inputFiles()
+    except AnalysisException as error:
+        raise absent from error
+    if not files:
+        raise absent
 
 
 def _unless_missing(text: Column, missing: Sequence[str]) -> Column:
