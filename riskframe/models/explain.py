@@ -13,7 +13,7 @@ from riskframe.functions.columns import quoted
 from riskframe.metrics.ranking import approx_auc
 from riskframe.operators.splits import SEED
 from riskframe.runtime.files import child
-from riskframe.runtime.workspace import new_folder, small_table
+from riskframe.runtime.workspace import scratch_folder, small_table
 
 _ROWS_PER_CYCLE = 10_000
 # Small tables are permuted several times over, since one permutation of few rows is noisy.
@@ -32,7 +32,7 @@ def tree_rules(
 ) -> tuple[list[str], Column]:
     """The conditions of each leaf as readable SQL, left to right, and the place among them of a row's leaf."""
     # The saved form is the only one in which PySpark exposes a tree's nodes.
-    folder = new_folder(spark, "tree")
+    folder = child(scratch_folder(spark), "tree")
     model.save(folder)
     nodes = {node.id: node for node in spark.read.parquet(child(folder, "data")).collect()}
     rules = []

@@ -13,6 +13,8 @@ from riskframe.functions.scores import class_probability, predicted_class
 from riskframe.models.families import logistic_regression
 from riskframe.runtime.execution import cached
 
+# With fewer rows than this, launching a task takes longer than its share of a pass.
+_ROWS_WORTH_A_TASK = 25_000
 # Tells MLlib that there are two classes, which saves it a pass and holds even if a fold lacks one.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -42,14 +44,15 @@ def model_pipeline(
 
 
 def spread_over_cores(df: DataFrame, key: str) -> DataFrame:
-    """Give every core a part of a table that is read in too few; larger tables aren't shuffled.
+    """Deal out a small table that is read in fewer parts than there are cores; larger ones aren't shuffled.
 
     Rows are sorted within their parts, so that a recomputed part draws the same random numbers.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, key).sortWithinPartitions(key)
+    parts = min(cores, 1 + df.count() // _ROWS_WORTH_A_TASK)
+    return df.repartition(parts, key).sortWithinPartitions(key)
 
 
 @contextmanager

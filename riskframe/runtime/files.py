@@ -26,6 +26,16 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def make_temporary_folder(spark: SparkSession, location: str) -> str:
+    """Create a folder that is removed when the JVM exits. An existing path is refused, so it is never at risk."""
+    file_system, path = _resolve(spark, location)
+    if file_system.exists(path):
+        raise FileExistsError(location)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return location
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from riskframe.runtime.files import child
+from riskframe.runtime.files import child, make_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -34,13 +34,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), f"riskframe-{application}", f"{purpose}-{uuid.uuid4().hex}")
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder under the shared one. This run makes it, and removes it when the application ends."""
+    return make_temporary_folder(spark, new_folder(spark, "scratch"))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder and read it back.
 
     This cuts the lineage and freezes sampled choices, so lost executors can't change the
     rows. Spark also learns the table's true size, and broadcasts it only if it is small.
     """
-    path = new_folder(df.sparkSession, "intermediate")
+    path = child(scratch_folder(df.sparkSession), "table")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

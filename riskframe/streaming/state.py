@@ -16,8 +16,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 SIGN = "sign"
 
 # Neighbouring ids share a state entry, so that Python handles them in bulk and yet no entry grows with the
-# number of ids. At this size, rewriting an entry costs about as much as calling Python for it.
-_IDS_PER_ENTRY = 2048
+# number of ids. At about 200 kB, rewriting an entry costs as much as calling Python for it.
+_IDS_PER_ENTRY = 4096
+_WHOLE_ENTITIES_PER_ENTRY = 512
 _NUMPY_TYPES = {"boolean": "?", "int": "<i4", "bigint": "<i8", "double": "<f8"}
 
 
@@ -67,10 +68,11 @@ def latest_row_changes(
             old, new = rows[led & reported], rows[leads & reported]
             yield pd.DataFrame(np.concatenate([old, new])).assign(**{SIGN: np.repeat([-1, 1], [len(old), len(new)])})
 
+    ids_per_entry, entry_within = (_WHOLE_ENTITIES_PER_ENTRY, []) if whole_entities else (_IDS_PER_ENTRY, within)
     changed = (
         _thin_out(packed, key, order)
-        .withColumn("_entry", F.expr(f"{entity} div {_IDS_PER_ENTRY}"))
-        .groupBy("_entry")
+        .withColumn("_entry", F.expr(f"{entity} div {ids_per_entry}"))
+        .groupBy("_entry", *entry_within)
         .applyInPandasWithState(
             update,
             outputStructType=", ".join(f"{name} {data_type}" for name, data_type in [*packed.dtypes, (SIGN, "bigint")]),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from riskframe.credit.account_book import AccountBook
 from riskframe.plans import ingest, ingest_sql
+from riskframe.runtime.files import make_temporary_folder
 from riskframe.runtime.workspace import materialize, shared_folder, small_table
 from riskframe.sources.export import FILE_FORMATS, export_table, read_export
 from riskframe.sources.keyed_table import KeyedTable
@@ -92,6 +93,11 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_an_existing_folder_is_never_taken_for_a_temporary_one(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        make_temporary_folder(spark, str(tmp_path))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
