@@ -32,13 +32,12 @@ def isotonic_calibration(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame
     per_score = scored.groupBy(*by, "score").agg(F.count("*").alias("n"), F.expr("count_if(label = 1) AS positives"))
     slices = Slices(per_score, by, ["score"])
     points = slices.rows
-    blocks = points.selectExpr(*by, "score", f"{SLICE} AS first_slice", f"{SLICE} AS last_slice", "n", "positives")
-    last_slice = points.agg(F.max(SLICE)).first()[0] or 0
-    span = 1
-    blocks = _pool_blocks(blocks, by, span)
-    while span <= last_slice:
-        span *= _SLICES_PER_MERGE
-        blocks = _pool_blocks(blocks, by, span)
+    singles = slices.gather(points).withColumns({"first_slice": F.col(SLICE), "last_slice": F.col(SLICE)})
+    blocks = _pool_blocks(singles, by)
+    highest = points.agg(F.max(SLICE)).first()[0]
+    while highest:
+        highest //= _SLICES_PER_MERGE
+        blocks = _pool_blocks(blocks.withColumn(SLICE, F.expr(f"int({SLICE} div {_SLICES_PER_MERGE})")), by)
 
     # Rates rise with the score, so a running maximum carries each block's rate to its scores.
     block_starts = blocks.selectExpr(
@@ -52,8 +51,8 @@ def isotonic_calibration(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame
     )
 
 
-def _pool_blocks(blocks: DataFrame, by: Sequence[str], span: int) -> DataFrame:
-    """Within runs of ``span`` slices, merge neighbouring blocks until their rates rise strictly."""
+def _pool_blocks(blocks: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Within each slice, merge neighbouring blocks until their rates rise strictly."""
 
     def pool(table: pa.Table) -> pa.Table:
         table = table.sort_by("score")
@@ -69,5 +68,4 @@ def _pool_blocks(blocks: DataFrame, by: Sequence[str], span: int) -> DataFrame:
         pooled = {name: table[name].take(firsts) for name in table.column_names}
         return pa.table(pooled | {"last_slice": table["last_slice"].take(lasts), "n": sizes, "positives": hits})
 
-    runs = blocks.withColumn("run", F.expr(f"first_slice div {span:d}"))
-    return runs.groupBy(*by, "run").applyInArrow(pool, runs.schema).drop("run")
+    return blocks.groupBy(*by, SLICE).applyInArrow(pool, blocks.schema)

@@ -37,12 +37,12 @@ def project_share(
     to move stays as it is. Returns ``by``, ``step``, the group's size ``n`` and ``share``.
 
     The recursion runs backwards: a state's chance of being on target after k + 1 periods averages
-    its successors' chances after k. One join per period thus yields all horizons, and no group's
-    transition matrix has to fit in one task.
+    its successors' chances after k. One join per period thus yields all horizons.
     """
     chances = materialize(_transition_chances(moves, starts, by))
     on_target = is_target(F.col("state")).cast("double").alias("after_0")
-    outlook = chances.select(*by, "state").distinct().select(*by, "state", on_target)
+    # Partitioned by group, the states need no further shuffle while the chances are small enough to broadcast.
+    outlook = chances.select(*by, "state").repartition(*by).distinct().select(*by, "state", on_target)
     for horizon in range(1, steps + 1):
         successors = chances.join(outlook.withColumnRenamed("state", "to_state"), [*by, "to_state"])
         averages = [F.expr(f"sum(chance * after_{step}) AS after_{step + 1}") for step in range(horizon)]
