@@ -1,10 +1,10 @@
 """Which accounts can be analysed, and the columns derived from their fields."""
 
 from collections.abc import Sequence
-from functools import cache
+from functools import lru_cache
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.credit import schema
@@ -63,7 +63,7 @@ def has_defaulted() -> Column:
 
 def enrich(df: DataFrame) -> DataFrame:
     """Add ``age_group`` and the six-month sums ``total_bill`` and ``total_pay``."""
-    return df.withColumns(_derived_columns())
+    return df.withColumns(_derived_columns(df.sparkSession))
 
 
 def prepare(df: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def status_moves(df: DataFrame, ids: Sequence[str] = ()) -> DataFrame:
     return unpivot_periods(df, ids, "month_no", columns)
 
 
-@cache
-def _derived_columns() -> dict[str, Column]:
-    """Built once, because nearly every job needs these and each operator in them is a call into the JVM."""
+@lru_cache(maxsize=1)
+def _derived_columns(_session: SparkSession) -> dict[str, Column]:
+    """Built once per session: nearly every job needs these, and each operator in them is a call into the JVM."""
     return {"age_group": age_group(), "total_bill": row_sum(schema.BILLS), "total_pay": row_sum(schema.PAYMENTS)}

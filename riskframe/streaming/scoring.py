@@ -24,13 +24,18 @@ def request_scores(requests: DataFrame, model: DefaultModel, outputs: OutputFold
     """Score each request once. The result holds the scores.
 
     They are appended under ``requests/outcome=scored``; requests that the model can't use are set
-    aside under ``requests/outcome=unusable``. One commit covers both.
+    aside, with their ``inputs``, under ``requests/outcome=unusable``. One commit covers both.
     """
-    answers = model.score(requests, ["request_id", "requested_at"]).selectExpr(
-        "request_id", "requested_at", "probability", "prediction", "IF(scorable, 'scored', 'unusable') AS outcome"
+    answers = model.score(requests, ["request_id", "requested_at", *INPUTS]).select(
+        "request_id",
+        "requested_at",
+        "probability",
+        "prediction",
+        F.when(~F.col("scorable"), F.struct(*INPUTS)).alias("inputs"),
+        F.when(F.col("scorable"), "scored").otherwise("unusable").alias("outcome"),
     )
     job = append_job(first_deliveries(answers, "request_id"), outputs, "requests", partition_by=["outcome"])
-    return replace(job, result=lambda: job.result().where("outcome = 'scored'").drop("outcome"))
+    return replace(job, result=lambda: job.result().where("outcome = 'scored'").drop("inputs", "outcome"))
 
 
 def daily_category_shares(requests: DataFrame, outputs: OutputFolder, wait_hours: int = WAIT_HOURS) -> StreamJob:

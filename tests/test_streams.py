@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from riskframe.credit.schema import SCORES_SCHEMA, STATEMENTS_SCHEMA
+from riskframe.credit.schema import INPUTS, SCORES_SCHEMA, STATEMENTS_SCHEMA
 from riskframe.plans import prediction, streams, streams_sql
 from riskframe.sources.versions import AppendedTable, OutputFolder, VersionedFolder
 from riskframe.streaming import scoring, statements
@@ -88,7 +88,9 @@ def test_requests_are_scored_once_and_the_model_is_never_refitted(spark, data, o
     batch = prediction.score_new_accounts(spark, str(data), output_dir)
     assert_rows(streamed.drop("requested_at"), batch.where("scorable").drop("scorable", "margin"))
     set_aside = spark.read.parquet(f"{output_dir}/requests").where("outcome = 'unusable'")
-    assert_rows(set_aside.select("request_id"), batch.where("NOT scorable").select("request_id"))
+    sent = spark.read.parquet(str(data / "score_requests.parquet")).select("request_id", *INPUTS).distinct()
+    unusable = sent.join(batch.where("NOT scorable"), "request_id", "left_semi")
+    assert_rows(set_aside.select("request_id", "inputs.*"), unusable)
 
 
 def test_a_replaced_statement_leaves_no_trace(spark, data, output_dir):
