@@ -84,11 +84,11 @@ DELIVERIES = rf"""
                array_to_string(list_transform(string_split(line_text, '"'),
                    lambda part, i: CASE WHEN i % 2 = 0 THEN replace(part, ',', ';') ELSE part END), '"') AS masked
         FROM account_csv_lines WHERE line_no <> 1 AND regexp_matches(line_text, '[^ \t\r]')),
-    split_lines AS (
+    split_lines AS MATERIALIZED (
         SELECT line_id, file_name, line_no, list_transform(string_split(masked, ','),
                    lambda cell: regexp_replace(trim(cell, ' ' || chr(9) || chr(13)), '^"(.*)"$', '\1')) AS cells
         FROM masked_lines),
-    data_lines AS (
+    data_lines AS MATERIALIZED (
         SELECT *, len(cells) AS n_values, list_position(list_transform(cells, lambda cell, i:
                    cell IN ('', 'NA', 'NaN') OR coalesce(
                        regexp_full_match(cell, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
@@ -97,7 +97,7 @@ DELIVERIES = rf"""
                             OR try_cast(cell AS DOUBLE) = try_cast(cell AS BIGINT)), false)), false) AS bad_position,
                n_values = 25 AND bad_position IS NULL AS is_well_formed
         FROM split_lines),
-    loaded AS (SELECT line_id, {_TYPED_CELLS} FROM data_lines WHERE is_well_formed),
+    loaded AS MATERIALIZED (SELECT line_id, {_TYPED_CELLS} FROM data_lines WHERE is_well_formed),
     prepared AS (SELECT * EXCLUDE (id), {DERIVED} FROM loaded WHERE {is_clean()})"""
 
 
