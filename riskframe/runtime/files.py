@@ -1,5 +1,7 @@
 """The few file-system calls that the DataFrame API lacks, on any store that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +28,13 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small new file. An existing one is refused."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
 def make_temporary_folder(spark: SparkSession, location: str) -> str:
     """Create a folder that is removed when the JVM exits. An existing path is refused, so it is never at risk."""
     file_system, path = _resolve(spark, location)

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,3 +31,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str | None]) -> Iterator[None]:
+    """Set, or with None unset, session settings for the duration of a block."""
+
+    def apply(pairs: Mapping[str, str | None]) -> None:
+        for name, value in pairs.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+    before = {name: spark.conf.get(name, None) for name in values}
+    apply(values)
+    try:
+        yield
+    finally:
+        apply(before)

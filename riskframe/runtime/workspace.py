@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskframe.runtime.files import child, make_temporary_folder
+from riskframe.runtime.session import session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -50,6 +51,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_step(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but free the step's shuffle files at once instead of at some later garbage collection.
+
+    A chain of large steps then needs the disk of its largest step, not that of all together.
+    """
+    with session_settings(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return materialize(df)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few known rows, such as model coefficients, that needs no Python workers to read."""
     struct = StructType.fromDDL(schema)
