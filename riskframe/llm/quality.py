@@ -52,21 +52,25 @@ def count_duplicate_lines(text: Column) -> Column:
 
 
 def count_repeated_words(tokens: Column) -> Column:
-    """The number of words that lie in a three-word phrase which occurs more than once, first occurrence included."""
+    """The number of words that lie in a three-word phrase which occurs more than once, first occurrence included.
 
-    def phrase(first: Column, at: Column) -> Column:
-        rest = (F.get(tokens, at + step) for step in range(1, PHRASE_WORDS))
-        return F.struct(F.concat_ws(" ", first, *rest).alias("text"), at.alias("at"))
+    Sorting brings equal phrases together. Numbers sort much faster than strings, so the phrases are first
+    sorted by a hash, and only the few with a twin there are then sorted by their text.
+    """
 
-    def count_covered(ordered: Column) -> Column:
-        def has_twin(own: Column, place: Column) -> Column:
-            return (own.text == F.get(ordered, place - 1).text) | (own.text == F.get(ordered, place + 1).text)
+    def phrase(at: Column) -> list[Column]:
+        return [F.get(tokens, at + step if step else at) for step in range(PHRASE_WORDS)]
 
-        covered = F.transform(F.filter(ordered, has_twin), lambda own: F.sequence(own.at, own.at + PHRASE_WORDS - 1))
-        return F.size(F.array_distinct(F.flatten(covered))).cast("long")
+    def spelled_out(key: Column) -> Column:
+        at = key.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *phrase(at)).alias("text"), at.alias("at"))
 
     first_words = F.slice(tokens, 1, F.greatest(F.size(tokens) - (PHRASE_WORDS - 1), F.lit(0)))
-    return let(F.sort_array(F.transform(first_words, phrase)), count_covered)
+    keys = F.transform(first_words, lambda _, at: F.shiftleft(F.xxhash64(*phrase(at)), 32).bitwiseOR(at))
+    suspects = _twins(keys, lambda a, b: F.when(F.shiftright(a.bitwiseXOR(b), 32) == 0, F.array(a, b)))
+    starts = _twins(F.transform(suspects, spelled_out), lambda a, b: F.when(a.text == b.text, F.array(a.at, b.at)))
+    covered = F.flatten(F.transform(starts, lambda at: F.sequence(at, at + PHRASE_WORDS - 1)))
+    return F.size(F.array_distinct(covered)).cast("long")
 
 
 def is_too_short(n_words: Column) -> Column:
@@ -79,8 +83,14 @@ def is_repetitive(n_repeat_words: Column, n_words: Column) -> Column:
     return 100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words.cast("long")
 
 
+def _twins(values: Column, report: Callable[[Column, Column], Column]) -> Column:
+    """The distinct elements of all arrays that ``report`` returns for neighbours in sorted order."""
+    pairs = let(F.sort_array(values), lambda ordered: F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), report))
+    return F.array_distinct(F.flatten(F.filter(pairs, lambda reported: reported.isNotNull())))
+
+
 def _count(text: Column, character_class: str) -> Column:
-    return (F.length(text) - F.length(F.regexp_replace(text, f"{character_class}+", ""))).cast("long")
+    return F.regexp_count(text, F.lit(character_class)).cast("long")
 
 
 def _lines(text: Column) -> Column:
@@ -103,7 +113,7 @@ BASE_RULES = (
 CONTENT_RULES = (
     Rule("odd_word_length", lambda _, tokens: ~F.try_divide(word_chars(tokens), F.size(tokens)).between(2, 15)),
     Rule("repeated_lines", _repeats_lines),
-    Rule("few_letters", lambda text, _: _count(text, rf"[^\p{{L}}\p{{M}}{WHITE_SPACE}]") > 0.4 * F.length(text)),
+    Rule("few_letters", lambda text, _: _count(text, r"[^a-z \p{L}\p{M}\s]") > 0.4 * F.length(text)),
     Rule("many_symbols", lambda text, tokens: count_symbols(text) > 0.1 * F.size(tokens)),
     Rule("shouting", lambda text, _: _count(text, r"[\p{Lu}!]") > 0.3 * F.length(text)),
     Rule("placeholder", lambda text, _: text.contains("Lorem ipsum") | text.contains("lorem ipsum")),
