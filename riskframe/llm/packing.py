@@ -21,17 +21,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskframe.functions.columns import as_column
-from riskframe.llm.batches import chunks, offsets_of, sizes
+from riskframe.llm.batches import chunks, offsets_of, ranges, sizes
 from riskframe.llm.columns import utf8
 from riskframe.llm.tiers import balance_steps, pack_tiers
-from riskframe.llm.tokenization import ID_TYPE, TextEncoder, shared_encoder
+from riskframe.llm.tokenization import shared_encoder
 from riskframe.runtime.shipping import ship_library
 
 _PLACEMENT = ("start", "length", "sequence_id", "offset", "context_size", "step_id", "rank")
 _CONTENT = "doc_tokens long, ids_crc32 long, ids array<int>"
 # What a document costs in a pool besides its text.
 _ROW_BYTES = 64
-_ENCODED_AT_ONCE = 1 << 18
 _MAX_POOLS = 1 << 31
 
 
@@ -92,58 +91,53 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 def _pack_pools(batches: Iterable[pa.RecordBatch], tokenizer: Broadcast, plan: PackingPlan) -> Iterator[pa.RecordBatch]:
     for pool, parts in itertools.groupby(_parts_by_pool(batches), key=operator.itemgetter(0)):
         sequence_ids, step_ids = itertools.count(pool << 32), itertools.count(pool << 32)
-        for doc_ids, tokens in _tokenized((part for _, part in parts), shared_encoder(tokenizer.value), plan):
-            yield _pack(doc_ids, tokens, plan, sequence_ids, step_ids)
+        for docs in _in_helpings((part for _, part in parts), 2 * plan.pool_bytes):
+            tokens = shared_encoder(tokenizer.value).encode(docs["text"])
+            yield _pack(docs["doc_id"], tokens, plan, sequence_ids, step_ids)
 
 
 def _parts_by_pool(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
         pools, firsts = np.unique(batch["pool"].to_numpy(), return_index=True)
         for pool, (first, end) in zip(pools.tolist(), itertools.pairwise([*firsts, len(batch)])):
-            members = batch[first:end]
-            yield from ((pool, members[rows]) for rows in chunks(sizes(members["text"]), _ENCODED_AT_ONCE))
+            yield pool, batch[first:end]
 
 
-def _tokenized(
-    parts: Iterable[pa.RecordBatch], encoder: TextEncoder, plan: PackingPlan
-) -> Iterator[tuple[pa.Array, list[bytes]]]:
-    """A pool's document ids and tokens. A pool that identical rows have swollen comes in several bounded helpings."""
-    end = np.array([plan.end_id], ID_TYPE).tobytes()
-    doc_ids, tokens, n_bytes = [], [], 0
+def _in_helpings(parts: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """A pool in one batch, or in several of bounded size if identical rows have swollen it."""
+    waiting = []
     for part in parts:
-        texts = part["text"].to_pylist()
-        for doc_id, content, ids in zip(part["doc_id"].to_pylist(), texts, encoder.encode(texts)):
-            if n_bytes >= 2 * plan.pool_bytes:
-                yield pa.array(doc_ids, part["doc_id"].type), tokens
-                doc_ids, tokens, n_bytes = [], [], 0
-            doc_ids.append(doc_id)
-            tokens.append(ids + end)
-            n_bytes += len(content) + _ROW_BYTES
-    yield pa.array(doc_ids, part["doc_id"].type), tokens
+        docs = pa.concat_batches([*waiting, part])
+        *full, rest = chunks(sizes(docs["text"]) + _ROW_BYTES, max_bytes)
+        yield from (docs[rows] for rows in full)
+        waiting = [docs[rest]]
+    yield from waiting
 
 
 def _pack(
-    doc_ids: pa.Array, tokens: list[bytes], plan: PackingPlan, sequence_ids: Iterator[int], step_ids: Iterator[int]
+    doc_ids: pa.Array, tokens: pa.Array, plan: PackingPlan, sequence_ids: Iterator[int], step_ids: Iterator[int]
 ) -> pa.RecordBatch:
-    width = ID_TYPE.itemsize
-    lengths = [len(ids) // width for ids in tokens]
-    documents, placements, contents = [], [], []
-    for step in balance_steps(pack_tiers(lengths, plan.tiers), max(plan.tiers), plan.ranks):
+    lengths = sizes(tokens) + 1
+    placements = []
+    for step in balance_steps(pack_tiers(lengths.tolist(), plan.tiers), max(plan.tiers), plan.ranks):
         step_id = next(step_ids)
         for rank, window in ((rank, window) for rank, windows in enumerate(step) for window in windows):
             sequence_id, offset = next(sequence_ids), 0
-            for document, start, length in window.pieces:
-                documents.append(document)
-                placements.append((start, length, sequence_id, offset, window.size, step_id, rank))
-                contents.append(tokens[document][width * start : width * (start + length)])
-                offset += length
-    placed = dict(zip(_PLACEMENT, np.array(placements, np.int64).T))
+            for piece in window.pieces:
+                placements.append((*piece, sequence_id, offset, window.size, step_id, rank))
+                offset += piece.length
+    documents, *columns = np.array(placements, np.int64).T
+    placed = dict(zip(_PLACEMENT, columns))
+
+    ended = np.insert(tokens.flatten().to_numpy(), np.cumsum(lengths - 1), plan.end_id).astype("<i4", copy=False)
+    ids = ended[ranges(offsets_of(lengths)[documents] + placed["start"], placed["length"])]
+    bounds = offsets_of(placed["length"])
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(documents),
             **placed,
-            "doc_tokens": np.array(lengths, np.int64)[documents],
-            "ids_crc32": pa.array(map(zlib.crc32, contents), pa.int64()),
-            "ids": pa.ListArray.from_arrays(offsets_of(placed["length"]), np.frombuffer(b"".join(contents), "<i4")),
+            "doc_tokens": lengths[documents],
+            "ids_crc32": [zlib.crc32(ids[start:end]) for start, end in itertools.pairwise(bounds)],
+            "ids": pa.ListArray.from_arrays(bounds, ids),
         }
     )

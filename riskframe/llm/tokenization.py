@@ -1,18 +1,19 @@
 """Find tokenizer files, and encode texts with a ``tokenizers`` model without encoding common words again and again."""
 
 import functools
-import itertools
 import os
-from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-ID_TYPE = np.dtype("<u4")
+from riskframe.llm.batches import chunks, decoded, offsets_of, sizes
 
-_CACHED_WORDS = 400_000
-_WORDS_PER_CALL = 20_000
+_ID_LISTS = pa.list_(pa.int32())
+_MEMORY_BYTES = 48 << 20
+_BYTES_PER_CALL = 1 << 15
 # Made up, to see whether a tokenizer cares how words are spaced.
 _PROBE = " The  cat's\tHAT,\n\nand 12 34 é́ ΑΣ 字 字 - ! ?\r\n\x0b\x0cend "
 
@@ -36,34 +37,44 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._is_wordwise = self._encode_by_word([_PROBE.encode()]) == self._encode_whole([_PROBE.encode()])
+        self._words, self._word_ids = pa.array([], pa.binary()), pa.array([], _ID_LISTS)
+        probe = pa.array([_PROBE], pa.binary())
+        self._is_wordwise = self._encode_by_word(probe) == self._encode_whole(probe)
 
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        """For each UTF-8 text, its ids as little-endian unsigned 32-bit numbers."""
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The list of ids of each UTF-8 text."""
         return self._encode_by_word(texts) if self._is_wordwise else self._encode_whole(texts)
 
-    def _encode_whole(self, texts: Sequence[bytes]) -> list[bytes]:
-        encodings = (self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False) for text in texts)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-
-    def _encode_by_word(self, texts: Sequence[bytes]) -> list[bytes]:
-        known, split = self._known, [text.split() for text in texts]
-        new_words = dict.fromkeys(itertools.filterfalse(known.__contains__, itertools.chain.from_iterable(split)))
-        for batch in itertools.batched(new_words, _WORDS_PER_CALL):
-            self._learn(batch)
-        encoded = [b"".join(map(known.__getitem__, words)) for words in split]
-        # Frequent words tend to turn up early, so the newest are the ones to forget.
-        while len(known) > _CACHED_WORDS:
-            known.popitem()
-        return encoded
-
-    def _learn(self, words: Sequence[bytes]) -> None:
-        as_text = b" ".join(words).decode(errors="replace").split(" ")
-        encoding = self._tokenizer.encode(as_text, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = (ID_TYPE.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))).tolist()
-        self._known.update(zip(words, (ids[start:end] for start, end in itertools.pairwise(bounds))))
+    def _encode_whole(self, texts: pa.Array) -> pa.Array:
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in decoded(texts))
+        return pa.array([np.array(encoding.ids, np.int32) for encoding in encodings], _ID_LISTS)
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+        words = split.flatten().view(pa.binary()).dictionary_encode()
+        ids = self._look_up(words.dictionary).take(words.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.flatten())
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The ids of distinct words. Frequent words turn up early, so a full memory simply takes no more."""
+        # Hashing the few words asked for is cheaper than hashing the many remembered.
+        asked_at = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        entries = np.full(len(distinct), -1)
+        entries[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
+        new_words = distinct.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new_words))
+        learnt = (self._encode_words(new_words[part]) for part in chunks(sizes(new_words), _BYTES_PER_CALL))
+        word_ids = pa.concat_arrays([self._word_ids, *learnt])
+        if self._words.nbytes + new_words.nbytes + word_ids.nbytes <= _MEMORY_BYTES:
+            self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
+        return word_ids.take(entries)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        spelled = decoded(words)
+        encoding = self._tokenizer.encode(" ".join(spelled), add_special_tokens=False)
+        word_starts = offsets_of([len(word) + 1 for word in spelled])
+        bounds = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
+        return pa.ListArray.from_arrays(bounds, pa.array(encoding.ids, pa.int32()))
 
 
 @functools.lru_cache(maxsize=1)
