@@ -19,9 +19,9 @@ class FtrlSettings:
     """The per-weight learning rate ``alpha / (beta + sqrt(squared gradients))``, and the elastic-net penalties."""
 
     alpha: float = 1.0
-    beta: float = 0.1
+    beta: float = 1.0
     l1: float = 0.02
-    l2: float = 0.01
+    l2: float = 0.1
     epochs: int = 2
 
 
