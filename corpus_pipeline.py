@@ -18,11 +18,12 @@ from riskframe.llm.tokenization import tokenizer_file
 from riskframe.runtime.workspace import materialize_step
 from riskframe.sources.tables import read_table
 
-MIN_LANGUAGE_SCORE = 0.5
+# Below one half, so that a text which mixes two known languages still passes.
+MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, have no letter, or in which no language is likelier than all others together.
+    """Drop the documents that are null, have no letter, or are in no language that the model is fairly sure of.
 
     The languages are learned from the documents that have a ``lang``; the others are judged all the same.
     If none has one, there is nothing to judge by, and all documents with a letter stay.
