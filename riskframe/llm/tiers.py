@@ -41,11 +41,13 @@ def pack_tiers(lengths: Sequence[int], tiers: Sequence[int]) -> list[Window]:
     waiting = [Piece(document, 0, length) for document, length in enumerate(lengths)]
     windows = []
     for size, next_size in itertools.pairwise([*sorted(tiers, reverse=True), 0]):
-        pieces = [part for piece in waiting for part in _cut_to(piece, size)]
-        shorter = _Stock(size, (piece for piece in pieces if piece.length <= next_size))
-        packed = _pack_whole(_Stock(size, (piece for piece in pieces if piece.length > next_size)), size)
-        windows += _fill_gaps(packed, shorter)
-        waiting = shorter.pieces()
+        # What is left of a window that was given up as filling may belong to this tier again.
+        while any(piece.length > next_size for piece in waiting):
+            pieces = [part for piece in waiting for part in _cut_to(piece, size)]
+            shorter = _Stock(size, (piece for piece in pieces if piece.length <= next_size))
+            packed = _pack_whole(_Stock(size, (piece for piece in pieces if piece.length > next_size)), size)
+            windows += _fill_gaps(packed, shorter)
+            waiting = shorter.pieces()
     return windows
 
 
