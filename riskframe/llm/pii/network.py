@@ -13,6 +13,8 @@ import numpy as np
 OUTSIDE = 0
 
 _IMPOSSIBLE = -1e4
+# A cell keeps at most this share per step, so it can't drift beyond what short training snippets have shown.
+_MAX_RETAINED = 0.95
 
 
 class Network(NamedTuple):
@@ -80,7 +82,7 @@ def loss_and_gradients(network: Network, symbols: np.ndarray, tags: np.ndarray)
     through_output = emit * (1 - squashed * squashed)
     slopes = [
         candidate * admit * (1 - admit),
-        earlier * retain * (1 - retain),
+        earlier * retain * (1 - retain / _MAX_RETAINED),
         squashed * emit * (1 - emit),
         admit * (1 - candidate * candidate),
     ]
@@ -117,6 +119,7 @@ def _lstm_steps(network: Network, symbols: np.ndarray) -> Iterator[tuple[np.ndar
         np.tanh(np.matmul(cells, inputs, out=gates), out=gates)
         sigmoids += 1
         sigmoids *= 0.5
+        retain *= _MAX_RETAINED
         state *= retain
         state += np.multiply(admit, candidate, out=output)
         np.multiply(np.tanh(state, out=output), emit, out=output)

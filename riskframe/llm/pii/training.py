@@ -23,8 +23,8 @@ class TrainingSettings:
 
     embedding_size: int = 8
     hidden_size: int = 12
-    steps: int = 400
-    batch_size: int = 24
+    steps: int = 600
+    batch_size: int = 20
     snippet_length: int = 80
     learning_rate: float = 0.04
     planted_share: float = 0.7
@@ -79,16 +79,20 @@ class _Snippets:
         snippet = self._all[:, start : start + self._length].astype(np.intp)
         for _ in range(random.randint(1, 2) if random.random() < self._planted_share else 0):
             snippet = self._plant(snippet)
+        # A value that an edge cuts off may look like a plain word, so it gives way to the blanks that pad texts.
+        is_inside = snippet[1] != OUTSIDE
+        is_cut = np.logical_and.accumulate(is_inside) | np.logical_and.accumulate(is_inside[::-1])[::-1]
+        snippet[:, is_cut] = [[ord(" ")], [OUTSIDE]]
         return snippet
 
     def _plant(self, snippet: np.ndarray) -> np.ndarray:
         """Insert a value after a word, and often right after another value, where the patterns go wrong."""
         random, (symbols, tags) = self._random, snippet
+        (kind, value), (before, after) = made_up_value(random), random.choice(_SURROUNDINGS)
         gaps = np.flatnonzero((symbols == ord(" ")) & (tags == OUTSIDE))
-        gaps = gaps[gaps < self._length * 3 // 4]
+        gaps = gaps[gaps < self._length - len(before + value)]
         after_values = gaps[(gaps > 0) & (tags[gaps - 1] != OUTSIDE)]
-        at = random.choice((after_values if len(after_values) and random.random() < 0.4 else gaps).tolist() or [0])
-        (kind, value), (before, after) = made_up_value(random), random.choice(_SURROUNDINGS)
+        at = random.choice((after_values if len(after_values) and random.random() < 0.5 else gaps).tolist() or [0])
         spans = [Span(kind, len(before), len(before) + len(value))] if kind else []
         planted = _encoded(before + value + after + ("" if len(gaps) else " "), spans)
         return np.concatenate([snippet[:, :at], planted, snippet[:, at:]], axis=1)[:, : self._length]
