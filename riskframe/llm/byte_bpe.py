@@ -82,7 +82,8 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each UTF-8 text. A piece that occurs several times is merged once."""
-        split = pa.array((self._splitter.findall(text, concurrent=False) for text in decoded(texts)), pa.list_(pa.binary()))
+        matches = (self._splitter.findall(text, concurrent=False) for text in decoded(texts))
+        split = pa.array(matches, pa.list_(pa.binary()))
         pieces = split.flatten().dictionary_encode()
         ids, offsets = self._encode_pieces(pieces.dictionary)
         occurrences = pieces.indices.to_numpy()

@@ -24,8 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             edges = edges.join(leaders.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("leader", end)
         edges = _stored_edges(edges)
     for leaders in reversed(passes):
-        later = labels.withColumnRenamed("node", "leader")
-        labels = leaders.join(later, "leader", "left").select("node", F.coalesce("component", "leader").alias("component"))
+        followed = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
+        labels = followed.select("node", F.coalesce("component", "leader").alias("component"))
     return labels
 
 

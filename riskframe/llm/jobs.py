@@ -38,10 +38,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and keep those that are long enough, not repetitive and pass the cascade of rules."""
-    measured = quality.text_statistics(quality.apply_quality_rules(_texts(spark, data_dir), rules=quality.CONTENT_RULES))
+    # The base rules' figures are reported for every document anyway, so only the other rules form the cascade.
+    judged = quality.apply_quality_rules(_texts(spark, data_dir), rules=quality.CONTENT_RULES)
     n_words = F.col("n_words")
     base_failed = quality.is_too_short(n_words) | quality.is_repetitive(F.col("n_repeat_words"), n_words)
-    return measured.select(
+    return quality.text_statistics(judged).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -56,9 +57,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 128, 512 or 2048 tokens, and say where each piece went."""
     pieces = pack_documents(_texts(spark, data_dir), tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), PACKING_PLAN)
-    return pieces.select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "context_size", "step_id", "rank"
-    )
+    in_document = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+    return pieces.select(*in_document, "sequence_id", "offset", "context_size", "step_id", "rank")
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

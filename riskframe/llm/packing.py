@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from riskframe.functions.columns import as_column
 from riskframe.llm.batches import chunks, offsets_of, ranges, sizes
@@ -71,12 +70,12 @@ def pack_documents(
     texts = docs.select(as_column(id_column).alias("doc_id"), utf8(text).alias("text"))
     n_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 1
     n_pools = min(math.ceil(n_bytes / plan.pool_bytes), _MAX_POOLS)
-    columns = StructType.fromDDL(", ".join([*(f"{name} long" for name in _PLACEMENT), _CONTENT]))
+    schema = ", ".join([texts.schema[:1].toDDL(), *(f"{name} long" for name in _PLACEMENT), _CONTENT])
     return (
         texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_pools)))
         .repartition("pool")
         .sortWithinPartitions("pool", "doc_id", "text")
-        .mapInArrow(partial(_pack_pools, tokenizer=tokenizer, plan=plan), StructType([texts.schema["doc_id"], *columns]))
+        .mapInArrow(partial(_pack_pools, tokenizer=tokenizer, plan=plan), schema)
     )
 
 

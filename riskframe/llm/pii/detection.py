@@ -37,12 +37,12 @@ def train_tagger(
     labels = as_column(spans) if spans else F.lit(None).cast(_SPANS)
     sample = sample_texts(docs.select(whole_text(text).alias("text"), labels.alias("spans")), sample_rows).collect()
 
-    def given_spans(labelled: Sequence | None) -> list[Span]:
-        found = (Span(span["kind"], span["start"], span["end"]) for span in labelled or () if span)
-        return [span for span in found if span.kind in KINDS and None not in span]
+    def labelled(content: str, given: Sequence | None) -> LabelledText:
+        found = (Span(span["kind"], span["start"], span["end"]) for span in given or () if span)
+        usable = [span for span in found if span.kind in KINDS and None not in span]
+        return LabelledText(content, usable if spans else pattern_spans(content))
 
-    examples = (LabelledText(content, given_spans(given) if spans else pattern_spans(content)) for content, given in sample)
-    return train_network(examples, settings)
+    return train_network((labelled(*row) for row in sample), settings)
 
 
 def find_personal_data(docs: DataFrame, tagger: Network, text: str = "text", into: str = "pii_spans") -> DataFrame:

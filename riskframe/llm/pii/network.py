@@ -40,7 +40,8 @@ def new_network(n_symbols: int, n_kinds: int, embedding_size: int, hidden_size:
     for inside in range(2, n_tags, 2):
         transitions[:, inside] = _IMPOSSIBLE
         transitions[inside - 1 : inside + 1, inside] = 0
-    embedding, readout = random.normal(0, 1, (embedding_size, n_symbols)), random.normal(0, 0.1, (2, n_tags, hidden_size))
+    embedding = random.normal(0, 1, (embedding_size, n_symbols))
+    readout = random.normal(0, 0.1, (2, n_tags, hidden_size))
     return Network(*(array.astype(np.float32) for array in (embedding, cells, readout, transitions)))
 
 

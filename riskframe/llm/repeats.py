@@ -90,8 +90,8 @@ def _by_document(runs: DataFrame) -> DataFrame:
 
 def _count_copies(passages: DataFrame) -> DataFrame:
     """Store each distinct passage once. Where it came from matters only if it has a single copy."""
-    origin = [_any_key(passages), F.first("start").alias("start")]
-    return materialize_step(passages.groupBy("anchor", "anchor_at", "text").agg(F.sum("copies").alias("copies"), *origin))
+    summary = [F.sum("copies").alias("copies"), _any_key(passages), F.first("start").alias("start")]
+    return materialize_step(passages.groupBy("anchor", "anchor_at", "text").agg(*summary))
 
 
 def _split_crowded_buckets(passages: DataFrame, window: int, max_runs: int) -> DataFrame:
@@ -153,8 +153,8 @@ def _cut_passages(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa
     for docs in _in_chunks(batches):
         data, offsets = flat_bytes(docs["text"])
         rows, starts, ends = _spans_outside(docs["runs"], np.diff(offsets), window)
-        data, offsets = data[ranges(offsets[rows] + starts, ends - starts)], offsets_of(ends - starts)
-        runs, content = anchored_runs(data, offsets, window), data.tobytes()
+        content, offsets = _joined(data, offsets[rows] + starts, offsets[rows] + ends), offsets_of(ends - starts)
+        runs = anchored_runs(np.frombuffer(content, np.uint8), offsets, window)
         firsts, lengths = offsets[runs.string] + runs.start, runs.n_windows + window - 1
         for part in chunks(lengths, CHUNK_SIZE):
             texts = [content[first : first + n] for first, n in zip(firsts[part].tolist(), lengths[part].tolist())]
@@ -199,11 +199,16 @@ def _cut_out(texts: pa.Array, unique_runs: pa.Array, window: int, whole_characte
     spans = pa.StructArray.from_arrays([starts - offsets[rows], ends - offsets[rows]], ["start", "end"])
     first_spans = np.searchsorted(rows, np.arange(len(offsets)))
     kept_offsets = offsets - offsets_of(ends - starts)[first_spans]
-    buffers = [None, pa.py_buffer(kept_offsets), pa.py_buffer(np.delete(data, ranges(starts, ends - starts)))]
+    between = _joined(data, np.append(0, ends), np.append(starts, len(data)))
+    buffers = [None, pa.py_buffer(kept_offsets), pa.py_buffer(between)]
     kept = pa.Array.from_buffers(pa.large_binary(), len(texts), buffers).cast(texts.type)
     return pa.StructArray.from_arrays([pa.ListArray.from_arrays(first_spans, spans), kept], ["removed_spans", "kept"])
 
 
+def _joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> bytes:
+    return b"".join(data[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
+
+
 def _pack_runs(starts: np.ndarray, n_windows: np.ndarray) -> np.ndarray:
     """One number per run, which sorts by its start."""
     return starts << 32 | n_windows

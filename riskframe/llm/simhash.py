@@ -108,8 +108,8 @@ def hamming_links(
     radii = [(max_distance - part) // n_segments for part in range(min(n_segments, max_distance + 1))]
 
     own, bucket = F.col("fingerprint"), ["segment", "value"]
-    filed = fingerprints.select(own, F.posexplode(long_array(map(_mask, segments[: len(radii)]))).alias("segment", "mask"))
-    filed = filed.select(own, "segment", own.bitwiseAND(F.col("mask")).alias("value"))
+    values = F.array(*(own.bitwiseAND(_mask(bits)) for bits in segments[: len(radii)]))
+    filed = fingerprints.select(own, F.posexplode(values).alias(*bucket))
     crowded = materialize_step(filed.groupBy(*bucket).count().where(F.col("count") > crowd).drop("count"))
 
     balls = F.array(*(_ball(bits, radius) for bits, radius in zip(segments, radii)))

@@ -102,7 +102,7 @@ class SuffixSorter:
             while len(tied := np.flatnonzero(low < high)):
                 middle = (low[tied] + high[tied]) // 2
                 is_above = self._compare_tied(block[tied], splitters[middle]) > 0
-                low[tied], high[tied] = np.where(is_above, middle + 1, low[tied]), np.where(is_above, high[tied], middle)
+                low[tied[is_above]], high[tied[~is_above]] = middle[is_above] + 1, middle[~is_above]
             counts[start : start + BUCKET_SIZE] = low
         return counts
 

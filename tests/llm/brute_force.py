@@ -84,7 +84,8 @@ def pii_spans(text: str | None) -> list[tuple[str, int, int]]:
         return kind == "email" or 10 <= len(digits) <= 15
 
     matches = ((kind, match) for kind, pattern in PII_PATTERNS.items() for match in re.finditer(pattern, text or ""))
-    return sorted(((kind, *match.span()) for kind, match in matches if passes(kind, match[0])), key=lambda span: span[1])
+    spans = ((kind, *match.span()) for kind, match in matches if passes(kind, match[0]))
+    return sorted(spans, key=lambda span: span[1])
 
 
 def library_encoding(ranks: str | dict[bytes, int]) -> tiktoken.Encoding:

@@ -65,6 +65,7 @@ def test_tables_make_the_round_trip(spark, ranks_path, library):
 
 
 def test_odd_lists_of_ids(spark, ranks_path, library):
-    rows = [(None, b""), ([], b""), ([300, None, 301], library.decode_bytes([300, 301])), ([-1], None), ([1, 10**7], None)]
+    rows = [(None, b""), ([], b""), ([300, None, 301], library.decode_bytes([300, 301]))]
+    rows += [([-1], None), ([1, 10**7], None)]
     table = small_table(spark, [(key, ids) for key, (ids, _) in enumerate(rows)], "key int, ids array<int>")
     assert_rows(decode_ids(table.coalesce(1), ranks_path).drop("ids"), enumerate(content for _, content in rows))

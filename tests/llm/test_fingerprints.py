@@ -14,7 +14,11 @@ from tests.llm.made_up import ODD_TEXTS, documents, prose
 def estimates(spark, pairs):
     table = small_table(spark, [(key, *pair) for key, pair in enumerate(pairs)], "key int, a string, b string")
     sketched = fingerprint_documents(fingerprint_documents(table, "a", into="a"), "b", into="b")
-    figures = fingerprints.resemblance("a", "b"), fingerprints.containment("a", "b"), fingerprints.distinct_shingles("a")
+    figures = [
+        fingerprints.resemblance("a", "b"),
+        fingerprints.containment("a", "b"),
+        fingerprints.distinct_shingles("a"),
+    ]
     return [tuple(row) for row in sketched.orderBy("key").select(*figures).collect()]
 
 

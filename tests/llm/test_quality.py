@@ -56,5 +56,6 @@ def test_rules_are_ordered_by_rejections_per_cost_among_the_texts_left(spark):
 
 
 def test_a_rejected_text_never_reaches_later_rules(spark):
-    rules = [Rule("all", lambda text, _: F.length(text) >= 0), Rule("trap", lambda text, _: F.raise_error(text).isNull())]
+    trap = Rule("trap", lambda text, _: F.raise_error(text).isNull())
+    rules = [Rule("all", lambda text, _: F.length(text) >= 0), trap]
     assert_rows(quality.run_cascade(documents(spark, ["a", None]), rules).select("rejected_by"), [("all",)] * 2)

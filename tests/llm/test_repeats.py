@@ -16,7 +16,8 @@ from tests.helpers import assert_rows
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, documents, prose
 
-REPETITIVE = st.lists(st.tuples(st.sampled_from([b"a", b"\0", b"\xff", b"ab", b"aab\0"]), st.integers(1, 150)), min_size=1)
+UNITS = st.sampled_from([b"a", b"\0", b"\xff", b"ab", b"aab\0"])
+REPETITIVE = st.lists(st.tuples(UNITS, st.integers(1, 150)), min_size=1)
 
 
 def assert_like_counting(spark, texts, window, **options):
@@ -69,7 +70,8 @@ def test_random_texts_over_two_letters(spark, window, max_bucket_runs):
 
 def test_splitting_crowded_buckets_loses_nothing(spark):
     rng, common = random.Random(0), prose(0)[:260]
-    texts = [prose(seed % 150, 30) + common[rng.randrange(60) : -rng.randrange(1, 60)] + prose(-seed) for seed in range(200)]
+    excerpts = [common[rng.randrange(60) : -rng.randrange(1, 60)] for _ in range(200)]
+    texts = [prose(seed % 150, 30) + excerpt + prose(-seed) for seed, excerpt in enumerate(excerpts)]
     assert_like_counting(spark, texts, 200, max_bucket_runs=3)
 
 

@@ -18,7 +18,9 @@ def test_fingerprints_follow_the_majority_of_bits():
         assert simhash((text or "").encode()) % 2**64 == brute_force.simhash(text)
 
 
-@pytest.mark.parametrize(("distance", "n_segments", "crowd"), [(2, 2, 512), (2, 2, 3), (3, 3, 40), (1, 4, 0), (0, 2, 1)])
+@pytest.mark.parametrize(
+    ("distance", "n_segments", "crowd"), [(2, 2, 512), (2, 2, 3), (3, 3, 40), (1, 4, 0), (0, 2, 1)]
+)
 def test_no_link_is_missed_or_invented(spark, distance, n_segments, crowd):
     rng = random.Random(1)
     centres, bits = [0, 2**64 - 1, rng.getrandbits(64)], [0, 1, 15, 16, 21, 31, 32, 42, 48, 62, 63]
@@ -29,7 +31,8 @@ def test_no_link_is_missed_or_invented(spark, distance, n_segments, crowd):
 
 
 def test_chains_stars_and_loops_form_their_components(spark):
-    links = [*((node, node + 1) for node in range(100)), *((-1, -node) for node in range(1, 300)), (500, 501), (501, 500)]
+    links = [*((node, node + 1) for node in range(100)), *((-1, -node) for node in range(1, 300))]
+    links += [(500, 501), (501, 500)]
     labels = connected_components(small_table(spark, links, "a bigint, b bigint"))
     groups = labels.groupBy("component").agg(F.collect_list("node")).collect()
     nodes = {node for link in links for node in link}
