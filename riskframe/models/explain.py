@@ -1,7 +1,6 @@
 """Show what a fitted model has learnt: coefficients, rules and the inputs it relies on."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegressionModel
@@ -9,16 +8,16 @@ from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import quoted
+from riskframe.functions.columns import as_column, quoted
+from riskframe.functions.numbers import row_sum
 from riskframe.metrics.ranking import approx_auc
 from riskframe.operators.splits import SEED
 from riskframe.runtime.files import child
 from riskframe.runtime.workspace import scratch_folder, small_table
 
+PERMUTATIONS = 5
+
 _ROWS_PER_CYCLE = 10_000
-# Small tables are permuted several times over, since one permutation of few rows is noisy.
-_ROWS_FOR_ONE_PERMUTATION = 10_000
-_MAX_PERMUTATIONS = 10
 
 
 def coefficient_table(spark: SparkSession, model: LogisticRegressionModel, columns: Sequence[str]) -> DataFrame:
@@ -27,6 +26,30 @@ def coefficient_table(spark: SparkSession, model: LogisticRegressionModel, colum
     return small_table(spark, rows, "term string, coefficient double").withColumn("odds_ratio", F.exp("coefficient"))
 
 
+def ranked_reasons(
+    rows: DataFrame,
+    keep: Sequence[str],
+    weights: Mapping[str, float],
+    means: Mapping[str, float],
+    reasons: Mapping[str, Sequence[str]],
+) -> DataFrame:
+    """For each row and ``reason``, a group of features, its ``contribution`` to a linear model's score.
+
+    That is how far the features move the score from that of the mean row. ``place`` ranks a row's reasons
+    from 1 by falling contribution, ties in the order given. They are sorted within the row, with no shuffle.
+    """
+    entries = [
+        F.struct(
+            row_sum((as_column(name) - means[name]) * weights[name] for name in features).alias("contribution"),
+            F.lit(-place).alias("precedence"),
+            F.lit(reason).alias("reason"),
+        )
+        for place, (reason, features) in enumerate(reasons.items())
+    ]
+    ranked = rows.select(*keep, F.posexplode(F.sort_array(F.array(*entries), asc=False)).alias("_index", "_entry"))
+    return ranked.select(*keep, "_entry.reason", "_entry.contribution", (F.col("_index") + 1).alias("place"))
+
+
 def tree_rules(
     spark: SparkSession, model: DecisionTreeRegressionModel, columns: Sequence[str]
 ) -> tuple[list[str], Column]:
@@ -53,16 +76,23 @@ def tree_rules(
 
 
 def permutation_importance(
-    model: LogisticRegressionModel, labelled: DataFrame, key: str, columns: Sequence[str], seed: int = SEED
+    model: LogisticRegressionModel,
+    labelled: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    permutations: int = PERMUTATIONS,
+    seed: int = SEED,
 ) -> DataFrame:
     """How far the area under ROC falls when each input is shuffled among the ``n`` rows, without refitting.
 
     Returns ``input_name``, ``n``, ``base_auc`` and ``auc_drop``; areas are accurate to 0.002.
     Rows are hashed into random cycles of bounded length and each takes its successor's value, so any
     row is as likely a donor as any other. The model is linear, so that one shuffle serves every input.
+    The scores of several ``permutations`` are pooled: more of them cost more and give a steadier figure.
     """
+    if permutations < 1:
+        raise ValueError("At least one permutation is needed")
     n = labelled.count()
-    permutations = min(_MAX_PERMUTATIONS, math.ceil(_ROWS_FOR_ONE_PERMUTATION / max(n, 1)))
     weights = model.coefficients.toArray().tolist()
     effects = ", ".join(f"{weight!r}D * {quoted(name)}" for name, weight in zip(columns, weights, strict=True))
     rows = labelled.selectExpr(

@@ -13,11 +13,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import quoted
 from riskframe.models.newton import Derivatives, NewtonSearch
+from riskframe.models.training import with_label
 from riskframe.runtime.execution import cached
 
 # Rows are cached as raw doubles, several to a cell, so that a pass converts nothing value by value.
@@ -103,6 +105,18 @@ class Design:
 
         return self._cells.mapInArrow(score, "trial bigint, label double, score double")
 
+    def examples(self) -> DataFrame:
+        """The cached rows as ``features`` and ``label``, so that an MLlib fit needs no scan or cache of its own."""
+        chunks, width = self._chunk_reader(), len(self._columns)
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for values in chunks(batches):
+                inputs = pa.ListArray.from_arrays(width * np.arange(values.shape[1] + 1), values[1:-2].T.ravel())
+                yield pa.record_batch({"inputs": inputs, "outcome": values[-2]})
+
+        rows = with_label(self._cells.mapInArrow(unpack, "inputs array<double>, outcome double"), "outcome")
+        return rows.select(array_to_vector("inputs").alias("features"), "label")
+
     def _places(self, trial: Trial) -> list[int]:
         return [0, *(self._columns.index(name) + 1 for name in trial.columns)]
 

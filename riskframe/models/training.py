@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.ml import Estimator, Pipeline, Transformer
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,6 @@ from riskframe.functions.scores import class_probability, predicted_class
 from riskframe.models.families import logistic_regression
 from riskframe.runtime.execution import cached
 
-# With fewer rows than this, launching a task takes longer than its share of a pass.
-_ROWS_WORTH_A_TASK = 25_000
 # Tells MLlib that there are two classes, which saves it a pass and holds even if a fold lacks one.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -24,6 +22,17 @@ def assembler(columns: Sequence[str], handle_invalid: str = "error") -> VectorAs
     return VectorAssembler(inputCols=list(columns), outputCol="features", handleInvalid=handle_invalid)
 
 
+def one_hot_stages(columns: Sequence[str], codes: Sequence[str]) -> list[Estimator | Transformer]:
+    """Stages that assemble ``columns``, with an indicator per value seen in fitting in place of each of ``codes``."""
+    indexes, indicators = [f"{name}_index" for name in codes], [f"{name}_indicators" for name in codes]
+    # Unseen values get the last index, which is the one that the encoder drops.
+    return [
+        StringIndexer(inputCols=list(codes), outputCols=indexes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexes, outputCols=indicators),
+        assembler([*(name for name in columns if name not in codes), *indicators]),
+    ]
+
+
 def with_label(df: DataFrame, source: str) -> DataFrame:
     """Add ``label``, the column of 0 and 1 named ``source`` as a double."""
     return df.select("*", F.col(source).cast("double").alias("label", metadata=_BINARY_LABEL))
@@ -43,15 +52,13 @@ def model_pipeline(
     return Pipeline(stages=stages)
 
 
-def spread_over_cores(df: DataFrame, key: str) -> DataFrame:
-    """Deal out a small table that is read in fewer parts than there are cores; larger ones aren't shuffled.
+def in_fixed_order(df: DataFrame, key: str) -> DataFrame:
+    """Deal the rows into ``spark.sql.shuffle.partitions`` parts by their key, and sort each part.
 
-    Rows are sorted within their parts, so that a recomputed part draws the same random numbers.
+    MLlib draws random numbers part by part and row by row. In this order, a seeded fit depends on the rows
+    and that one setting, but not on the files they came in, the cores at hand or a recomputation.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    parts = min(cores, 1 + df.count() // _ROWS_WORTH_A_TASK)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(parts, key).sortWithinPartitions(key)
 
 

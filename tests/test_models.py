@@ -267,6 +267,31 @@ def test_held_out_labels_and_row_order_do_not_affect_the_forest(spark, odd_dir,
     assert_rows(*(model_choice.random_forest_scores(spark, folder).drop("label") for folder in folders))
 
 
+def test_the_number_of_input_files_does_not_affect_the_forest(spark, tmp_path):
+    rows, results = made_up.odd_tables()["card_accounts"], []
+    for n_files in (1, 4, 16):
+        for start in range(n_files):
+            made_up.deliver(tmp_path / str(n_files), "card_accounts", rows[start::n_files])
+        results.append(model_choice.random_forest_scores(spark, str(tmp_path / str(n_files))).toArrow())
+        assert_rows(results[-1], results[0], tolerance=0)
+
+
+def test_tuning_refits_the_best_preparation_and_penalty(spark, small_dir, tmp_path):
+    rows, codes = brute_force.accounts(small_dir), [*INPUTS[1:4], *STATUSES]
+    indicators = pd.get_dummies(rows[codes].astype(str))
+    rows = rows.join(indicators)
+    features = {"plain": INPUTS, "one_hot": [*(name for name in INPUTS if name not in codes), *indicators]}
+    scores = model_choice.tune_and_refit(spark, small_dir, str(tmp_path)).orderBy("id").toPandas()
+    candidates = OutputFolder(spark, str(tmp_path))["candidates"].read().collect()
+    for encoding, penalty, mean_auc, _ in candidates:
+        exact = np.mean(brute_force.fold_areas(rows[rows.trains], features[encoding], penalty))
+        assert mean_auc == pytest.approx(exact, abs=0.001)
+    encoding, penalty, _, is_best = max(candidates, key=lambda candidate: candidate.mean_auc)
+    assert len(candidates) == 4 and is_best and set(zip(scores.encoding, scores.penalty)) == {(encoding, penalty)}
+    refitted = Logistic(rows[rows.trains], features[encoding], penalty)
+    assert np.abs(scores.probability - refitted.probability(rows[~rows.trains])).max() < 0.002
+
+
 def test_the_comparison_is_reproduced_by_what_it_stores(spark, medium_dir, tmp_path, train, held_out, baseline_auc):
     families = model_choice.compare_models(spark, medium_dir, str(tmp_path)).toPandas().set_index("family")
     assert sorted(families.index) == ["boosted", "forest", "logistic", "neural", "tree"]

@@ -120,8 +120,7 @@ def test_approximate_account_counts(spark, request, folder):
         assert row.n_accounts_to_date == pytest.approx(so_far.id.nunique(), rel=0.04)
 
 
-@pytest.mark.parametrize("max_broadcast_ranks", [0, 10**6])
-def test_correlations_equal_those_of_pandas(spark, max_broadcast_ranks):
+def test_correlations_equal_those_of_pandas(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=6000)
     rows = pd.DataFrame(
@@ -136,7 +135,7 @@ def test_correlations_equal_those_of_pandas(spark, max_broadcast_ranks):
     names = list(rows.columns)
     expected = [(a, b, *(m.loc[a, b] for m in matrices)) for place, a in enumerate(names) for b in names[place + 1 :]]
     df = spark.createDataFrame(rows.reset_index())
-    assert_rows(pairwise_correlations(df, "index", names, max_broadcast_ranks), expected, tolerance=1e-7)
+    assert_rows(pairwise_correlations(df, "index", names), expected, tolerance=1e-7)
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
