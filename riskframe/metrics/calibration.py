@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,13 +53,22 @@ def isotonic_calibration(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame
 
 
 def _pool_blocks(blocks: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Within each slice, merge neighbouring blocks until their rates rise strictly."""
+    """Within each slice, merge neighbouring blocks until their rates rise strictly.
+
+    All runs of rates that don't rise are pooled at once, again and again, which about halves the blocks
+    each time. Only when that stops paying are the few that remain pooled one by one.
+    """
 
     def pool(table: pa.Table) -> pa.Table:
         table = table.sort_by("score")
-        counts = zip(table["n"].to_numpy().tolist(), table["positives"].to_numpy().tolist())
+        starts, counts = np.arange(len(table)), np.array([table["n"].to_numpy(), table["positives"].to_numpy()])
+        while True:
+            rising = np.flatnonzero(np.diff(counts[1] / counts[0], prepend=-1) > 0)
+            if len(rising) > 0.9 * len(starts):
+                break
+            starts, counts = starts[rising], np.add.reduceat(counts, rising, axis=1)
         firsts, sizes, hits = [], [], []
-        for first, (n, positives) in enumerate(counts):
+        for first, n, positives in zip(starts.tolist(), *counts.tolist()):
             while firsts and hits[-1] * n >= positives * sizes[-1]:
                 first, n, positives = firsts.pop(), n + sizes.pop(), positives + hits.pop()
             firsts.append(first)
