@@ -5,12 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from riskframe.credit.accounts import prepare
-from riskframe.credit.schema import DELIVERY_SCHEMA, FIELDS
+from riskframe.credit.schema import ACCOUNTS_SCHEMA, DELIVERY_SCHEMA, FIELDS, LINES_SCHEMA
 from riskframe.operators.cleaning import drop_by_position, rename_by_position
+from riskframe.runtime.session import session_settings
 from riskframe.sources import numeric_csv
+from riskframe.sources.versions import VersionedFolder
 
 LINE_ORIGIN = ("line_id", "file_name", "line_no")
 
+_REJECT_COLUMNS = (*LINE_ORIGIN, "line_text", *numeric_csv.COMPLAINT_COLUMNS)
+
 
 def check(lines: DataFrame) -> DataFrame:
     """Give every line its ``verdict`` against the 25 columns of an account export."""
@@ -37,3 +41,32 @@ def prepared_accounts(checked: DataFrame) -> DataFrame:
 def rejects(checked: DataFrame) -> DataFrame:
     """The malformed lines, with their origin, text and the reason."""
     return numeric_csv.rejected_lines(checked, DELIVERY_SCHEMA, [*LINE_ORIGIN, "line_text"])
+
+
+class LoadedLines:
+    """The stored outcome of validating deliveries: one table, with a subfolder for each ``verdict``."""
+
+    def __init__(self, folder: VersionedFolder):
+        self._folder = folder
+
+    def store(self, checked: DataFrame) -> None:
+        """Type the good lines and explain the bad ones in one pass, and publish both together."""
+        judged = numeric_csv.judged_lines(checked, DELIVERY_SCHEMA, LINE_ORIGIN)
+        named = rename_by_position(judged, ("id", *FIELDS), ["verdict", *_REJECT_COLUMNS])
+        # With a file open for each verdict, a task needn't sort its rows first.
+        with session_settings(checked.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+            self._folder.publish(named.write.partitionBy("verdict").parquet)
+
+    def accounts(self) -> DataFrame:
+        """The well-formed lines, as :func:`loaded_accounts` gives them."""
+        return self._read().where("verdict = 'accepted'").select("line_id", "id", *FIELDS)
+
+    def rejects(self) -> DataFrame:
+        """The malformed lines, as :func:`rejects` gives them."""
+        return self._read().where("verdict = 'rejected'").select(*_REJECT_COLUMNS)
+
+    def _read(self) -> DataFrame:
+        # Without any data line there is no file to take the columns from.
+        judgement = "reason string, n_values int, bad_position int, verdict string"
+        schema = f"{LINES_SCHEMA.toDDL()}, {ACCOUNTS_SCHEMA[: len(DELIVERY_SCHEMA)].toDDL()}, {judgement}"
+        return self._folder.spark.read.schema(schema).parquet(self._folder.latest())

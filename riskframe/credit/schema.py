@@ -29,6 +29,8 @@ TOTALS = ("total_bill", "total_pay")
 # The suffix of each calendar month's columns, and the prefix of each monthly measure's.
 MONTH_SUFFIXES = {4: "arp", 5: "may", 6: "jun", 7: "jul", 8: "aug", 9: "sep"}
 MONTHLY_PREFIXES = {"pay_status": "pay", "bill_amt": "bill_amt", "pay_amt": "pay_amt"}
+# The year whose statements fill the monthly columns, unless a job is told another.
+STATEMENT_YEAR = 2024
 
 # What the codes mean.
 UNKNOWN_CODES = {"education": (0,), "marriage": (0,)}

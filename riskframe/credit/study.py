@@ -22,7 +22,7 @@ def run_study(spark: SparkSession, input_location: str, output_dir: str) -> Data
     what the stages before it stored and publishes its own output whole, so after a stop at any moment
     a second call ends with the same outputs:
 
-    * ``loaded``, ``rejects`` and ``prepared``: the validated lines and the clean accounts;
+    * ``loaded`` and ``prepared``: the accepted and rejected lines, and the clean accounts;
     * ``portfolio``, ``shares``, ``limit_boxes`` and ``bills_and_payments``: the reports;
     * ``cross_validation``, ``model`` and ``test_scores``;
     * ``confusion_matrix``, ``pr_curve``, ``roc_curve`` and ``evaluation``;
@@ -50,15 +50,12 @@ def _load(outputs: OutputFolder, input_location: str) -> DataFrame:
     spark = outputs.spark
     if outputs["input"].versions() and (began_on := outputs["input"].read().first().location) != input_location:
         raise ValueError(f"{outputs.root} holds a study of {began_on}; choose another folder for {input_location}")
-    if outputs["loaded"].versions() and outputs["rejects"].versions():
-        return outputs["loaded"].read()
-    checked = deliveries.check(read_lines(spark, input_location))
-    outputs["input"].write_once(lambda: small_table(spark, [(input_location,)], "location string"))
-    writes = [
-        lambda: outputs["loaded"].write_once(lambda: deliveries.loaded_accounts(checked)),
-        lambda: outputs["rejects"].write_once(lambda: deliveries.rejects(checked)),
-    ]
-    return in_parallel(spark, writes)[0]
+    loaded = deliveries.LoadedLines(outputs["loaded"])
+    if not outputs["loaded"].versions():
+        checked = deliveries.check(read_lines(spark, input_location))
+        outputs["input"].write_once(lambda: small_table(spark, [(input_location,)], "location string"))
+        loaded.store(checked)
+    return loaded.accounts()
 
 
 def _portfolio_figures(loaded: DataFrame, prepared: DataFrame) -> DataFrame:

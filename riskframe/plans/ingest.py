@@ -7,27 +7,22 @@ from pyspark.sql import functions as F
 
 from riskframe.credit import deliveries, tables
 from riskframe.credit.account_book import AccountBook
+from riskframe.credit.schema import STATEMENT_YEAR
 from riskframe.credit.statements import monthly_columns
 from riskframe.runtime.execution import in_parallel
 from riskframe.sources.export import FILE_FORMATS, export_table, read_export
 from riskframe.sources.tables import read_table
 from riskframe.sources.versions import job_outputs
 
-STATEMENT_YEAR = 2024
-
 
 def load_account_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load CSV deliveries into a typed table, ``accounts``, and set malformed lines aside in ``rejects``.
+    """Load CSV deliveries into the typed table ``loaded``, where malformed lines are set aside by their verdict.
 
     Nothing is cleaned: unknown codes, missing values and repeated lines all stay.
     """
-    outputs = job_outputs(spark, output_dir, "load_account_csv")
-    checked = tables.checked_lines(spark, data_dir)
-    writes = [
-        lambda: outputs["accounts"].write(deliveries.loaded_accounts(checked)),
-        lambda: outputs["rejects"].write(deliveries.rejects(checked)),
-    ]
-    return in_parallel(spark, writes)[0]
+    loaded = deliveries.LoadedLines(job_outputs(spark, output_dir, "load_account_csv")["loaded"])
+    loaded.store(tables.checked_lines(spark, data_dir))
+    return loaded.accounts()
 
 
 def prepare_accounts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -16,20 +16,34 @@ from riskframe.sources.numeric_csv import DECIMAL_NUMBER, MISSING_TOKENS, fits_b
 
 LINE_COLUMNS = ("line_id", "file_name", "line_no", "line_text")
 
+_OPEN_VALUE = r'"(?:[^"]++|"")*+'
+# A line whose last value opens a quote and doesn't close it. Quotes inside an unquoted value are plain text.
+_UNCLOSED_QUOTE = rf'\A(?:[ \t]*+(?:{_OPEN_VALUE}"|(?!"))[^,]*+,)*+[ \t]*+{_OPEN_VALUE}\z'
+
 
 def csv_scan(
-    spark: SparkSession, location: str, schema: StructType | None = None, missing: Sequence[str] = MISSING_TOKENS
+    spark: SparkSession,
+    location: str,
+    schema: StructType | None = None,
+    missing: Sequence[str] = MISSING_TOKENS,
+    multi_line: bool = True,
 ) -> DataFrame:
     """A typed table from headed CSV files, with the ``missing`` tokens as null.
 
     A ``schema`` names and types the columns by position, and a value that doesn't fit fails the job.
     Without one, an extra pass gives each column the narrowest of bigint, double and string that
     holds all its values. Unlike in Spark's own inference, ``NA`` doesn't make a column text.
+
+    Quoted values may hold line breaks, so each file is read by one task. For few and very large files,
+    turn ``multi_line`` off: they are then split among tasks, after a pass that refuses any such value.
     """
     _require_input(spark, location)
+    if not multi_line:
+        _require_closed_quotes(spark, location)
     text = spark.read.csv(
         location,
         header=True,
+        multiLine=multi_line,
         escape='"',
         mode="FAILFAST",
         ignoreLeadingWhiteSpace=True,
@@ -62,31 +76,44 @@ def _numbered_lines(spark: SparkSession, location: str) -> DataFrame:
     """Number the lines of text files without sorting them or reading a large file in one task.
 
     Spark reads a file in blocks and keeps each block's lines in order. Counting the lines per block
-    tells where each block starts. ``line_id`` runs on through the files in order of their paths.
+    tells where each block starts, and only those counts are stored. ``line_id`` runs on through the files
+    in order of their paths. Should Spark later cut the files differently, the job fails rather than misnumber.
     """
-    lines = materialize(
-        spark.read.text(location, lineSep="\n").select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_name").alias("encoded_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
-        )
+    lines = spark.read.text(location, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_name").alias("encoded_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_block_length").alias("block_bytes"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line_text"),
     )
-    blocks = lines.groupBy("path", "block").agg(F.count("*").alias("n"), F.min("serial").alias("first_serial"))
-    to_line_id = F.col("n_before") - F.col("first_serial") + 1
+    block = ["path", "block", "block_bytes"]
+    counts = materialize(lines.groupBy(block).agg(F.count("*").alias("n"), F.min("serial").alias("first_serial")))
     before_file = F.min("n_before").over(Window.partitionBy("path"))
-    shifts = running_totals(blocks, [], ["path", "block"], ["n"]).select(
-        "path", "block", to_line_id.alias("to_line_id"), (to_line_id - before_file).alias("to_line_no")
+    starts = running_totals(counts, [], ["path", "block"], ["n"]).select(
+        *counts.columns, "n_before", (F.col("n_before") - before_file).alias("n_before_in_file")
     )
-    return lines.join(materialize(shifts), ["path", "block"]).selectExpr(
-        "serial + to_line_id AS line_id",
-        "url_decode(replace(encoded_name, '+', '%2B')) AS file_name",
-        "serial + to_line_no AS line_no",
-        "line_text",
+    in_block = F.col("serial") - F.col("first_serial") + 1
+    complaint = F.raise_error(f"The files at {location} were cut into other blocks than when their lines were counted")
+    return (
+        lines.join(materialize(starts), block, "left")
+        .withColumn("in_block", F.when(in_block.between(1, F.col("n")), in_block).otherwise(complaint))
+        .selectExpr(
+            "n_before + in_block AS line_id",
+            "url_decode(replace(encoded_name, '+', '%2B')) AS file_name",
+            "n_before_in_file + in_block AS line_no",
+            "line_text",
+        )
     )
 
 
+def _require_closed_quotes(spark: SparkSession, location: str) -> None:
+    line = F.col("value")
+    unclosed = spark.read.text(location).where(line.contains('"') & line.rlike(_UNCLOSED_QUOTE))
+    if found := unclosed.select("_metadata.file_path").first():
+        raise ValueError(f"A line of {found.file_path} ends inside a quoted value; read it with multi_line")
+
+
 def _require_input(spark: SparkSession, location: str) -> None:
     absent = FileNotFoundError(f"No input files at {location}")
     try:

@@ -18,6 +18,7 @@ from riskframe.functions.columns import quoted
 from riskframe.runtime.execution import evaluated_once
 
 MISSING_TOKENS = ("", "NA", "NaN")
+COMPLAINT_COLUMNS = ("reason", "n_values", "bad_position")
 DECIMAL_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _WHITE_SPACE = r" \t\r"
 # Commas inside double quotes don't separate values, and an unclosed quote runs to the line's end.
@@ -38,15 +39,7 @@ def check_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
 def accepted_rows(checked: DataFrame, schema: StructType, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns of the well-formed lines, then the schema's columns, with missing values as null."""
-    # In an accepted line these characters are only padding, quotes or part of a missing token.
-    decoration = _WHITE_SPACE + '"' + "".join(MISSING_TOKENS)
-    tokens = f"split(regexp_replace(line_text, r'[{decoration}]', ''), ',') AS tokens"
-    values = [
-        f"{parse_number(f'get(tokens, {place})', field.dataType)} AS {quoted(field.name)}"
-        for place, field in enumerate(schema)
-    ]
-    split = evaluated_once(checked.where("verdict = 'accepted'").selectExpr(*keep, tokens))
-    return evaluated_once(split.selectExpr(*keep, *values))
+    return _with_values(checked.where("verdict = 'accepted'"), schema, keep)
 
 
 def rejected_lines(checked: DataFrame, schema: StructType, keep: Sequence[str]) -> DataFrame:
@@ -55,13 +48,17 @@ def rejected_lines(checked: DataFrame, schema: StructType, keep: Sequence[str])
     ``reason`` is 'value_count' if ``n_values`` differs from the schema's length. Otherwise it is
     'bad_value', and ``bad_position`` counts from 1 to the first value that doesn't fit its column.
     """
-    counted = checked.where("verdict = 'rejected'").withColumn("n_values", F.expr(_VALUE_COUNT))
-    return counted.selectExpr(
-        *keep,
-        f"IF(n_values = {len(schema)}, 'bad_value', 'value_count') AS reason",
-        "n_values",
-        f"IF(n_values = {len(schema)}, int({_first_bad_position(schema)}), NULL) AS bad_position",
-    )
+    return _with_complaints(checked.where("verdict = 'rejected'"), schema).select(*keep, *COMPLAINT_COLUMNS)
+
+
+def judged_lines(checked: DataFrame, schema: StructType, keep: Sequence[str]) -> DataFrame:
+    """Both :func:`accepted_rows` and :func:`rejected_lines` from one pass, told apart by ``verdict``.
+
+    Each kind of row has nulls in the other's columns. Only a rejected line keeps its ``line_text``.
+    """
+    data_lines = _with_complaints(checked.where("verdict <> 'skipped'"), schema)
+    both = _with_values(data_lines, schema, ["verdict", *keep, "line_text", *COMPLAINT_COLUMNS])
+    return both.withColumn("line_text", F.expr("IF(verdict = 'rejected', line_text, NULL)"))
 
 
 def parse_number(text: str, data_type: DataType) -> str:
@@ -84,6 +81,28 @@ def fits_bigint(text: str) -> str:
     """
 
 
+def _with_values(checked: DataFrame, schema: StructType, keep: Sequence[str]) -> DataFrame:
+    # In an accepted line these characters are only padding, quotes or part of a missing token.
+    decoration = _WHITE_SPACE + '"' + "".join(MISSING_TOKENS)
+    tokens = f"IF(verdict = 'accepted', split(regexp_replace(line_text, r'[{decoration}]', ''), ','), NULL) AS tokens"
+    values = [
+        f"{parse_number(f'get(tokens, {place})', field.dataType)} AS {quoted(field.name)}"
+        for place, field in enumerate(schema)
+    ]
+    return evaluated_once(evaluated_once(checked.selectExpr(*keep, tokens)).selectExpr(*keep, *values))
+
+
+def _with_complaints(checked: DataFrame, schema: StructType) -> DataFrame:
+    counted = checked.withColumn("n_values", F.expr(f"IF(verdict = 'rejected', {_VALUE_COUNT}, NULL)"))
+    fits = F.col("n_values") == len(schema)
+    return counted.withColumns(
+        {
+            "reason": F.when(fits, "bad_value").when(~fits, "value_count"),
+            "bad_position": F.when(fits, F.expr(_first_bad_position(schema)).cast("int")),
+        }
+    )
+
+
 def _first_bad_position(schema: StructType) -> str:
     """SQL for the position of the line's first invalid value, or 0.
 

@@ -14,12 +14,15 @@ from pyspark.sql.types import StructType
 from riskframe.credit import deliveries, tables
 from riskframe.credit.schema import FIELDS
 from riskframe.plans import ingest, ingest_sql
+from riskframe.runtime.session import session_settings
 from riskframe.runtime.workspace import small_table
 from riskframe.sources.csv_files import csv_scan, read_lines
+from riskframe.sources.export import export_table
 from riskframe.sources.numeric_csv import accepted_rows, check_lines, rejected_lines
+from riskframe.sources.tables import read_table
 from riskframe.sources.versions import OutputFolder
 from tests import brute_force
-from tests.helpers import assert_matches_sql, assert_rows, settings
+from tests.helpers import assert_matches_sql, assert_rows
 
 WHOLE_NUMBERS = ["0", "-0", "+7", "007", "2.0", "2.", ".0", "5e+05", "1E2", "100e-2", "1.25e2", "0e999", "0.0e-999999"]
 RANGE_EDGES = [*map(str, [2**63 - 1, 2**63, -(2**63), -(2**63) - 1]), f"{2**63 - 1}.0", "9.223372036854775807e18"]
@@ -51,7 +54,7 @@ def test_every_spelling_in_every_position(spark, ansi):
     wrappings = ["{}", '"{}"', " {}\t", ' "{}"\r', '" {}"', '""{}""', '"{}', '{}"']
     layouts = ["{},1,1", "1,{},1", "1,1,{}", "1,{}", "1,1,1,{}"]
     texts = [line.format(cell.format(value)) for value, cell, line in product(spellings, wrappings, layouts)]
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert_parsed_like_brute_force(spark, texts)
 
 
@@ -69,9 +72,11 @@ def test_very_long_lines_are_read_to_their_end(spark):
 
 def test_loading_stores_good_and_bad_lines(spark, odd_dir, tmp_path):
     ingest.load_account_csv(spark, odd_dir, str(tmp_path))
-    outputs = OutputFolder(spark, str(tmp_path))
-    assert_matches_sql(outputs["accounts"].read(), odd_dir, ingest_sql.LOAD_ACCOUNT_CSV)
-    assert_matches_sql(outputs["rejects"].read().drop("line_text"), odd_dir, ingest_sql.CSV_REJECTS)
+    loaded = deliveries.LoadedLines(OutputFolder(spark, str(tmp_path))["loaded"])
+    assert_matches_sql(loaded.accounts(), odd_dir, ingest_sql.LOAD_ACCOUNT_CSV)
+    assert_matches_sql(loaded.rejects().drop("line_text"), odd_dir, ingest_sql.CSV_REJECTS)
+    assert_rows(loaded.rejects(), deliveries.rejects(tables.checked_lines(spark, odd_dir)))
+    assert sorted(folder.name for folder in tmp_path.glob("*/*/*/")) == ["verdict=accepted", "verdict=rejected"]
 
 
 def test_a_list_of_field_names_of_the_wrong_length_is_refused(spark, odd_dir):
@@ -103,10 +108,19 @@ def test_lines_keep_their_numbers_however_files_are_split(spark, tmp_path, block
         content = "\n".join(texts).encode()
         (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
     lines = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, start=1)]
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
         assert_rows(read_lines(spark, str(tmp_path)), [(key, *line) for key, line in enumerate(lines, start=1)])
 
 
+def test_lines_are_numbered_in_place_and_never_wrongly(spark, tmp_path):
+    (tmp_path / "lines.csv").write_text("line\n" * 1000)
+    lines = read_lines(spark, str(tmp_path))
+    assert any(path.endswith("lines.csv") for path in lines.inputFiles())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        with pytest.raises(SparkRuntimeException, match="other blocks"):
+            lines.collect()
+
+
 @pytest.fixture
 def sample_csv(tmp_path) -> str:
     (tmp_path / "t.csv").write_text('id,amt,code,a.b,note\n1,5e+05,1,0,"x, ""y"""\n2, 20000,,1,7\n3,NA,2,0,NA\n')
@@ -124,3 +138,21 @@ def test_a_scan_applies_a_schema_by_position_and_refuses_misfits(spark, sample_c
     assert_rows(table.drop("e"), [(1, 500_000, 1.0, False), (2, 20_000, None, True), (3, None, 2.0, False)])
     with pytest.raises(SparkRuntimeException, match="Not a bigint in column e"):
         table.collect()
+
+
+def test_quoted_line_breaks_are_read_or_refused_but_never_split(spark, sample_csv, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("notes")
+    (folder / "t.csv").write_text('id,note\n1,"a\nb,c"\n2,x')
+    table = csv_scan(spark, str(folder))
+    assert table.dtypes == [("id", "bigint"), ("note", "string")]
+    assert_rows(table, [(1, "a\nb,c"), (2, "x")])
+    with pytest.raises(ValueError, match="ends inside a quoted value"):
+        csv_scan(spark, str(folder), multi_line=False)
+    assert_rows(csv_scan(spark, sample_csv, multi_line=False), csv_scan(spark, sample_csv))
+
+
+def test_an_export_with_free_text_can_be_scanned(spark, medium_dir, tmp_path):
+    updates = read_table(spark, medium_dir, tables.UPDATES)
+    assert not updates.where("contains(change_note, '\n')").isEmpty()
+    scanned = csv_scan(spark, export_table(updates, str(tmp_path), "csv"))
+    assert_rows(scanned.select("update_id", "branch_id"), updates.select("update_id", "branch_id"))
