@@ -1,5 +1,7 @@
 """The few file-system calls that the DataFrame API lacks, on any store that Spark can reach."""
 
+import re
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -10,6 +12,12 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def require_literal(location: str) -> None:
+    """Refuse a path that Spark would write to as given but read as a pattern, and so never find again."""
+    if special := re.search(r"[\[\]{}*?\\]", location):
+        raise ValueError(f"Spark reads {special[0]} as part of a pattern; choose a path other than {location}")
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern, sorted."""
     file_system, path = _resolve(spark, pattern)
@@ -35,6 +43,23 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
         stream.write(content)
 
 
+def update_text(spark: SparkSession, location: str, text: str) -> None:
+    """Set a small file's content, all at once on stores that rename atomically."""
+    draft = f"{location}.{uuid.uuid4().hex}"
+    write_bytes(spark, draft, text.encode())
+    hadoop, (file_system, target) = spark._jvm.org.apache.hadoop.fs, _resolve(spark, location)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(hadoop.Path(draft), target, options)
+
+
+def remove_own_folder(spark: SparkSession, location: str) -> None:
+    """Remove a folder that the caller itself named and made in this run."""
+    file_system, path = _resolve(spark, location)
+    file_system.delete(path, True)
+
+
 def make_temporary_folder(spark: SparkSession, location: str) -> str:
     """Create a folder that is removed when the JVM exits. An existing path is refused, so it is never at risk."""
     file_system, path = _resolve(spark, location)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from riskframe.functions.columns import as_column
+from riskframe.runtime.files import child, update_text
 from riskframe.sources.versions import VersionedFolder
 
 # RFC 4180 quoting. A null is an empty field and empty text is "", so no text is reserved.
@@ -25,17 +26,21 @@ _CSV_DIALECT = {
 }
 _OPTIONS = {"parquet": {}, "csv": _CSV_DIALECT}
 FILE_FORMATS = tuple(_OPTIONS)
+MANIFEST = "CURRENT"
 
 
 def export_table(df: DataFrame, location: str, file_format: str) -> str:
     """Write ``df`` as the newest version under ``location`` and return the folder of its files.
 
-    The export replaces the previous one at the moment it is complete, and not before.
+    The export replaces the previous one at the moment it is complete, and not before: the text file
+    ``<location>/CURRENT`` then names the subfolder that consumers should read.
     """
     if file_format == "csv" and len(df.columns) == 1 and not df.where(df[0].isNull()).isEmpty():
         raise ValueError("A null in a table of one column would be a blank CSV line, which readers skip")
     writer = df.write.format(file_format).options(**_options(file_format))
-    return VersionedFolder(df.sparkSession, location).publish(writer.save)
+    folder = VersionedFolder(df.sparkSession, location).publish(writer.save)
+    update_text(df.sparkSession, child(location, MANIFEST), folder.rpartition("/")[2])
+    return folder
 
 
 def read_export(spark: SparkSession, location: str, file_format: str, schema: StructType) -> DataFrame:

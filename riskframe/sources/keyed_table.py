@@ -1,5 +1,6 @@
 """A stored table that takes changes by key at the cost of the changes, not of the table."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +16,14 @@ class KeyedTable:
     """One row per non-null ``key``, kept as a snapshot plus the change sets written since.
 
     Every snapshot and change set appears whole or not at all, so a stop leaves the old table or
-    the new one. After ``compact_after`` change sets they are folded into a new snapshot.
+    the new one. After ``compact_after`` change sets they are folded into a new snapshot, and
+    what this object wrote before the previous snapshot is retired.
     To remove a row, replace it by one that is flagged as removed.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str, compact_after: int = 20):
+    def __init__(self, spark: SparkSession, root: str, *key: str, compact_after: int = 20):
         self._spark = spark
-        self._key = key
+        self._key = list(key)
         self._compact_after = compact_after
         self._snapshots = VersionedFolder(spark, child(root, "snapshots"))
         self._changes = VersionedFolder(spark, child(root, "changes"))
@@ -32,8 +34,8 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        snapshot = self._snapshots.read()
-        pending = self._pending()
+        _, folder, pending = self._parts()
+        snapshot = self._spark.read.parquet(folder)
         if not pending:
             return snapshot
         changes = self._spark.read.schema(snapshot.schema).parquet(*pending.values())
@@ -42,9 +44,23 @@ class KeyedTable:
         if len(pending) > 1:
             # Version numbers are zero-padded, so later change sets have greater paths.
             located = changes.select("*", F.col("_metadata.file_path").alias("_file"))
-            changes = latest_per_key(located, [self._key], ["_file"]).drop("_file")
+            changes = latest_per_key(located, self._key, ["_file"]).drop("_file")
         return untouched.unionByName(changes).select(snapshot.columns)
 
+    def lookup(self, wanted: DataFrame, as_of: int) -> DataFrame:
+        """The rows that match ``wanted`` on its columns, some or all of the key, as change set ``as_of`` left them.
+
+        The stored rows are filtered before their versions are compared, so they aren't shuffled for as
+        long as ``wanted`` is small enough to broadcast.
+        """
+        _, folder, pending = self._parts(as_of)
+        snapshot = self._spark.read.parquet(folder)
+        if not pending:
+            return snapshot.join(wanted, wanted.columns, "left_semi")
+        changes = self._spark.read.schema(snapshot.schema).parquet(*pending.values())
+        located = snapshot.withColumn("_file", F.lit("")).union(changes.select("*", "_metadata.file_path"))
+        return latest_per_key(located.join(wanted, wanted.columns, "left_semi"), self._key, ["_file"]).drop("_file")
+
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Add or replace rows unconditionally. ``rows`` holds each key at most once.
 
@@ -53,24 +69,28 @@ class KeyedTable:
         if number is None:
             number = max(self._changes.versions(), default=0) + 1
         self._changes.write(rows, number)
-        pending = self._pending()
+        folded, _, pending = self._parts()
         if len(pending) >= self._compact_after:
             self._snapshots.write(self.read(), max(pending))
+            self._snapshots.retire_before(folded)
+            self._changes.retire_before(folded + 1)
 
     def merge(self, updates: DataFrame, order: Sequence[str]) -> None:
         """Apply each key's last update by ``order``, unless the stored row is at least as new.
 
         Stored rows whose first ``order`` column is null are older than any update.
         """
-        offered = materialize(latest_per_key(updates, [self._key], order))
-        stored = self.read().where(F.col(order[0]).isNotNull()).select(self._key, F.struct(*order).alias("stored"))
+        offered = materialize(latest_per_key(updates, self._key, order))
+        stored = self.read().where(F.col(order[0]).isNotNull()).select(*self._key, F.struct(*order).alias("stored"))
         outdated = (
-            stored.join(offered.select(self._key, F.struct(*order).alias("offered")), self._key)
+            stored.join(offered.select(*self._key, F.struct(*order).alias("offered")), self._key)
             .where("stored >= offered")
             .select(self._key)
         )
         self.replace(offered.join(outdated, self._key, "left_anti"))
 
-    def _pending(self) -> dict[int, str]:
-        folded = max(self._snapshots.versions())
-        return {number: folder for number, folder in self._changes.versions().items() if number > folded}
+    def _parts(self, as_of: float = math.inf) -> tuple[int, str, dict[int, str]]:
+        """The number and folder of the last snapshot up to ``as_of``, and the change sets from there to ``as_of``."""
+        folded, folder = max(version for version in self._snapshots.versions().items() if version[0] <= as_of)
+        changes = self._changes.versions()
+        return folded, folder, {number: changes[number] for number in changes if folded < number <= as_of}

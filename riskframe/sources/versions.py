@@ -1,18 +1,18 @@
 """Outputs that can be replaced and rewritten without ever being seen half done.
 
 Each write goes to a new subfolder ``v<number>-<attempt>`` and counts only once its ``_SUCCESS``
-marker exists. Nothing is renamed, overwritten or deleted, so a job may stop at any moment, also
+marker exists. No version is renamed or overwritten, so a job may stop at any moment, also
 on an object store: readers keep getting the last complete version. One writer at a time is assumed.
 """
 
 import re
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.runtime.files import child, matching_paths, touch
+from riskframe.runtime.files import child, matching_paths, remove_own_folder, require_literal, touch
 from riskframe.runtime.workspace import new_folder
 
 MARKER = "_SUCCESS"
@@ -25,6 +25,10 @@ class VersionedFolder:
 
     spark: SparkSession
     root: str
+    _made_here: dict[str, int] = field(default_factory=dict, init=False, compare=False, repr=False)
+
+    def __post_init__(self) -> None:
+        require_literal(self.root)
 
     def versions(self) -> dict[int, str]:
         """The folder of each complete version. A number written twice counts once."""
@@ -50,8 +54,15 @@ class VersionedFolder:
         folder = child(self.root, f"v{number:08d}-{uuid.uuid4().hex[:12]}")
         save(folder)
         touch(self.spark, child(folder, MARKER))
+        self._made_here[folder] = number
         return folder
 
+    def retire_before(self, number: int) -> None:
+        """Remove the older versions that this very object published. Those of other runs stay."""
+        for folder in [folder for folder, own_number in self._made_here.items() if own_number < number]:
+            remove_own_folder(self.spark, folder)
+            del self._made_here[folder]
+
     def publish_once(self, save: Callable[[str], None]) -> str:
         """The newest version's folder; ``save`` is called only if there is none yet."""
         return self.latest() if self.versions() else self.publish(save, number=0)
@@ -91,6 +102,9 @@ class OutputFolder:
     spark: SparkSession
     root: str
 
+    def __post_init__(self) -> None:
+        require_literal(self.root)
+
     def __getitem__(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, self.path(name))
 

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from riskframe.credit import accounts, deliveries
 from riskframe.credit.reports import default_rates
-from riskframe.credit.schema import AGE_BANDS, TOTALS
-from riskframe.functions.categories import category_position
+from riskframe.credit.schema import TOTALS
 from riskframe.operators.quantiles import beyond_fences, box_fences
 from riskframe.operators.summaries import group_sum
 from riskframe.runtime.execution import cached, in_parallel
 from riskframe.sources.versions import AppendedTable, OutputFolder
-from riskframe.streaming.runner import StreamJob, append_job, report_job
-from riskframe.streaming.state import first_deliveries, latest_row_changes, signed_count, signed_sum
+from riskframe.streaming.runner import StreamJob, append_job, corrected_report_job
+from riskframe.streaming.state import LatestRows, current_sum, first_deliveries, signed_count, signed_sums
 
 _INGEST_OUTPUTS = ("accounts", "rejects", "file_counts")
 _FILE_COUNTS = ("n_lines", "n_rejected", "n_dropped", "n_clean", "n_defaults")
@@ -48,23 +47,24 @@ def age_band_report(export: DataFrame, updates: DataFrame, outputs: OutputFolder
     """Keep accounts, defaults, bills and payments per age band current, in ``report``.
 
     The account ``export`` is streamed in as well, as every account's oldest version. It is thus read
-    once, and after that a batch costs only as much as its updates.
+    once. After that, a batch scans a narrow stored row per account and writes only those it changes.
     """
     oldest = F.lit(_BEFORE_ANY_UPDATE)
     versions = _band_contributions(export, F.lit(False), oldest, oldest).unionByName(
         _band_contributions(updates, F.col("is_closed"), F.unix_micros("changed_at"), F.col("update_id"))
     )
-    totals = (
-        latest_row_changes(versions, "id", [], ["changed", "update_id"])
-        .where(F.col("band").isNotNull())
-        .groupBy(F.element_at(F.lit(list(AGE_BANDS)), F.col("band")).alias("age_group"))
-        .agg(
-            signed_count().alias("n"),
-            signed_count(F.col("defaulted")).alias("n_defaults"),
-            *(signed_sum(name).alias(name) for name in TOTALS),
-        )
-    )
-    return report_job(totals, outputs, "report", lambda bands: bands.where("n > 0"))
+
+    def tally(changes: DataFrame) -> DataFrame:
+        counts = signed_count().alias("n"), signed_count(F.col("defaulted")).alias("n_defaults")
+        sums = (part for name in TOTALS for part in signed_sums(name))
+        return changes.where(F.col("age_group").isNotNull()).groupBy("age_group").agg(*counts, *sums)
+
+    def finish(bands: DataFrame) -> DataFrame:
+        sums = (current_sum(name).alias(name) for name in TOTALS)
+        return bands.where("n > 0").select("age_group", "n", "n_defaults", *sums)
+
+    current = LatestRows(versions, outputs.path("state"), ["id"], ["changed", "update_id"])
+    return corrected_report_job(current, outputs, "report", ["age_group"], tally, finish)
 
 
 def limit_alerts(prepared: DataFrame, updates: DataFrame, outputs: OutputFolder) -> StreamJob:
@@ -92,13 +92,13 @@ def _file_counts(checked: DataFrame, clean: DataFrame) -> DataFrame:
 
 
 def _band_contributions(versions: DataFrame, is_closed: Column, changed: Column, update_id: Column) -> DataFrame:
-    """What each version of an account would add to the report. ``band`` is null if it adds nothing."""
+    """What each version of an account would add to the report. ``age_group`` is null if it adds nothing."""
     counts = ~is_closed & accounts.is_clean(versions)
     return accounts.enrich(versions).select(
         "id",
         changed.alias("changed"),
         update_id.alias("update_id"),
-        F.when(counts, category_position("age_group", AGE_BANDS)).alias("band"),
+        F.when(counts, F.col("age_group")).alias("age_group"),
         accounts.has_defaulted().alias("defaulted"),
         *TOTALS,
     )

@@ -7,11 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from riskframe.runtime.files import is_file, matching_paths
+from riskframe.operators.summaries import group_sum
+from riskframe.runtime.files import is_file, matching_paths, require_literal
+from riskframe.runtime.session import STATE_ON_DISK, session_settings
 from riskframe.runtime.workspace import small_table
 from riskframe.sources.versions import OutputFolder
+from riskframe.streaming.state import LatestRows
 
 MAX_BATCH_BYTES = 256 * 2**30
+# A running stream keeps this many versions of a report, so that slow readers can finish.
+KEPT_VERSIONS = 10
 
 
 def read_feed(
@@ -21,6 +26,7 @@ def read_feed(
 
     A backlog is worked off in batches of about ``max_batch_bytes``, so a stop loses little work.
     """
+    require_literal(location)
     if not matching_paths(spark, location):
         raise FileNotFoundError(f"No feed at {location}")
     if is_file(spark, location):
@@ -50,7 +56,10 @@ class StreamJob:
         return self._start(processingTime=interval)
 
     def _start(self, **trigger) -> StreamingQuery:
-        return self.writer.option("checkpointLocation", self.outputs.path("checkpoint")).trigger(**trigger).start()
+        """Start with any state on disk, unless the session has chosen a store. The query keeps what it starts with."""
+        spark, writer = self.outputs.spark, self.writer.option("checkpointLocation", self.outputs.path("checkpoint"))
+        with session_settings(spark, {name: spark.conf.get(name, value) for name, value in STATE_ON_DISK.items()}):
+            return writer.trigger(**trigger).start()
 
 
 def report_job(
@@ -64,6 +73,7 @@ def report_job(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         report.write(finish(batch), batch_id)
+        report.retire_before(batch_id + 1 - KEPT_VERSIONS)
 
     def current() -> DataFrame:
         return report.read() if report.versions() else finish(small_table(outputs.spark, [], totals.schema.toDDL()))
@@ -71,6 +81,37 @@ def report_job(
     return StreamJob(totals.writeStream.outputMode("complete").foreachBatch(publish), outputs, current)
 
 
+def corrected_report_job(
+    rows: LatestRows,
+    outputs: OutputFolder,
+    name: str,
+    by: Sequence[str],
+    tally: Callable[[DataFrame], DataFrame],
+    finish: Callable[[DataFrame], DataFrame],
+) -> StreamJob:
+    """Like :func:`report_job`, for totals over rows that later ones may replace.
+
+    ``tally`` sums a batch's signed changes per group ``by``. They are added to the ``ledger`` that the batch
+    before left, so a replay arrives at the same totals, and the report is ``finish(ledger)``.
+    """
+    ledger, report = outputs["ledger"], outputs[name]
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        with rows.advance(batch, batch_id) as changes:
+            totals = tally(changes)
+            if batch_id:
+                entries = outputs.spark.read.parquet(ledger.versions()[batch_id - 1]).unionByName(totals)
+                totals = group_sum(entries, by, [column for column in entries.columns if column not in by])
+            report.write(finish(ledger.write(totals, batch_id)), batch_id)
+        for output in (ledger, report):
+            output.retire_before(batch_id + 1 - KEPT_VERSIONS)
+
+    def current() -> DataFrame:
+        return report.read() if report.versions() else finish(tally(rows.no_changes()))
+
+    return StreamJob(rows.stream.writeStream.foreachBatch(publish), outputs, current)
+
+
 def append_job(rows: DataFrame, outputs: OutputFolder, name: str, partition_by: Sequence[str] = ()) -> StreamJob:
     """Append rows to a Parquet table exactly once, by way of the file sink's commit log."""
     path = outputs.path(name)

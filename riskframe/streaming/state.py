@@ -1,99 +1,88 @@
 """Stateful building blocks for feeds that repeat, correct and reorder their rows.
 
 None of them uses a watermark, because the feeds promise no limit on lateness. Their state grows with
-the number of keys, but a batch reads and writes only the entries it touches.
+the number of keys, but a batch writes only the entries it changes.
 """
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-SIGN = "sign"
+from riskframe.operators.latest import latest_side_by_side
+from riskframe.runtime.execution import cached
+from riskframe.runtime.workspace import small_table
+from riskframe.sources.keyed_table import KeyedTable
 
-# Neighbouring ids share a state entry, so that Python handles them in bulk and yet no entry grows with the
-# number of ids. At about 200 kB, rewriting an entry costs as much as calling Python for it.
-_IDS_PER_ENTRY = 4096
-_WHOLE_ENTITIES_PER_ENTRY = 512
-_NUMPY_TYPES = {"boolean": "?", "int": "<i4", "bigint": "<i8", "double": "<f8"}
+SIGN = "sign"
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     """Drop redelivered rows, however late they come. Rows with one numeric ``key`` must be copies."""
-    return _thin_out(stream, [key], []).dropDuplicates([key])
-
+    return _thin_out(stream, key).dropDuplicates([key])
 
-def latest_row_changes(
-    stream: DataFrame, entity: str, within: Sequence[str], order: Sequence[str], whole_entities: bool = False
-) -> DataFrame:
-    """Track the row with the greatest ``order`` per ``entity`` and ``within``, and emit how that changes.
 
-    A row comes out with ``sign`` 1 when it takes the lead and with -1 when it loses it, so sums
-    weighted by the sign follow the current rows. Repeats and outdated rows emit nothing.
-    With ``whole_entities``, a change retracts and reissues all of its entity's rows.
+class LatestRows:
+    """The row of ``stream`` with the greatest ``order`` per ``key``, as one stored row each under ``root``.
 
-    ``entity`` is an integer id. All columns are boolean, int, bigint or double, and those named
-    in the arguments aren't null.
+    Key and order columns aren't null. All work is done by aggregation and joins in the JVM, so its cost
+    doesn't depend on how keys are numbered, and a busy key is reduced before it is shuffled.
     """
-    key = [entity, *within]
-    types = dict(stream.dtypes)
-    nullable = [name for name in types if name not in (*key, *order)]
-    # pandas would confuse null with NaN and round large integers beside it, so nulls travel as flags.
-    packed = stream.selectExpr(
-        *key,
-        *order,
-        *(f"coalesce({name}, CAST(0 AS {types[name]})) AS {name}" for name in nullable),
-        *(f"{name} IS NULL AS _no_{name}" for name in nullable),
-    )
-    layout = np.dtype([(name, _NUMPY_TYPES[data_type]) for name, data_type in packed.dtypes])
-
-    def update(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held = np.frombuffer(state.get[0] if state.exists else b"", layout)
-        arrivals = [np.rec.fromarrays([frame[name].to_numpy() for name in layout.names], layout) for frame in frames]
-        rows = np.concatenate([*arrivals, held])
-        # The sort is stable and held rows come last, so a repeat never displaces its original.
-        ranking = np.lexsort([rows[name] for name in reversed([*key, *order])])
-        keys = rows[key][ranking]
-        leads = np.zeros(len(rows), bool)
-        leads[ranking] = np.append(keys[1:] != keys[:-1], True)
-        led = np.arange(len(rows)) >= len(rows) - len(held)
-        differs = leads != led
-        if differs.any():
-            state.update((rows[leads].tobytes(),))
-            reported = np.isin(rows[entity], rows[entity][differs]) if whole_entities else differs
-            old, new = rows[led & reported], rows[leads & reported]
-            yield pd.DataFrame(np.concatenate([old, new])).assign(**{SIGN: np.repeat([-1, 1], [len(old), len(new)])})
-
-    ids_per_entry, entry_within = (_WHOLE_ENTITIES_PER_ENTRY, []) if whole_entities else (_IDS_PER_ENTRY, within)
-    changed = (
-        _thin_out(packed, key, order)
-        .withColumn("_entry", F.expr(f"{entity} div {ids_per_entry}"))
-        .groupBy("_entry", *entry_within)
-        .applyInPandasWithState(
-            update,
-            outputStructType=", ".join(f"{name} {data_type}" for name, data_type in [*packed.dtypes, (SIGN, "bigint")]),
-            stateStructType="rows binary",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
-    return changed.selectExpr(*key, *order, *(f"IF(_no_{name}, NULL, {name}) AS {name}" for name in nullable), SIGN)
-
-
-def signed_sum(amount: str) -> Column:
-    """Aggregate for the sum of a finite amount over the rows that are current; 0 if there are none.
-
-    Adding a double and taking it back leaves rounding residue, so amounts are summed as decimals.
+
+    def __init__(self, stream: DataFrame, root: str, key: Sequence[str], order: Sequence[str]):
+        self.stream = stream
+        self._key, self._order = list(key), list(order)
+        self._table = KeyedTable(stream.sparkSession, root, *key)
+        self._table.create(self.no_changes().drop(SIGN))
+
+    def no_changes(self) -> DataFrame:
+        """An empty table with the columns that :meth:`advance` yields."""
+        return small_table(self.stream.sparkSession, [], f"{self.stream.schema.toNullable().toDDL()}, {SIGN} bigint")
+
+    @contextmanager
+    def advance(self, batch: DataFrame, batch_id: int, reissue_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+        """Store the batch's rows that take the lead, and yield what changed. A replayed batch yields the same.
+
+        A row comes out with ``sign`` 1 when it takes the lead and with -1 when it loses it, so sums
+        weighted by the sign follow the current rows. Repeats and outdated rows change nothing. With
+        ``reissue_by``, a part of the key, all rows that share it with the batch are retracted and reissued.
+        """
+        key, order = self._key, self._order
+        values = [name for name in batch.columns if name not in (*key, *order)]
+        with cached(batch.select(*(reissue_by or key)).distinct()) as touched:
+            # Once they are cached, Spark knows whether the keys are few enough to broadcast.
+            touched.count()
+            held = self._table.lookup(touched, as_of=batch_id).withColumn("_is_held", F.lit(True))
+            rows = held.unionByName(batch, allowMissingColumns=True)
+            slots = {"old": F.col("_is_held"), "new": F.lit(True)}
+            with cached(latest_side_by_side(rows, key, order, values, slots)) as compared:
+                changed = compared.where("NOT old <=> new")
+                self._table.replace(changed.select(*key, "new.*"), batch_id + 1)
+                reported = compared if reissue_by else changed
+                signed = reported.selectExpr(*key, f"stack(2, -1L, old, 1L, new) AS ({SIGN}, row)")
+                yield signed.where("row IS NOT NULL").select(*key, "row.*", SIGN)
+
+
+def signed_sums(amount: str) -> list[Column]:
+    """Aggregates that can be added up from batch to batch, and from which :func:`current_sum` makes a total.
+
+    Adding a double and taking it back leaves rounding residue, so finite amounts are summed as decimals.
     The rare ones too large for that are summed apart, and count only while one of them is current.
     """
     fits = f"abs({amount}) < 1e15"
-    exact = f"coalesce(double(sum(IF({fits}, CAST({SIGN} * {amount} AS DECIMAL(26, 10)), NULL))), 0D)"
-    outsized = f"IF(sum(IF(NOT {fits}, {SIGN}, 0)) > 0, sum(IF(NOT {fits}, {SIGN} * {amount}, 0D)), 0D)"
-    return F.expr(f"{exact} + {outsized}")
+    return [
+        F.expr(f"sum(IF({fits}, CAST({SIGN} * {amount} AS DECIMAL(26, 10)), 0)) AS {amount}_exact"),
+        F.expr(f"sum(IF(NOT {fits}, {SIGN} * {amount}, 0D)) AS {amount}_outsized"),
+        F.expr(f"sum(IF(NOT {fits}, {SIGN}, 0)) AS {amount}_n_outsized"),
+    ]
+
+
+def current_sum(amount: str) -> Column:
+    """The sum of an amount over the rows that are current, from its :func:`signed_sums`; 0 if there are none."""
+    return F.expr(f"double({amount}_exact) + IF({amount}_n_outsized > 0, {amount}_outsized, 0D)")
 
 
 def signed_count(condition: Column | None = None) -> Column:
@@ -101,17 +90,15 @@ def signed_count(condition: Column | None = None) -> Column:
     return F.sum(SIGN if condition is None else F.when(condition, F.col(SIGN)).otherwise(0))
 
 
-def _thin_out(stream: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep one row per key, the last by ``order``, in each Arrow batch.
+def _thin_out(stream: DataFrame, key: str) -> DataFrame:
+    """Keep one row per key in each Arrow batch.
 
-    Stateful operators have no partial aggregation. This stands in for it, so that a key holding
+    Stateful deduplication has no partial aggregation. This stands in for it, so that a key holding
     much of the feed reaches its task as a few rows.
     """
 
-    def keep_last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            batch = batch.sort_by([(name, "ascending") for name in (*key, *order)])
-            ends_run = np.any([np.diff(batch[name].to_numpy()) != 0 for name in key], axis=0)
-            yield batch.filter(pa.array(np.append(ends_run, True)))
+    def keep_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
 
-    return stream.mapInArrow(keep_last, stream.schema)
+    return stream.mapInArrow(keep_first, stream.schema)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.credit.accounts import is_late
+from riskframe.credit.schema import STATEMENT_ORDER
 from riskframe.functions.dates import month_start
 from riskframe.functions.numbers import finite_or_null
 from riskframe.operators.latest import latest_per_key
@@ -11,8 +12,8 @@ from riskframe.operators.transitions import current_streaks
 from riskframe.runtime.workspace import small_table
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.versions import OutputFolder
-from riskframe.streaming.runner import StreamJob, report_job
-from riskframe.streaming.state import SIGN, latest_row_changes, signed_count, signed_sum
+from riskframe.streaming.runner import StreamJob, corrected_report_job
+from riskframe.streaming.state import SIGN, LatestRows, current_sum, signed_count, signed_sums
 
 MIN_LATE_MONTHS = 3
 _WATCH_LIST_SCHEMA = "id bigint, last_month date, streak int, balance double, is_listed boolean"
@@ -26,46 +27,43 @@ def statement_totals(statements: DataFrame, outputs: OutputFolder) -> StreamJob:
         finite_or_null("bill_amt").alias("bill"),
         finite_or_null("pay_amt").alias("payment"),
     ]
-    totals = (
-        _statement_changes(statements, values)
-        .groupBy("month_start", "branch_id")
-        .agg(
-            signed_count().alias("n"),
-            signed_count(F.col("is_late")).alias("n_late"),
-            signed_sum("bill").alias("total_bill"),
-            signed_sum("payment").alias("total_pay"),
-        )
-    )
-    return report_job(totals, outputs, "totals", lambda months: months.where("n > 0"))
+    by = ["month_start", "branch_id"]
+
+    def tally(changes: DataFrame) -> DataFrame:
+        counts = signed_count().alias("n"), signed_count(F.col("is_late")).alias("n_late")
+        return changes.groupBy(by).agg(*counts, *signed_sums("bill"), *signed_sums("payment"))
+
+    def finish(months: DataFrame) -> DataFrame:
+        sums = current_sum("bill").alias("total_bill"), current_sum("payment").alias("total_pay")
+        return months.where("n > 0").select(*by, "n", "n_late", *sums)
+
+    counted = _statements_that_count(statements, values, outputs)
+    return corrected_report_job(counted, outputs, "totals", by, tally, finish)
 
 
 def late_payer_watch(statements: DataFrame, outputs: OutputFolder, min_months: int = MIN_LATE_MONTHS) -> StreamJob:
     """Keep a ``watch_list`` of the accounts whose last ``min_months`` or more calendar months were all late.
 
-    A batch writes only the accounts that join the list, change on it or leave it.
+    A batch writes only those of its accounts that join the list, are on it or leave it.
     """
     watch_list = KeyedTable(outputs.spark, outputs.path("watch_list"), "id")
     watch_list.create(small_table(outputs.spark, [], _WATCH_LIST_SCHEMA))
 
-    def revise(histories: DataFrame, batch_id: int) -> None:
-        # Each changed account comes with its old and its new history. If only the old one qualifies, it leaves.
-        streaks = current_streaks(histories, ["id", SIGN], "month_start", "is_late", ["balance"])
-        entries = latest_per_key(streaks.where(F.col("streak") >= min_months), ["id"], [SIGN])
-        watch_list.replace(entries.withColumn("is_listed", F.col(SIGN) > 0).drop(SIGN), batch_id + 1)
-
     values = [is_late("pay_status").alias("is_late"), finite_or_null("bill_amt").alias("balance")]
-    writer = _statement_changes(statements, values, whole_accounts=True).writeStream.foreachBatch(revise)
+    counted = _statements_that_count(statements, values, outputs)
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        # Each touched account comes with its old and its new history. If only the old one qualifies, it leaves.
+        with counted.advance(batch, batch_id, reissue_by=["id"]) as histories:
+            streaks = current_streaks(histories, ["id", SIGN], "month_start", "is_late", ["balance"])
+            entries = latest_per_key(streaks.where(F.col("streak") >= min_months), ["id"], [SIGN])
+            watch_list.replace(entries.withColumn("is_listed", F.col(SIGN) > 0).drop(SIGN), batch_id + 1)
+
+    writer = counted.stream.writeStream.foreachBatch(revise)
     return StreamJob(writer, outputs, lambda: watch_list.read().where("is_listed").drop("is_listed"))
 
 
-def _statement_changes(statements: DataFrame, values: list[Column], whole_accounts: bool = False) -> DataFrame:
-    """Signed changes to the statement that counts for each ``id`` and ``month_start``."""
-    numeric = statements.select(
-        "id",
-        F.unix_date(month_start("stmt_date")).alias("month"),
-        F.unix_micros("posted_at").alias("posted"),
-        "statement_id",
-        *values,
-    )
-    changes = latest_row_changes(numeric, "id", ["month"], ["posted", "statement_id"], whole_accounts)
-    return changes.withColumn("month_start", F.date_from_unix_date("month"))
+def _statements_that_count(statements: DataFrame, values: list[Column], outputs: OutputFolder) -> LatestRows:
+    """The ``values`` of the last statement for each ``id`` and ``month_start``."""
+    narrow = statements.select("id", month_start("stmt_date").alias("month_start"), *STATEMENT_ORDER, *values)
+    return LatestRows(narrow, outputs.path("state"), ["id", "month_start"], STATEMENT_ORDER)

@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.dataset as ds
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -13,13 +14,14 @@ from pyspark.sql import functions as F
 from riskframe.credit.account_book import AccountBook
 from riskframe.plans import ingest, ingest_sql
 from riskframe.runtime.files import make_temporary_folder
+from riskframe.runtime.session import session_settings
 from riskframe.runtime.workspace import materialize, shared_folder, small_table
 from riskframe.sources.export import FILE_FORMATS, export_table, read_export
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.tables import read_table
 from riskframe.sources.versions import AppendedTable, VersionedFolder
 from tests import made_up
-from tests.helpers import assert_matches_sql, assert_rows, rows_of, settings
+from tests.helpers import assert_matches_sql, assert_rows, rows_of
 from tests.made_up import INF, NAN, START
 
 
@@ -63,6 +65,34 @@ def test_an_export_replaces_the_last_only_once_it_is_complete(spark, tmp_path):
     assert current() == [(7,)]
 
 
+@pytest.mark.parametrize("file_format", FILE_FORMATS)
+def test_other_tools_find_the_newest_complete_export_by_its_manifest(spark, tmp_path, file_format):
+    def current():
+        return rows_of(ds.dataset(tmp_path / (tmp_path / "CURRENT").read_text(), format=file_format).to_table())
+
+    export_table(spark.range(0, 3, 1, 1), str(tmp_path), file_format)
+    with pytest.raises(PySparkException, match="stopped"):
+        export_table(failing(spark.range(9)), str(tmp_path), file_format)
+    assert current() == [(0,), (1,), (2,)]
+    export_table(spark.range(7, 8, 1, 1), str(tmp_path), file_format)
+    assert current() == [(7,)]
+
+
+def test_an_output_path_that_reads_as_a_pattern_is_refused_before_writing(spark, odd_dir, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        ingest.merge_account_updates(spark, odd_dir, str(tmp_path / "out[1]"))
+    assert not list(tmp_path.iterdir())
+
+
+def test_only_versions_of_the_same_run_are_retired(spark, tmp_path):
+    VersionedFolder(spark, str(tmp_path)).write(spark.range(1))
+    folder = VersionedFolder(spark, str(tmp_path))
+    for _ in range(3):
+        folder.write(spark.range(1))
+    folder.retire_before(3)
+    assert sorted(folder.versions()) == [0, 3]
+
+
 def test_csv_refuses_rows_that_would_be_blank_lines(spark, tmp_path):
     with pytest.raises(ValueError, match="blank CSV line"):
         export_table(small_table(spark, [(1,), (None,)], "n int"), str(tmp_path), "csv")
@@ -119,6 +149,16 @@ def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path)
     assert len(list((tmp_path / "snapshots").iterdir())) == 2
 
 
+def test_a_keyed_table_looks_back_one_change_set_and_retires_older_files(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "a", "b", compact_after=2)
+    table.create(small_table(spark, [(1, 1, 0), (1, 2, 0), (2, 1, 0)], "a int, b int, version int"))
+    for number in range(1, 5):
+        table.replace(small_table(spark, [(1, 2, number)], "a int, b int, version int"), number)
+        before = table.lookup(small_table(spark, [(1,)], "a int"), as_of=number - 1)
+        assert_rows(before, [(1, 1, 0), (1, 2, number - 1)])
+    assert [len(list((tmp_path / part).iterdir())) for part in ("snapshots", "changes")] == [2, 2]
+
+
 def test_late_updates_neither_override_nor_revive(spark, tmp_path):
     def deliver(name, *updates):
         rows = [
@@ -143,7 +183,7 @@ def test_stopped_and_repeated_merges_leave_the_book_whole(spark, odd_dir, tmp_pa
     book.create(accounts)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr("riskframe.sources.versions.touch", stop)
-        with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        with session_settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
             book.apply(updates)
     assert list(tmp_path.glob("changes/*/*.parquet")), "the stop should have left files behind"
     assert_rows(book.open_accounts(), accounts)

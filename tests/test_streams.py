@@ -1,5 +1,6 @@
 """Streams end with the same result however their rows are batched, and whenever they are stopped."""
 
+from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -8,9 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from riskframe.credit.schema import INPUTS, SCORES_SCHEMA, STATEMENTS_SCHEMA
 from riskframe.plans import prediction, streams, streams_sql
+from riskframe.runtime.session import STATE_ON_DISK, session_settings
 from riskframe.sources.versions import AppendedTable, OutputFolder, VersionedFolder
 from riskframe.streaming import scoring, statements
 from riskframe.streaming.runner import read_feed
+from riskframe.streaming.state import LatestRows
 from tests import made_up
 from tests.helpers import assert_matches_sql, assert_rows
 
@@ -63,6 +66,25 @@ def test_a_stop_between_writing_and_committing_loses_and_doubles_nothing(
     assert_matches_sql(job(spark, str(data), output_dir), data, getattr(streams_sql, name.upper()))
 
 
+@pytest.mark.parametrize("name", ["stream_statement_totals", "stream_late_payer_watch"])
+def test_a_batch_replayed_after_all_its_writes_counts_once(spark, data, output_dir, monkeypatch, name):
+    job, rows, advance = getattr(streams, name), TABLES["card_statements"], LatestRows.advance
+
+    @contextmanager
+    def advance_then_stop(*args, **options):
+        with advance(*args, **options) as changes:
+            yield changes
+        raise InterruptedError
+
+    made_up.deliver(data, "card_statements", rows[0::2])
+    job(spark, str(data), output_dir)
+    made_up.deliver(data, "card_statements", rows[1::2])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(LatestRows, "advance", advance_then_stop)
+        job(spark, str(data), output_dir)
+    assert_matches_sql(job(spark, str(data), output_dir), data, getattr(streams_sql, name.upper()))
+
+
 def test_ingest_appends_the_rows_that_it_counts(spark, data, output_dir):
     for start in range(2):
         made_up.deliver(data, "account_csv_lines", TABLES["account_csv_lines"][start::2])
@@ -120,6 +142,29 @@ def test_accounts_join_and_leave_the_watch_list(spark, data, output_dir):
     assert_rows(listed_after(statement(4, 5, pay_status=None), statement(21, 7, account=2)), [(2, 4)])
 
 
+def test_a_few_scattered_updates_write_a_small_part_of_the_state(spark, tmp_path, output_dir):
+    def state_bytes() -> int:
+        streams.stream_age_band_report(spark, str(tmp_path), output_dir)
+        return sum(file.stat().st_size for file in Path(output_dir, "state").rglob("*.parquet"))
+
+    accounts = [{"id": 10_007 * key, **made_up.plain_fields(bill_amt_sep=key / 7)} for key in range(120_000)]
+    made_up.write_tables(tmp_path, {"card_accounts": accounts})
+    (tmp_path / "account_updates.parquet").mkdir()
+    first_load = state_bytes()
+    change = {"is_closed": False, "changed_at": made_up.START, "age": 55}
+    made_up.deliver(tmp_path, "account_updates", [row | change | {"update_id": row["id"]} for row in accounts[::1200]])
+    assert 0 < state_bytes() - first_load < 0.05 * first_load
+    report = OutputFolder(spark, output_dir)["report"].read()
+    assert_rows(report.select("age_group", "n"), [("31-40", 119_900), ("51-60", 100)])
+
+
+def test_state_goes_to_disk_on_a_session_that_chose_no_store(spark, data, output_dir):
+    made_up.deliver(data, "risk_scores", TABLES["risk_scores"])
+    with session_settings(spark, dict.fromkeys(STATE_ON_DISK)):
+        streams.stream_model_monitor(spark, str(data), output_dir)
+    assert "RocksDBStateStoreProvider" in Path(output_dir, "checkpoint/offsets/0").read_text()
+
+
 def test_a_backlog_is_worked_off_in_several_batches(spark, data, output_dir):
     for start in range(3):
         made_up.deliver(data, "card_statements", TABLES["card_statements"][start::3])
