@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from riskframe.plans import (
     amounts,
     ingest,
+    lending,
     model_choice,
     monitoring,
     prediction,
@@ -32,6 +33,7 @@ JOB_MODULES = (
     amounts,
     risk_factors,
     prediction,
+    lending,
     model_choice,
     segments,
     scorers,

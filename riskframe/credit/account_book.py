@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.credit.schema import ACCOUNTS_SCHEMA, UPDATE_ORDER
+from riskframe.operators.latest import latest_per_key
+from riskframe.runtime.workspace import materialize
 from riskframe.sources.keyed_table import KeyedTable
 
 
@@ -27,3 +29,11 @@ class AccountBook:
     def open_accounts(self) -> DataFrame:
         """The accounts that aren't closed, in the export's layout."""
         return self._table.read().where("NOT is_closed").select(ACCOUNTS_SCHEMA.names)
+
+
+def current_accounts(export: DataFrame, updates: DataFrame) -> DataFrame:
+    """The open accounts that a book of this export and these updates would hold, without storing a book."""
+    columns = ACCOUNTS_SCHEMA.names
+    latest = materialize(latest_per_key(updates.select(*columns, "is_closed", *UPDATE_ORDER), ["id"], UPDATE_ORDER))
+    untouched = export.select(columns).join(latest.select("id"), "id", "left_anti")
+    return untouched.union(latest.where("NOT is_closed").select(columns))

@@ -4,28 +4,43 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.credit.accounts import enrich, is_scorable
-from riskframe.credit.schema import AGE_BANDS, INPUTS, TOTALS
+from riskframe.credit.schema import AGE_BANDS, BILLS, INPUTS, PAYMENTS, STATUSES, TOTALS
 from riskframe.functions.scores import predicted_class
 from riskframe.metrics.confusion import confusion_cells, confusion_counts, with_accuracy
 from riskframe.metrics.curves import ThresholdSweep
+from riskframe.models.explain import ranked_reasons
 from riskframe.models.families import logistic_regression
-from riskframe.models.training import assembler, fit_classifier
-from riskframe.models.validation import Validation, validate_logistic
+from riskframe.models.logistic_trials import cached_design
+from riskframe.models.training import assembler, check_class_counts, fit_classifier
+from riskframe.models.validation import Validation, validate_design, validate_logistic
 from riskframe.operators.cleaning import require_columns
-from riskframe.operators.splits import train_test_split
+from riskframe.operators.splits import FOLDS, train_test_split
 from riskframe.runtime.execution import in_parallel
 from riskframe.sources.versions import OutputFolder, VersionedFolder
 
 # Codes enter as plain numbers. The totals are sums of other features, so the model's
 # probabilities are unique but its coefficients aren't.
 FEATURES = (*INPUTS, *TOTALS, "age_group_index")
+# The features by the reason that they stand for. A total goes with its parts, so each reason's effect is unique.
+REASONS = {
+    "limit_bal": ("limit_bal",),
+    "sex": ("sex",),
+    "education": ("education",),
+    "marriage": ("marriage",),
+    "age": ("age", "age_group_index"),
+    "statuses": STATUSES,
+    "bills": (*BILLS, "total_bill"),
+    "payments": (*PAYMENTS, "total_pay"),
+}
+
+_NO_PENALTY = [(0.0, 0.0)]
 
 
 @dataclass(frozen=True)
@@ -57,6 +72,19 @@ class DefaultModel:
             .withColumn("prediction", predicted_class("probability"))
         )
 
+    def feature_means(self, df: DataFrame) -> DataFrame:
+        """One row with the mean of each feature over the scorable rows."""
+        return self._features(df).agg(*(F.avg(name).alias(name) for name in FEATURES))
+
+    def explain(self, df: DataFrame, keep: Sequence[str], means: Mapping[str, float]) -> DataFrame:
+        """Each scorable row's ranked reasons, by how far they move its log odds from those of the ``means``."""
+        weights = dict(zip(FEATURES, self.pipeline.stages[-1].coefficients.toArray().tolist(), strict=True))
+        return ranked_reasons(self._features(df), keep, weights, means, REASONS)
+
+    def _features(self, df: DataFrame) -> DataFrame:
+        require_columns(df, INPUTS)
+        return self.pipeline.stages[0].transform(enrich(df.where(is_scorable(df))))
+
 
 class Experiment:
     """Labelled model accounts, split 80/20 by ``key``, and what can be learnt from their training side."""
@@ -70,16 +98,25 @@ class Experiment:
 
     def fit(self) -> DefaultModel:
         """Fit the model to all training rows."""
-        classifier = fit_classifier(logistic_regression(), self._ranked_train, FEATURES)
-        return DefaultModel(PipelineModel([self._bands, assembler(FEATURES, handle_invalid="keep"), classifier]))
+        return self._model(fit_classifier(logistic_regression(), self._ranked_train, FEATURES))
 
     def validate(self) -> Validation:
         """Cross-validate the model on the training rows."""
-        return validate_logistic(self._ranked_train, FEATURES, penalties=[(0.0, 0.0)])[0]
+        return validate_logistic(self._ranked_train, FEATURES, _NO_PENALTY)[0]
 
     def validate_and_fit(self) -> tuple[Validation, DefaultModel]:
-        """Do both at once. With nothing to choose between, the final fit needn't wait for the folds."""
-        return tuple(in_parallel(self.train.sparkSession, [self.validate, self.fit]))
+        """Do both at once, from one scan. With nothing to choose between, the fit needn't wait for the folds."""
+        with cached_design(self._ranked_train, FEATURES) as design:
+            check_class_counts(*design.class_counts([None, *range(FOLDS)])[0])
+            jobs = [
+                partial(validate_design, design, FEATURES, _NO_PENALTY),
+                partial(logistic_regression().fit, design.examples()),
+            ]
+            (validation,), classifier = in_parallel(self.train.sparkSession, jobs)
+        return validation, self._model(classifier)
+
+    def _model(self, classifier: Transformer) -> DefaultModel:
+        return DefaultModel(PipelineModel([self._bands, assembler(FEATURES, handle_invalid="keep"), classifier]))
 
 
 def count_age_bands(banded: DataFrame) -> dict[str, int]:

@@ -1,14 +1,16 @@
 """Repeatable assignment of rows to training, test and cross-validation folds."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions.columns import as_column
 from riskframe.functions.numbers import stable_hash
 
 TRAIN_SHARE = 0.8
 SEED = 123
 FOLDS = 3
 _LOTS = 10_000
+_COPIES_PER_BLOCK = 100_000
 
 
 def with_split(
@@ -18,12 +20,11 @@ def with_split(
 
     Both depend on the row's key alone. ``randomSplit`` depends on the partitioning, so with it a
     lost executor or a new file layout could move rows from one side to the other.
+    A null key fails the job; :func:`with_keyless_split` suits tables that have no key.
     """
-    if not 0 < train_share < 1:
-        raise ValueError(f"The training share must lie between 0 and 1, not {train_share}")
-    trains = stable_hash(key, str(seed)) % _LOTS < round(train_share * _LOTS)
-    fold = (stable_hash(key, f"fold:{seed}") % folds).cast("int")
-    sided = df.withColumn("side", F.when(trains, "train").otherwise("test"))
+    checked = F.coalesce(as_column(key).cast("string"), F.raise_error(f"Can't split by {key}: it is null in some row"))
+    fold = (stable_hash(checked, f"fold:{seed}") % folds).cast("int")
+    sided = df.withColumn("side", _side(stable_hash(checked, str(seed)), train_share))
     return sided.withColumn("fold", F.when(F.col("side") == "train", fold))
 
 
@@ -33,3 +34,35 @@ def train_test_split(
     """The training rows, with their ``fold``, and the test rows, as :func:`with_split` assigns them."""
     split = with_split(df, key, train_share, seed, folds)
     return split.where("side = 'train'").drop("side"), split.where("side = 'test'").drop("side", "fold")
+
+
+def with_keyless_split(df: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
+    """Add ``side`` to a table without a key, the same way for the same rows however they are ordered or stored.
+
+    Equal rows are counted and numbered, and each copy is drawn by a hash of its values and its number.
+    A row with very many copies is rebuilt in blocks, by many tasks. Columns of any type but maps will do.
+    """
+    values = [f"value_{place}" for place in range(len(df.columns))]
+    # Grouping would take -0.0 for 0.0, so floating-point numbers travel as text, which keeps them exactly.
+    floats = {name: kind for name, (_, kind) in zip(values, df.dtypes) if kind in ("float", "double")}
+    spelled = df.toDF(*values).withColumns({name: F.col(name).cast("string") for name in floats})
+    counted = spelled.groupBy(values).agg(F.count("*").alias("copies"))
+    further_blocks = (
+        counted.where(F.col("copies") > _COPIES_PER_BLOCK)
+        .withColumn("first", F.expr(f"explode(sequence({_COPIES_PER_BLOCK}L, copies - 1, {_COPIES_PER_BLOCK}L))"))
+        .repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *values, "first")
+    )
+    blocks = counted.withColumn("first", F.lit(0).cast("long")).union(further_blocks)
+    last = F.least(F.col("first") + _COPIES_PER_BLOCK, "copies") - 1
+    rows = blocks.withColumn("copy", F.explode(F.sequence("first", last)))
+    # The hash skips nulls, so their places are hashed too.
+    draw = F.xxhash64(F.lit(seed), *values, *(F.isnull(name) for name in values), "copy")
+    restored = [F.col(name).cast(floats[name]) if name in floats else F.col(name) for name in values]
+    kept = [column.alias(name) for column, name in zip(restored, df.columns) if name != "side"]
+    return rows.select(*kept, _side(draw, train_share).alias("side"))
+
+
+def _side(draw: Column, train_share: float) -> Column:
+    if not 0 < train_share < 1:
+        raise ValueError(f"The training share must lie between 0 and 1, not {train_share}")
+    return F.when(F.pmod(draw, F.lit(_LOTS)) < round(train_share * _LOTS), "train").otherwise("test")

@@ -9,7 +9,7 @@ from riskframe.functions.categories import decode_labels
 from riskframe.models.training import assembler
 from riskframe.operators import cleaning
 from riskframe.operators.encoding import index_categories
-from riskframe.operators.splits import with_split
+from riskframe.operators.splits import with_keyless_split, with_split
 from riskframe.sources.tables import read_table
 
 
@@ -93,6 +93,11 @@ def account_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_split(tables.raw_accounts(spark, data_dir).select("id"), "id")
 
 
+def split_without_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assign the clean accounts' fields, without their ids, repeatably to training (about 80%) or test."""
+    return with_keyless_split(tables.clean_accounts(spark, data_dir).select(*schema.FIELDS))
+
+
 def _with_band_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = tables.model_accounts(spark, data_dir)
     return rank_age_bands(count_age_bands(labelled)).transform(labelled)

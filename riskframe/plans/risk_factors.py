@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from riskframe.credit import accounts, schema
 from riskframe.credit.reports import default_rates
-from riskframe.credit.tables import banded_accounts, clean_accounts, model_accounts
+from riskframe.credit.tables import banded_accounts, clean_accounts, model_accounts, raw_accounts
 from riskframe.functions.categories import category_position
 from riskframe.functions.streaks import final_streak, longest_streak
+from riskframe.metrics.classification import classification_report
 from riskframe.operators.association import independence_tests, information_value
 from riskframe.operators.correlation import pairwise_correlations
 from riskframe.operators.summaries import with_total
@@ -67,6 +68,11 @@ def status_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def status_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge, class by class, the forecast that September's repayment status repeats August's."""
+    return classification_report(raw_accounts(spark, data_dir), label="pay_sep", prediction="pay_aug")
+
+
 def status_projection(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
     """Project each branch's share of late accounts ahead, if its moves between statuses go on as observed."""
     in_branch = clean_accounts(spark, data_dir).where(F.col("branch_id").isNotNull())

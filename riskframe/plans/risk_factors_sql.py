@@ -97,3 +97,23 @@ WITH {ACCOUNTS},
 SELECT * EXCLUDE (d, g), ln(g / d) AS woe, sum((g - d) * ln(g / d)) OVER (PARTITION BY input_name) AS information_value
 FROM shares
 """
+
+STATUS_PERSISTENCE = """
+WITH pairs AS (
+    SELECT pay_sep AS actual, pay_aug AS predicted FROM card_accounts WHERE pay_sep IS NOT NULL AND pay_aug IS NOT NULL
+), classes AS (
+    SELECT actual AS code FROM pairs UNION SELECT predicted FROM pairs
+), matrix AS (
+    SELECT own.code, other.code AS other,
+           (SELECT count(*) FROM pairs WHERE actual = own.code AND predicted = other.code) AS n
+    FROM classes AS own, classes AS other
+), counts AS (
+    SELECT code, list(n ORDER BY other) AS predicted_as, sum(n)::BIGINT AS n_actual,
+           (SELECT count(*) FROM pairs WHERE predicted = code) AS n_predicted,
+           sum(IF(other = code, n, 0))::BIGINT AS n_correct
+    FROM matrix GROUP BY code
+)
+SELECT *, n_correct / nullif(n_predicted, 0) AS precision, n_correct / nullif(n_actual, 0) AS recall,
+       (SELECT avg((actual = predicted)::INT) FROM pairs) AS accuracy
+FROM counts
+"""

@@ -1,35 +1,15 @@
-"""Compare tables, query them with DuckDB and change settings for a while."""
+"""Compare tables, and query them with DuckDB."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str | None]) -> Iterator[None]:
-    """Set, or with None unset, session settings for the duration of a block."""
-
-    def apply(pairs: Mapping[str, str | None]) -> None:
-        for name, value in pairs.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-    before = {name: spark.conf.get(name, None) for name in values}
-    apply(values)
-    try:
-        yield
-    finally:
-        apply(before)
-
-
 def duck(data_dir: str | Path, sql: str) -> pa.Table:
     """Run a statement over the tables in a folder."""
     with duckdb.connect() as connection:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskframe.credit import deliveries, tables
 from riskframe.metrics.curves import ThresholdSweep
 from riskframe.plans import amounts, ingest, preparation, risk_factors, scorers, shares
-from tests.helpers import settings
+from riskframe.runtime.session import session_settings
 
 
 def plan_of(df: DataFrame, mode: str = "formatted") -> str:
@@ -63,7 +63,7 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
 
 
 def test_lines_are_parsed_once_in_methods_short_enough_to_be_compiled(spark, small_dir):
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         prepared = deliveries.prepared_accounts(tables.checked_lines(spark, small_dir))
         assert plan_of(prepared).count("decimal(19,0)") <= 12
         assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(prepared, "codegen")))) < 8000
@@ -80,3 +80,9 @@ def test_one_scorer_s_curve_is_spread_over_all_tasks(spark):
     sizes = [n for _, n in curve.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 8
     assert max(sizes) < 16_000
+
+
+@pytest.mark.parametrize("job", [amounts.credit_limit_by_age, preparation.indexed_bands_and_regions])
+def test_accounts_are_never_shuffled_by_band_or_branch_to_meet_a_small_table(spark, small_dir, job):
+    joins = set(re.findall(r"^\(\d+\) (\w+Join)", plan_of(job(spark, small_dir)), re.MULTILINE))
+    assert joins == {"BroadcastHashJoin"}

@@ -6,7 +6,8 @@ from riskframe.credit.schema import INPUTS
 from riskframe.credit.tables import model_accounts
 from riskframe.models.logistic_trials import Trial, cached_design
 from riskframe.plans import risk_factors, risk_factors_sql, streams, streams_sql
-from tests.helpers import assert_matches_sql, settings
+from riskframe.runtime.session import session_settings
+from tests.helpers import assert_matches_sql
 
 TINY_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
 
@@ -21,7 +22,7 @@ TINY_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
     ],
 )
 def test_results_do_not_depend_on_the_arrow_batch_size(spark, odd_dir, job, sql):
-    with settings(spark, TINY_BATCHES):
+    with session_settings(spark, TINY_BATCHES):
         assert_matches_sql(job(spark, odd_dir), odd_dir, sql)
 
 
@@ -29,6 +30,6 @@ def test_a_fit_is_the_same_after_its_cached_rows_are_lost(spark, small_dir):
     with cached_design(model_accounts(spark, small_dir), INPUTS) as design:
         (before,) = design.fit([Trial(INPUTS)])
         spark.catalog.clearCache()
-        with settings(spark, TINY_BATCHES):
+        with session_settings(spark, TINY_BATCHES):
             (after,) = design.fit([Trial(INPUTS)])
     assert after.weights == pytest.approx(before.weights)

@@ -9,8 +9,9 @@ from riskframe.operators.encoding import index_categories
 from riskframe.operators.joins import salted_lookup
 from riskframe.operators.latest import latest_per_key, top_per_group
 from riskframe.operators.splits import train_test_split, with_split
+from riskframe.runtime.session import session_settings
 from riskframe.runtime.workspace import small_table
-from tests.helpers import assert_rows, rows_of, settings
+from tests.helpers import assert_rows, rows_of
 from tests.made_up import INF, NAN
 
 
@@ -108,7 +109,7 @@ def test_category_indexes_equal_those_of_mllib_without_any_broadcast(spark):
     category = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 7 > 0 THEN string(id % 400) END AS c"
     df = spark.range(3000).selectExpr("id", category)
     expected = StringIndexer(inputCol="c", outputCol="c_index", handleInvalid="keep").fit(df).transform(df)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_rows(index_categories(df, ["c"]), expected)
 
 
@@ -116,7 +117,7 @@ def test_category_indexes_equal_those_of_mllib_without_any_broadcast(spark):
 def test_a_salted_lookup_equals_a_join_and_spreads_the_hot_key(spark):
     facts = spark.range(40_000).selectExpr("CASE WHEN id % 2 = 0 THEN 7 WHEN id % 99 > 0 THEN id END AS key", "id")
     dimension = spark.range(30_000).selectExpr("id AS key", "id * 2 AS value")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = salted_lookup(facts, dimension, "key", "id")
         assert_rows(joined, facts.join(dimension, "key", "left"))
         assert max(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()) < 16_000
