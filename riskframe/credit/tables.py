@@ -11,6 +11,7 @@ from riskframe.sources.tables import read_table, table_path
 ACCOUNTS = "card_accounts"
 BRANCHES = "card_branches"
 CSV_LINES = "account_csv_lines"
+CSV_FILES = "csv_deliveries"
 UPDATES = "account_updates"
 STATEMENTS = "card_statements"
 REQUESTS = "score_requests"

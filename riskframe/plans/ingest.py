@@ -10,6 +10,7 @@ from riskframe.credit.account_book import AccountBook
 from riskframe.credit.schema import STATEMENT_YEAR
 from riskframe.credit.statements import monthly_columns
 from riskframe.runtime.execution import in_parallel
+from riskframe.sources import whole_csv
 from riskframe.sources.export import FILE_FORMATS, export_table, read_export
 from riskframe.sources.tables import read_table
 from riskframe.sources.versions import job_outputs
@@ -36,6 +37,22 @@ def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.rejects(tables.checked_lines(spark, data_dir)).drop("line_text")
 
 
+def audit_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every delivered CSV file whether it can be read or why not, and give its layout and number of records."""
+    return whole_csv.with_layout(whole_csv.audit_files(read_table(spark, data_dir, tables.CSV_FILES), "file_id"))
+
+
+def read_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split all readable delivered CSV files, whatever their layout, into records of values."""
+    records = whole_csv.read_records(read_table(spark, data_dir, tables.CSV_FILES), "file_id")
+    return whole_csv.with_layout(records).select("file_id", "layout", "record_no", "values")
+
+
+def profile_csv_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer the type of every column of every delivered layout from all its records, and count its missing values."""
+    return whole_csv.profile_layouts(whole_csv.read_records(read_table(spark, data_dir, tables.CSV_FILES), "file_id"))
+
+
 def merge_account_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored table ``accounts`` up to date with new, changed and closed accounts.
 

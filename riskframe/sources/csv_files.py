@@ -15,6 +15,7 @@ from riskframe.runtime.workspace import materialize
 from riskframe.sources.numeric_csv import DECIMAL_NUMBER, MISSING_TOKENS, fits_bigint, parse_number
 
 LINE_COLUMNS = ("line_id", "file_name", "line_no", "line_text")
+TYPES_BY_WIDTH = (LongType(), DoubleType(), StringType())
 
 _OPEN_VALUE = r'"(?:[^"]++|"")*+'
 # A line whose last value opens a quote and doesn't close it. Quotes inside an unquoted value are plain text.
@@ -55,6 +56,17 @@ def csv_scan(
     return rename_by_position(text, schema.names).select([_typed(field) for field in schema])
 
 
+def type_width(column: str) -> Column:
+    """Aggregate for the place in ``TYPES_BY_WIDTH`` of the narrowest type for a text column; double if all is null."""
+    name = quoted(column)
+    return F.expr(rf"""
+        coalesce(max(CASE WHEN {name} IS NULL THEN NULL
+                          WHEN {name} RLIKE r'\A[+-]?[0-9]++\z' AND try_cast({name} AS BIGINT) IS NOT NULL THEN 0
+                          WHEN {name} RLIKE r'\A(?:{DECIMAL_NUMBER}|[+-]?(?i:inf(?:inity)?))\z' THEN 1
+                          ELSE 2 END), 1)
+    """)
+
+
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """Deliveries as one row per line: ``line_id``, ``file_name``, ``line_no`` and ``line_text``.
 
@@ -129,16 +141,8 @@ def _unless_missing(text: Column, missing: Sequence[str]) -> Column:
 
 
 def _infer_types(text: DataFrame) -> dict[str, DataType]:
-    by_width = (LongType(), DoubleType(), StringType())
-    widths = [
-        F.expr(rf"""max(CASE WHEN {name} IS NULL THEN NULL
-                             WHEN {name} RLIKE r'\A[+-]?[0-9]++\z' AND try_cast({name} AS BIGINT) IS NOT NULL THEN 0
-                             WHEN {name} RLIKE r'\A(?:{DECIMAL_NUMBER}|[+-]?(?i:inf(?:inity)?))\z' THEN 1
-                             ELSE 2 END)""")
-        for name in map(quoted, text.columns)
-    ]
-    types = [DoubleType() if width is None else by_width[width] for width in text.agg(*widths).first()]
-    return dict(zip(text.columns, types))
+    widths = text.agg(*map(type_width, text.columns)).first()
+    return {name: TYPES_BY_WIDTH[width] for name, width in zip(text.columns, widths)}
 
 
 def _typed(field: StructField) -> Column:

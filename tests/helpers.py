@@ -1,7 +1,10 @@
-"""Compare tables, and query them with DuckDB."""
+"""Compare tables, query them with DuckDB and look into their plans."""
 
+import io
 import math
+import re
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -43,6 +46,16 @@ def assert_matches_sql(df: DataFrame, data_dir: str | Path, sql: str) -> None:
     assert_rows(actual, expected)
 
 
+def plan_of(df: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain(mode)
+    return text.getvalue()
+
+
+def count_nodes(plan: str, name: str) -> int:
+    return len(re.findall(rf"^\(\d+\) {name}", plan, re.MULTILINE))
+
+
 def _sort_key(value) -> tuple:
     if value is None:
         return (0,)

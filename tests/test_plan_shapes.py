@@ -1,27 +1,15 @@
 """The properties of query plans that decide whether a job scales."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.credit import deliveries, tables
 from riskframe.metrics.curves import ThresholdSweep
 from riskframe.plans import amounts, ingest, preparation, risk_factors, scorers, shares
 from riskframe.runtime.session import session_settings
-
-
-def plan_of(df: DataFrame, mode: str = "formatted") -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        df.explain(mode)
-    return text.getvalue()
-
-
-def count_nodes(plan: str, name: str) -> int:
-    return len(re.findall(rf"^\(\d+\) {name}", plan, re.MULTILINE))
+from tests.helpers import count_nodes, plan_of
 
 
 @pytest.mark.parametrize(
