@@ -77,7 +77,7 @@ class _Snippets:
             centre = random.randint(self._bounds[text], self._bounds[text + 1])
         start = centre - random.randrange(self._length * 2 // 3)
         snippet = self._all[:, start : start + self._length].astype(np.intp)
-        for _ in range(random.randint(1, 2) if random.random() < self._planted_share else 0):
+        if random.random() < self._planted_share:
             snippet = self._plant(snippet)
         # A value that an edge cuts off may look like a plain word, so it gives way to the blanks that pad texts.
         is_inside = snippet[1] != OUTSIDE
@@ -86,15 +86,18 @@ class _Snippets:
         return snippet
 
     def _plant(self, snippet: np.ndarray) -> np.ndarray:
-        """Insert a value after a word, and often right after another value, where the patterns go wrong."""
+        """Insert values after a word. Often there are several in a row, which is where the patterns go wrong."""
         random, (symbols, tags) = self._random, snippet
-        (kind, value), (before, after) = made_up_value(random), random.choice(_SURROUNDINGS)
+        text, spans = "", []
+        for _ in range(random.randint(1, 3)):
+            (kind, value), (before, after) = made_up_value(random), random.choice(_SURROUNDINGS)
+            if text and len(text + before + value + after) > self._length - 5:
+                break
+            spans += [Span(kind, len(text + before), len(text + before + value))] if kind else []
+            text += before + value + after
         gaps = np.flatnonzero((symbols == ord(" ")) & (tags == OUTSIDE))
-        gaps = gaps[gaps < self._length - len(before + value)]
-        after_values = gaps[(gaps > 0) & (tags[gaps - 1] != OUTSIDE)]
-        at = random.choice((after_values if len(after_values) and random.random() < 0.5 else gaps).tolist() or [0])
-        spans = [Span(kind, len(before), len(before) + len(value))] if kind else []
-        planted = _encoded(before + value + after + ("" if len(gaps) else " "), spans)
+        gaps = gaps[gaps < self._length - len(text)].tolist()
+        at, planted = random.choice(gaps or [0]), _encoded(text if gaps else f"{text} ", spans)
         return np.concatenate([snippet[:, :at], planted, snippet[:, at:]], axis=1)[:, : self._length]
 
 
