@@ -8,11 +8,11 @@ import pytest
 from tokenizers import Tokenizer
 
 from riskframe.llm import jobs, jobs_sql
+from riskframe.llm.__main__ import main
 from riskframe.llm.fingerprints import fingerprint_documents
 from riskframe.sources.tables import read_table
-from tests.helpers import assert_matches_sql, assert_rows, duck
+from tests.helpers import assert_matches_sql, assert_rows, count_nodes, duck, plan_of
 from tests.llm import brute_force
-from tests.test_plan_shapes import count_nodes, plan_of
 
 
 def sha256(content: bytes | str) -> str:
@@ -86,6 +86,12 @@ def test_removed_repeats_equal_those_from_counting(spark, small_dir, sample_text
     assert_rows(jobs.removed_repeats(spark, small_dir), expected)
 
 
+def test_the_command_line_stores_a_job_s_result(spark, small_dir, sample_texts, tmp_path):
+    main(["document_shards", "--data", small_dir, "--output", str(tmp_path)])
+    stored = spark.read.parquet(str(tmp_path / (tmp_path / "CURRENT").read_text()))
+    assert_rows(stored.select("doc_id", "n_bytes"), [(key, len(text.encode())) for key, text in sample_texts.items()])
+
+
 def sketches(spark, data_dir):
     return fingerprint_documents(read_table(spark, data_dir, "documents"))
 
