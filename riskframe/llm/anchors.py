@@ -13,7 +13,7 @@ _BLOCK = 1 << 15
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _POSITION_MASK = np.uint64((1 << 20) - 1)
 
-MAX_WINDOW = 1 << 16
+MAX_WINDOW = 4096
 
 
 class Runs(NamedTuple):

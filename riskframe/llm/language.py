@@ -176,7 +176,8 @@ def _ngram_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.
             hashes = (hashes[:-1] + points[extra:]) * _MULTIPLIER
             own_rows = rows[: len(hashes)]
             keys.append((own_rows | hashes >> (32 - FEATURE_BITS))[own_rows == rows[extra:]])
-        keys = np.sort(np.concatenate(keys))
+        keys = np.concatenate(keys)
+        keys.sort()
         firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         distinct = keys[firsts]
         features = (distinct & (N_FEATURES - 1)).astype(np.intp)
