@@ -2,7 +2,8 @@
 
 A stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last
 return the columns that they were given, with ``n_chars`` kept true where they change a text. Columns that
-a stage doesn't read may have any name and value, and an empty table passes through every stage.
+a stage doesn't read may have any name and value, and an empty table passes through every stage. Texts of
+any length are read to their end, and rows with null or repeated ids are documents like any other.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents that are null, have no letter, or are in no language that the model is fairly sure of.
 
     The languages are learned from the documents that have a ``lang``; the others are judged all the same.
-    If none has one, there is nothing to judge by, and all documents with a letter stay.
+    If none has one, there is nothing to judge by, and all documents with a letter stay. Repeated rows stay
+    or go together.
     """
     model = train_language_model(docs)
     if not model.languages:
@@ -36,14 +38,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and one of any repeated rows."""
+    """Keep the document with the smallest id of each group of near duplicates, and one of any repeated rows.
+
+    Null ids come last, and a hash of the row breaks a tie. Null and empty texts form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage of 200 bytes or more that occurs twice, and drop the documents that consist of such.
 
-    Null and empty texts stay as they are.
+    Null and empty texts stay as they are. Repeated rows of that length remove each other.
     """
     cut = remove_repeats(_set_aside(docs, "doc_id", "text"), min_bytes=200, whole_characters=True)
     is_whole = F.size("removed_spans") == 0
@@ -53,12 +58,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace email and IP addresses, card and phone numbers by marks. Every row stays, and null stays null."""
+    """Replace email and IP addresses, card and phone numbers by marks; overlapping ones share a mark.
+
+    Every row stays, repeated ones too, and null and empty texts stay as they are.
+    """
     return _recounted(redact_personal_data(docs, train_tagger(docs)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence. Null counts as empty."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    Every row is packed, repeated ones too. A null or empty text is the end id alone.
+    """
     return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), PACKING_PLAN)
 
 
