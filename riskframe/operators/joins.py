@@ -1,10 +1,12 @@
-"""Joins that stay balanced when a few keys hold many of the rows."""
+"""Joins that stay balanced when a few keys hold many of the rows, and cheap when few rows match."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Bounds the copied dimension rows at the square of this number.
 _MAX_SHARES = 2000
+# Bounds the broadcast filter. With ten million keys it lets about one other row in a hundred through.
+_FILTER_WORDS = 1 << 21
 
 
 def salted_lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -24,3 +26,21 @@ def salted_lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_by: s
         .join(dimension.withColumn("_salt", every_salt), [key, "_salt"], "left")
         .drop("_salt")
     )
+
+
+def matching_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that equal a row of ``keys`` in its columns, which have the same names and types there.
+
+    A semi-join alone would shuffle all rows once the keys are too many to broadcast. So a Bloom filter of
+    bounded size is broadcast first, and only the rows that pass it go on to the exact join.
+    """
+    hashed = F.xxhash64(*keys.columns)
+    word = F.pmod(hashed, F.lit(_FILTER_WORDS))
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, at).bitwiseAND(63).cast("int"))
+        for at in (32, 40, 48)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(bloom), may_match, "left_semi").join(keys, keys.columns, "left_semi")

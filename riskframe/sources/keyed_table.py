@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.operators.joins import matching_rows
 from riskframe.operators.latest import latest_per_key
 from riskframe.runtime.files import child
 from riskframe.runtime.workspace import materialize
@@ -50,16 +51,15 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame, as_of: int) -> DataFrame:
         """The rows that match ``wanted`` on its columns, some or all of the key, as change set ``as_of`` left them.
 
-        The stored rows are filtered before their versions are compared, so they aren't shuffled for as
-        long as ``wanted`` is small enough to broadcast.
+        The stored rows are filtered before their versions are compared, so the others are only scanned.
         """
         _, folder, pending = self._parts(as_of)
         snapshot = self._spark.read.parquet(folder)
         if not pending:
-            return snapshot.join(wanted, wanted.columns, "left_semi")
+            return matching_rows(snapshot, wanted)
         changes = self._spark.read.schema(snapshot.schema).parquet(*pending.values())
         located = snapshot.withColumn("_file", F.lit("")).union(changes.select("*", "_metadata.file_path"))
-        return latest_per_key(located.join(wanted, wanted.columns, "left_semi"), self._key, ["_file"]).drop("_file")
+        return latest_per_key(matching_rows(located, wanted), self._key, ["_file"]).drop("_file")
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Add or replace rows unconditionally. ``rows`` holds each key at most once.

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from riskframe.credit import deliveries, tables
 from riskframe.metrics.curves import ThresholdSweep
+from riskframe.operators.joins import matching_rows
 from riskframe.plans import amounts, ingest, preparation, risk_factors, scorers, shares
 from riskframe.runtime.session import session_settings
-from tests.helpers import count_nodes, plan_of
+from tests.helpers import assert_rows, count_nodes, plan_of
 
 
 @pytest.mark.parametrize(
@@ -74,3 +75,10 @@ def test_one_scorer_s_curve_is_spread_over_all_tasks(spark):
 def test_accounts_are_never_shuffled_by_band_or_branch_to_meet_a_small_table(spark, small_dir, job):
     joins = set(re.findall(r"^\(\d+\) (\w+Join)", plan_of(job(spark, small_dir)), re.MULTILINE))
     assert joins == {"BroadcastHashJoin"}
+
+
+def test_a_lookup_of_many_keys_filters_the_table_before_any_shuffle(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = matching_rows(spark.range(200_000), spark.range(-7000, 70_000, 7))
+        assert re.search(r"SortMergeJoin.*\n.*Sort.*\n.*Exchange.*\n.*BroadcastHashJoin", plan_of(found, "simple"))
+        assert_rows(found, spark.range(0, 70_000, 7))
