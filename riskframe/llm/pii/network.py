@@ -58,13 +58,17 @@ def best_tags(network: Network, symbols: np.ndarray) -> np.ndarray:
 def viterbi(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The paths with the highest total of tag and transition scores. ``scores`` is used up as working memory."""
     moves = np.repeat(transitions[:, :, None], scores.shape[2], axis=2)
-    offers = np.empty_like(moves)
+    offers, stays_outside = np.empty_like(moves), np.ones(scores.shape[2], bool)
     for step in range(1, len(scores)):
-        scores[step] += np.add(moves, scores[step - 1, :, None], out=offers).max(axis=0)
-    tags = np.empty((len(scores), scores.shape[2]), np.int8)
-    tags[-1] = following = scores[-1].argmax(axis=0)
+        best = np.add(moves, scores[step - 1, :, None], out=offers).max(axis=0)
+        stays_outside &= best[OUTSIDE] == offers[OUTSIDE, OUTSIDE]
+        scores[step] += best
+    # Most paths end outside and were always best reached from outside, so only the others need tracing back.
+    tags, last = np.full((len(scores), scores.shape[2]), OUTSIDE, np.int8), scores[-1].argmax(axis=0)
+    traced = np.flatnonzero(~stays_outside | (last != OUTSIDE))
+    tags[-1, traced] = following = last[traced]
     for step in reversed(range(len(scores) - 1)):
-        tags[step] = following = (scores[step].T + transitions.T.take(following, axis=0)).argmax(axis=1)
+        tags[step, traced] = following = (scores[step, :, traced] + transitions.T[following]).argmax(axis=1)
     return tags
 
 

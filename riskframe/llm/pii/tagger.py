@@ -15,7 +15,7 @@ WINDOW = 384
 OVERLAP = 64
 
 _STRIDE = WINDOW - OVERLAP
-_WINDOWS_AT_ONCE = 512
+_WINDOWS_AT_ONCE = 1024
 _OTHER_LETTER, _OTHER_SIGN = 1, 2
 
 
