@@ -13,7 +13,8 @@ from riskframe.llm.batches import chunks, decoded, offsets_of, sizes
 
 _ID_LISTS = pa.list_(pa.int32())
 _MEMORY_BYTES = 48 << 20
-_BYTES_PER_CALL = 1 << 15
+_BYTES_PER_CALL = 1 << 16
+_MARK = " \x01 "
 # Made up, to see whether a tokenizer cares how words are spaced.
 _PROBE = " The  cat's\tHAT,\n\nand 12 34 é́ ΑΣ 字 字 - ! ?\r\n\x0b\x0cend "
 
@@ -46,7 +47,8 @@ class TextEncoder:
         return self._encode_by_word(texts) if self._is_wordwise else self._encode_whole(texts)
 
     def _encode_whole(self, texts: pa.Array) -> pa.Array:
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in decoded(texts))
+        # One text per call keeps the task to its one core. This form of the call skips the tracking of offsets.
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in decoded(texts))
         return pa.array([np.array(encoding.ids, np.int32) for encoding in encodings], _ID_LISTS)
 
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
@@ -70,11 +72,14 @@ class TextEncoder:
         return word_ids.take(entries)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        spelled = decoded(words)
-        encoding = self._tokenizer.encode(" ".join(spelled), add_special_tokens=False)
-        word_starts = offsets_of([len(word) + 1 for word in spelled])
-        bounds = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
-        return pa.ListArray.from_arrays(bounds, pa.array(encoding.ids, pa.int32()))
+        """Encode many words as one text with a mark after each, or one by one if the marks can't be told from them."""
+        marked = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), _MARK.encode())
+        mark, ids = self._encode_whole(pa.array([_MARK, marked[0].as_py() + _MARK.encode()], pa.binary()))
+        is_mark = np.isin(ids.values, mark.values)
+        if len(mark) != 1 or is_mark.sum() != len(words):
+            return self._encode_whole(words)
+        ends = np.flatnonzero(is_mark) - np.arange(len(words))
+        return pa.ListArray.from_arrays(np.append(0, ends), ids.values.filter(~is_mark))
 
 
 @functools.lru_cache(maxsize=1)

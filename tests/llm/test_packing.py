@@ -56,7 +56,7 @@ def test_remembering_words_changes_no_id(monkeypatch, name, memory):
     path = tokenization.tokenizer_file(name)
     encoder, library = tokenization.TextEncoder(Path(path).read_text()), Tokenizer.from_file(path)
     texts = [text or "" for text in (*ODD_TEXTS, prose(1, 3000, "bb"), prose(2, 50, "cc").upper())]
-    for batch in (texts[::2], texts):
+    for batch in (texts[::2], texts, ["a control \x01 character", "new words"]):
         expected = [library.encode(text, add_special_tokens=False).ids for text in batch]
         assert encoder.encode(pa.array(batch, pa.binary())).to_pylist() == expected
 
