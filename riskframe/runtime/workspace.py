@@ -2,13 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from riskframe.runtime.files import child, make_temporary_folder
+from riskframe.runtime.files import child, make_temporary_folder, remove_own_folder
 from riskframe.runtime.session import session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -40,24 +41,35 @@ def scratch_folder(spark: SparkSession) -> str:
     return make_temporary_folder(spark, new_folder(spark, "scratch"))
 
 
-def materialize(df: DataFrame) -> DataFrame:
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new scratch folder that is removed when the block ends, for tables that nothing reads after that."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        remove_own_folder(spark, folder)
+
+
+def materialize(df: DataFrame, within: str | None = None) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder and read it back.
 
     This cuts the lineage and freezes sampled choices, so lost executors can't change the
     rows. Spark also learns the table's true size, and broadcasts it only if it is small.
+    The table lasts until the application ends, or as long as the scratch folder that it lies ``within``.
     """
-    path = child(scratch_folder(df.sparkSession), "table")
+    path = child(within or scratch_folder(df.sparkSession), f"table-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize_step(df: DataFrame) -> DataFrame:
+def materialize_step(df: DataFrame, within: str | None = None) -> DataFrame:
     """Like ``materialize``, but free the step's shuffle files at once instead of at some later garbage collection.
 
     A chain of large steps then needs the disk of its largest step, not that of all together.
     """
     with session_settings(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return materialize(df)
+        return materialize(df, within)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -15,7 +15,7 @@ from riskframe.credit.account_book import AccountBook
 from riskframe.plans import ingest, ingest_sql
 from riskframe.runtime.files import make_temporary_folder
 from riskframe.runtime.session import session_settings
-from riskframe.runtime.workspace import materialize, shared_folder, small_table
+from riskframe.runtime.workspace import materialize, shared_folder, small_table, temporary_folder
 from riskframe.sources.export import FILE_FORMATS, export_table, read_export
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.tables import read_table
@@ -123,6 +123,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_temporary_folder_takes_its_tables_with_it(spark):
+    with temporary_folder(spark) as folder:
+        lasting = materialize(materialize(spark.range(2), folder))
+        assert list(Path(folder).rglob("*.parquet"))
+    assert not Path(folder).exists()
+    assert_rows(lasting, [(0,), (1,)])
+
+
 def test_an_existing_folder_is_never_taken_for_a_temporary_one(spark, tmp_path):
     with pytest.raises(FileExistsError):
         make_temporary_folder(spark, str(tmp_path))
