@@ -13,6 +13,8 @@ from riskframe.functions.scores import class_probability, predicted_class
 from riskframe.models.families import logistic_regression
 from riskframe.runtime.execution import cached
 
+# For a session that sets no number. A fit makes dozens of passes, and Spark never merges these parts.
+_DEFAULT_PARTS = 16
 # Tells MLlib that there are two classes, which saves it a pass and holds even if a fold lacks one.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -58,7 +60,7 @@ def in_fixed_order(df: DataFrame, key: str) -> DataFrame:
     MLlib draws random numbers part by part and row by row. In this order, a seeded fit depends on the rows
     and that one setting, but not on the files they came in, the cores at hand or a recomputation.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", str(_DEFAULT_PARTS)))
     return df.repartition(parts, key).sortWithinPartitions(key)
 
 
