@@ -66,9 +66,9 @@ def drop_near_duplicates(
     groups = _first_of_groups(_stored_fingerprints(docs, id_column, text, shingle_words), max_distance)
     keepers = materialize_step(groups.select(F.col("first").alias(key)).distinct())
     details = F.to_json(F.struct(*(as_column(name) for name in docs.columns if name != text)))
-    # Spark cuts each key down to one row before the shuffle, and the join reuses that shuffle.
+    # Spark cuts each key down to one row before the shuffle. The join reuses that shuffle if it needs no cast.
     single_rows = (
-        docs.withColumn(key, row_key(id_column, text))
+        docs.withColumn(key, row_key(id_column, text).cast(keepers.schema[key].dataType))
         .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(details))))
         .where(F.col(place) == 1)
     )

@@ -1,14 +1,16 @@
 """SimHash fingerprints, their links and their groups against comparing all pairs."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from riskframe.llm.components import connected_components
 from riskframe.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups, simhash
+from riskframe.runtime.session import session_settings
 from riskframe.runtime.workspace import small_table
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, plan_of
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, prose
 
@@ -47,3 +49,9 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     groups = [(5, 3), (3, 3), (None, 3), (7, 7), (7, 7), (7, 7), (9, 8), (8, 8), (None, None)]
     assert_rows(near_duplicate_groups(docs).drop("fingerprint"), groups)
     assert_rows(drop_near_duplicates(docs), [rows[1], (7, other), (7, "else"), (8, " "), (None, "alone")])
+
+
+def test_dropping_shuffles_the_texts_once(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(drop_near_duplicates(spark.range(9).selectExpr("id AS doc_id", "string(id) AS text")))
+    assert len(re.findall(r"\) Exchange\nInput .*text#", plan)) == 1
