@@ -70,10 +70,12 @@ def pack_documents(
     texts = docs.select(as_column(id_column).alias("doc_id"), utf8(text).alias("text"))
     n_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 1
     n_pools = min(math.ceil(n_bytes / plan.pool_bytes), _MAX_POOLS)
+    # Pools are dealt out in turn. Hashing their numbers would give some tasks several times the work of others.
+    n_tasks = max(min(n_pools, int(spark.conf.get("spark.sql.shuffle.partitions"))), 2)
     schema = ", ".join([texts.schema[:1].toDDL(), *(f"{name} long" for name in _PLACEMENT), _CONTENT])
     return (
-        texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_pools)))
-        .repartition("pool")
+        texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_pools)).cast("int"))
+        .repartitionById(n_tasks, "pool")
         .sortWithinPartitions("pool", "doc_id", "text")
         .mapInArrow(partial(_pack_pools, tokenizer=tokenizer, plan=plan), schema)
     )
