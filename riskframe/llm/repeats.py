@@ -26,7 +26,7 @@ from riskframe.llm.batches import CHUNK_SIZE, chunk_udf, chunks, flat_bytes, off
 from riskframe.llm.columns import row_key, unused_name, utf8, with_fields
 from riskframe.llm.suffix_array import has_twin
 from riskframe.runtime.shipping import ship_library
-from riskframe.runtime.workspace import materialize_step
+from riskframe.runtime.workspace import materialize_step, temporary_folder
 
 MIN_BYTES = 200
 MAX_BUCKET_RUNS = 1000
@@ -58,24 +58,29 @@ def remove_repeats(
         raise ValueError(f"min_bytes must lie between 1 and {MAX_WINDOW}")
     ship_library(docs.sparkSession)
     texts = docs.select(row_key(id_column, text).alias("key"), utf8(text).alias("text"))
+    with temporary_folder(docs.sparkSession) as folder:
+        unique = materialize_step(_by_document(_unique_runs(texts, min_bytes, max_bucket_runs, folder)))
 
-    alone = materialize_step(_by_document(_runs_alone_in_bucket(texts, min_bytes)))
+    key, runs = unused_name(docs, "key"), unused_name(docs, "runs")
+    joined = docs.withColumn(key, row_key(id_column, text)).join(unique.toDF(key, runs), key, "left")
+    cut = chunk_udf(docs.sparkSession, partial(_cut_out, window=min_bytes, whole_characters=whole_characters), _RESULT)
+    return with_fields(joined, cut(utf8(text), F.col(runs))).drop(key, runs)
+
+
+def _unique_runs(texts: DataFrame, window: int, max_bucket_runs: int, folder: str) -> DataFrame:
+    """All runs of windows that occur once, by way of tables stored in ``folder``."""
+    alone = materialize_step(_by_document(_runs_alone_in_bucket(texts, window)), folder)
     passages = texts.join(alone, "key", "left").mapInArrow(
-        partial(_cut_passages, window=min_bytes), _keyed(texts, "start long, anchor long, anchor_at long, text binary")
+        partial(_cut_passages, window=window), _keyed(texts, "start long, anchor long, anchor_at long, text binary")
     )
-    buckets = _split_crowded_buckets(_count_copies(passages.withColumn("copies", F.lit(1))), min_bytes, max_bucket_runs)
     unmatched = (
-        buckets.drop("anchor_at")
+        _in_small_buckets(passages.withColumn("copies", F.lit(1)), window, max_bucket_runs, folder)
+        .drop("anchor_at")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(partial(_sort_suffixes, window=min_bytes), _keyed(texts, "run long"))
+        .mapInArrow(partial(_sort_suffixes, window=window), _keyed(texts, "run long"))
     )
-    unique = materialize_step(_by_document(alone.select("key", F.explode("runs").alias("run")).unionByName(unmatched)))
-
-    key, runs = unused_name(docs, "key"), unused_name(docs, "runs")
-    joined = docs.withColumn(key, row_key(id_column, text)).join(unique.toDF(key, runs), key, "left")
-    cut = chunk_udf(docs.sparkSession, partial(_cut_out, window=min_bytes, whole_characters=whole_characters), _RESULT)
-    return with_fields(joined, cut(utf8(text), F.col(runs))).drop(key, runs)
+    return alone.select("key", F.explode("runs").alias("run")).unionByName(unmatched)
 
 
 def _runs_alone_in_bucket(texts: DataFrame, window: int) -> DataFrame:
@@ -89,22 +94,23 @@ def _by_document(runs: DataFrame) -> DataFrame:
 
 
 def _count_copies(passages: DataFrame) -> DataFrame:
-    """Store each distinct passage once. Where it came from matters only if it has a single copy."""
+    """Each distinct passage once. Where it came from matters only if it has a single copy."""
     summary = [F.sum("copies").alias("copies"), _any_key(passages), F.first("start").alias("start")]
-    return materialize_step(passages.groupBy("anchor", "anchor_at", "text").agg(*summary))
+    return passages.groupBy("anchor", "anchor_at", "text").agg(*summary)
 
 
-def _split_crowded_buckets(passages: DataFrame, window: int, max_runs: int) -> DataFrame:
-    """Lengthen the anchors that too many distinct passages share, if need be until they are whole windows."""
+def _in_small_buckets(passages: DataFrame, window: int, max_runs: int, folder: str) -> DataFrame:
+    """The distinct passages. Anchors that too many share are lengthened, if need be until they are whole windows."""
     settled, choices = [], window - anchor_length(window) + 1
-    while choices > 1:
-        crowded = materialize_step(passages.groupBy("anchor").count().where(F.col("count") > max_runs).drop("count"))
-        if crowded.isEmpty():
-            break
+    while True:
+        passages = materialize_step(_count_copies(passages), folder)
+        bucket_sizes = passages.groupBy("anchor").count()
+        crowded = materialize_step(bucket_sizes.where(F.col("count") > max_runs).select("anchor"), folder)
+        if choices == 1 or crowded.isEmpty():
+            return reduce(DataFrame.unionByName, settled, passages)
         settled.append(passages.join(crowded, "anchor", "left_anti"))
         choices = -(-choices // _SPLIT_WAYS)
-        passages = _count_copies(_lengthen_anchors(passages.join(crowded, "anchor", "left_semi"), window, choices))
-    return reduce(DataFrame.unionByName, settled, passages)
+        passages = _lengthen_anchors(passages.join(crowded, "anchor", "left_semi"), window, choices)
 
 
 def _lengthen_anchors(passages: DataFrame, window: int, choices: int) -> DataFrame:
