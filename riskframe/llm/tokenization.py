@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from riskframe.llm.batches import chunks, decoded, offsets_of, sizes
+from riskframe.llm.batches import chunks, decoded, sizes
 
 _ID_LISTS = pa.list_(pa.int32())
 _MEMORY_BYTES = 48 << 20
