@@ -16,7 +16,8 @@ from riskframe.llm.pii.detection import redact_personal_data, train_tagger
 from riskframe.llm.repeats import remove_repeats
 from riskframe.llm.simhash import drop_near_duplicates
 from riskframe.llm.tokenization import tokenizer_file
-from riskframe.runtime.workspace import materialize_step
+from riskframe.runtime.files import remove_own_folder
+from riskframe.runtime.workspace import materialize_step, scratch_folder
 from riskframe.sources.tables import read_table
 
 # Below one half, so that a text which mixes two known languages still passes.
@@ -83,10 +84,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each one's result as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's ``documents``.
+
+    Each one's result is stored as Parquet in the shared folder, and removed once the next one's is complete.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = materialize_step(stage(spark, docs, sf_dir))
+        spent, folder = folder, scratch_folder(spark)
+        docs = materialize_step(stage(spark, docs, sf_dir), folder)
+        if spent:
+            remove_own_folder(spark, spent)
     return docs
 
 
