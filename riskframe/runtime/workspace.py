@@ -1,9 +1,10 @@
 """Working storage in the cluster's shared folder, for results that must outlive an executor."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="riskframe-"))
     return context.getCheckpointDir()
@@ -68,10 +69,15 @@ def materialize_step(df: DataFrame, within: str | None = None) -> DataFrame:
 
     A chain of large steps then needs the disk of its largest step, not that of all together.
     """
-    with session_settings(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with freeing_shuffles(df.sparkSession):
         return materialize(df, within)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which each query's shuffle files are freed as soon as it ends."""
+    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few known rows, such as model coefficients, that needs no Python workers to read."""
     struct = StructType.fromDDL(schema)
