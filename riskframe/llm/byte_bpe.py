@@ -13,13 +13,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import as_column
 from riskframe.llm.batches import CHUNK_SIZE, chunk_udf, decoded, flat_bytes, offsets_of, ranges
 from riskframe.llm.columns import utf8, with_fields
+from riskframe.llm.splitting import PieceSplitter
 
 # How the public 50k byte-level vocabularies split a text: contractions, words, numbers, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -66,9 +66,7 @@ class BytePairCodec:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
-        self._splitter = regex.compile(pattern)
-        if self._splitter.groups:
-            raise ValueError("The split pattern must not capture groups")
+        self._splitter = PieceSplitter(pattern)
         by_rank = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 2)], pa.binary())
         self._byte_ids = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
@@ -82,8 +80,7 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each UTF-8 text. A piece that occurs several times is merged once."""
-        matches = (self._splitter.findall(text, concurrent=False) for text in decoded(texts))
-        split = pa.array(matches, pa.list_(pa.binary()))
+        split = pa.array(map(self._splitter.split, decoded(texts)), pa.list_(pa.binary()))
         pieces = split.flatten().dictionary_encode()
         ids, offsets = self._encode_pieces(pieces.dictionary)
         occurrences = pieces.indices.to_numpy()

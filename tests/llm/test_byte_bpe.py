@@ -4,6 +4,7 @@ import random
 
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -31,11 +32,18 @@ def assert_like_library(codec, library, texts):
 
 
 @settings(deadline=None, max_examples=40)
-@given(texts=st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"])), min_size=1))
+@given(texts=st.lists(st.text(st.characters(exclude_categories=["Cs"])), min_size=1))
 def test_arbitrary_texts(codec, library, texts):
     assert_like_library(codec, library, texts)
 
 
+def test_every_letter_and_digit_splits_as_in_the_library(codec, library):
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x110000))))
+    # After a letter or digit the contraction is one piece, while a sign takes its apostrophe away.
+    texts = ["'s ".join(characters[start : start + 1000]) + "'s" for start in range(0, len(characters), 1000)]
+    assert_like_library(codec, library, texts)
+
+
 def test_pieces_of_every_length(codec, library):
     rng = random.Random(0)
     lengths = [*range(1, 70), 255, 256, 257, 512, 513, 5000]
