@@ -16,7 +16,7 @@ from riskframe.functions.columns import ColumnOrName, as_column
 from riskframe.llm.batches import chunk_udf, chunks, code_points, decoded, sizes
 from riskframe.llm.columns import utf8, whole_text, with_fields
 from riskframe.llm.ftrl import FtrlSettings, SparseVector, fit_ftrl, fit_temperature, softmax
-from riskframe.llm.sampling import sample_texts_per_label
+from riskframe.llm.sampling import SAMPLE_BYTES, sample_texts_per_label
 from riskframe.runtime.shipping import ship_library
 
 UNDETERMINED = "und"
@@ -70,18 +70,19 @@ def train_language_model(
     label: str = "lang",
     sample_rows: int = SAMPLE_ROWS,
     settings: FtrlSettings = FtrlSettings(),
+    sample_bytes: int = SAMPLE_BYTES,
 ) -> LanguageModel:
     """Learn from the rows that have a label and a letter. Without any, the model knows no language.
 
-    The weights are fitted on at most ``sample_rows`` distinct whole texts, shared equally among the
-    languages. The model doesn't depend on the order or layout of the rows.
+    The weights are fitted on at most ``sample_rows`` distinct whole texts of at most ``sample_bytes`` together,
+    shared equally among the languages. The model doesn't depend on the order or layout of the rows.
     """
     ship_library(docs.sparkSession)
     rows = docs.select(whole_text(text).alias("text"), as_column(label).cast("string").alias("label"))
     rows = rows.where(F.col("label").isNotNull() & has_letter("text"))
     idf = _inverse_document_frequencies(rows)
-    sample = sample_texts_per_label(rows, sample_rows).select("label", utf8("text").alias("text")).toArrow()
-    sample = sample.sort_by([("label", "ascending"), ("text", "ascending")])
+    drawn = sample_texts_per_label(rows, sample_rows, sample_bytes).select("label", utf8("text").alias("text"))
+    sample = drawn.toArrow().sort_by([("label", "ascending"), ("text", "ascending")])
     languages, classes = np.unique(np.array(sample["label"].to_pylist(), object), return_inverse=True)
     texts = sample["text"].combine_chunks()
     is_kept_back = (np.arange(len(classes)) - np.searchsorted(classes, classes) + 1) % _CALIBRATE_EVERY == 0

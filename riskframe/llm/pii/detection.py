@@ -13,7 +13,7 @@ from riskframe.llm.pii.network import Network
 from riskframe.llm.pii.patterns import KINDS, Span, is_credible, pattern_spans, reading_order
 from riskframe.llm.pii.tagger import tag_texts
 from riskframe.llm.pii.training import LabelledText, TrainingSettings, train_network
-from riskframe.llm.sampling import sample_texts
+from riskframe.llm.sampling import SAMPLE_BYTES, sample_texts
 
 SAMPLE_ROWS = 2000
 
@@ -27,15 +27,17 @@ def train_tagger(
     spans: str | None = None,
     sample_rows: int = SAMPLE_ROWS,
     settings: TrainingSettings = TrainingSettings(),
+    sample_bytes: int = SAMPLE_BYTES,
 ) -> Network:
-    """Train on at most ``sample_rows`` distinct texts. The network has a few thousand weights.
+    """Train on at most ``sample_rows`` distinct texts of at most ``sample_bytes`` together.
 
     ``spans`` names a column of labels: arrays of ``kind``, ``start`` and ``end``. Null and incomplete
     labels and unknown kinds are skipped. Without the column, the fixed patterns label the sample. With an
     empty table, the tagger learns from planted values alone.
     """
     labels = as_column(spans) if spans else F.lit(None).cast(_SPANS)
-    sample = sample_texts(docs.select(whole_text(text).alias("text"), labels.alias("spans")), sample_rows).collect()
+    rows = docs.select(whole_text(text).alias("text"), labels.alias("spans"))
+    sample = sample_texts(rows, sample_rows, sample_bytes).collect()
 
     def labelled(content: str, given: Sequence | None) -> LabelledText:
         found = (Span(span["kind"], span["start"], span["end"]) for span in given or () if span)

@@ -3,24 +3,30 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.llm.columns import unused_name
+
+SAMPLE_BYTES = 64 << 20
+
 _DRAWS = 1 << 52
 # The filter lets this many times the wanted rows through, so that chance rarely leaves too few.
 _HEADROOM = 1.5
 
 
-def sample_texts(rows: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` rows with distinct values of the column ``text``: those that hash lowest.
+def sample_texts(rows: DataFrame, max_rows: int, max_bytes: int = SAMPLE_BYTES) -> DataFrame:
+    """Rows with distinct values of the column ``text``: those that hash lowest, up to ``max_rows`` and ``max_bytes``.
 
-    The choice doesn't depend on the table's layout, and a group of copies counts once. A filter
-    ahead of the shuffle passes little more than ``max_rows`` distinct texts, however large the table.
+    Texts stay whole, so one that alone exceeds ``max_bytes`` is never drawn. The choice doesn't depend on the
+    table's layout, and a group of copies counts once. A filter ahead of the shuffle passes little more than
+    ``max_rows`` distinct texts, however large the table.
     """
     n_texts = rows.agg(_count_texts()).first()[0]
     passed = rows.where(_is_drawn(max_rows, F.lit(n_texts))).dropDuplicates(["text"])
-    return passed.orderBy(_draw(), "text").limit(max_rows)
+    # All rows share this key. Spark warns about every window without one, although it sees just the sample.
+    return _lowest_draws(passed, _draw() >= 0, max_rows, max_bytes)
 
 
-def sample_texts_per_label(rows: DataFrame, max_rows: int) -> DataFrame:
-    """Like ``sample_texts`` for columns ``text`` and ``label``, with an equal share of ``max_rows`` for each label.
+def sample_texts_per_label(rows: DataFrame, max_rows: int, max_bytes: int = SAMPLE_BYTES) -> DataFrame:
+    """Like ``sample_texts`` for columns ``text`` and ``label``, with an equal share of both bounds for each label.
 
     Rows without a label are left out. More labels than ``max_rows`` are refused.
     """
@@ -32,9 +38,15 @@ def sample_texts_per_label(rows: DataFrame, max_rows: int) -> DataFrame:
         return labelled.limit(0)
     share = max_rows // len(counts)
     n_texts = F.create_map(*(F.lit(value) for row in counts for value in row))[F.col("label")]
-    place = F.row_number().over(Window.partitionBy("label").orderBy(_draw(), "text"))
     passed = labelled.where(_is_drawn(share, n_texts)).distinct()
-    return passed.withColumn("place", place).where(F.col("place") <= share).drop("place")
+    return _lowest_draws(passed, F.col("label"), share, max_bytes // len(counts))
+
+
+def _lowest_draws(passed: DataFrame, group: Column, max_rows: int, max_bytes: int) -> DataFrame:
+    n_bytes, fits = F.coalesce(F.octet_length("text"), F.lit(0)), unused_name(passed, "fits")
+    so_far = Window.partitionBy(group).orderBy(_draw(), "text").rowsBetween(Window.unboundedPreceding, 0)
+    is_within_bounds = (F.row_number().over(so_far) <= max_rows) & (F.sum(n_bytes).over(so_far) <= max_bytes)
+    return passed.where(n_bytes <= max_bytes).withColumn(fits, is_within_bounds).where(F.col(fits)).drop(fits)
 
 
 def _count_texts() -> Column:

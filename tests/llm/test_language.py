@@ -56,3 +56,12 @@ def test_the_temperature_undoes_overconfidence():
     logits = rng.normal(size=(4000, 3))
     classes = np.array([rng.choice(3, p=chances) for chances in softmax(logits)])
     assert fit_temperature(5 * logits, classes) == pytest.approx(5, rel=0.1)
+
+
+def test_samples_of_long_texts_are_bounded_in_bytes(spark):
+    texts = [(f"{number:04d}".ljust(1000, "x"), label) for label in ("aa", "bb") for number in range(50)]
+    rows = small_table(spark, [*texts, ("y" * 20_000, "aa")], "text string, label string")
+    sample, again = (sample_texts(rows.select("text").repartition(parts), 100, 10_500).collect() for parts in (1, 5))
+    assert [len(row.text) for row in sample] == [1000] * 10
+    assert sample == again
+    assert_rows(sample_texts_per_label(rows, 200, 10_500).groupBy("label").count(), [("aa", 5), ("bb", 5)])
