@@ -1,11 +1,11 @@
 """Judge web addresses by the words in them, before any page is read.
 
 One Aho-Corasick automaton finds all terms of a weighted vocabulary in a single pass over an address.
-A term counts only between non-letters, so ``sussex`` doesn't hold ``sex``. A short list of host and
-path rules overrides the vocabulary for sites that are known.
+A term counts only between non-letters, so ``sussex`` doesn't hold ``sex``. Host and path rules override
+the vocabulary for sites that are known. They are looked up by hash, so a long list costs no more per address.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -20,6 +20,7 @@ from riskframe.llm.columns import ascii_lower, utf8, whole_text, with_fields
 
 ALLOW, BLOCK = "allow", "block"
 MAX_TERMS = 1_000_000
+MAX_RULES = 1_000_000
 
 # Words that mark adult, gambling, drug-selling and piracy sites on their own.
 STRICT_TERMS = ("porn", "porno", "xxx", "hentai", "camgirl", "casino", "sportsbook", "viagra", "cialis", "warez")
@@ -70,37 +71,54 @@ def filter_urls(
     """
     if len(vocabulary.strict) + len(vocabulary.soft) > MAX_TERMS:
         raise ValueError(f"A vocabulary goes to every executor, so it may hold {MAX_TERMS} terms at most")
+    if len(rules) > MAX_RULES:
+        raise ValueError(f"The rules go to every executor, so there may be {MAX_RULES} at most")
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"A rule's verdict must be {ALLOW} or {BLOCK}")
-    matcher = pages.sparkSession.sparkContext.broadcast(_Matcher(vocabulary))
-    judge = chunk_udf(pages.sparkSession, lambda urls: matcher.value.judge_all(urls), _Matcher.RESULT)
+    matcher = pages.sparkSession.sparkContext.broadcast(_Matcher(vocabulary, _RuleBook(rules)))
+    judge = chunk_udf(pages.sparkSession, lambda *columns: matcher.value.judge_all(*columns), _Matcher.RESULT)
 
-    host, path = (F.regexp_extract(whole_text(url), "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
-    judged = with_fields(pages, judge(utf8(url)).withField("host", ascii_lower(host)).withField("path", path))
-    rule = _longest_rule(F.col("host"), F.col("path"), rules)
-    return judged.withColumns({"rule": rule["name"], "verdict": F.coalesce(rule["verdict"], "verdict")})
+    written_host, path = (F.regexp_extract(whole_text(url), "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
+    host = ascii_lower(written_host)
+    return with_fields(pages, judge(utf8(url), utf8(host), utf8(path)).withField("host", host).withField("path", path))
 
 
-def _longest_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:
-    def precedence(rule: UrlRule) -> tuple:
-        return len(rule.host + rule.path), len(rule.host), rule.verdict == BLOCK
+def _precedence(rule: UrlRule) -> tuple[int, int, bool]:
+    return len(rule.host + rule.path), len(rule.host), rule.verdict == BLOCK
 
-    choices = [
-        F.when(
-            F.concat(F.lit("."), host).endswith(f".{rule.host.lower()}") & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(rules, key=precedence, reverse=True)
-    ]
-    return F.coalesce(*choices, F.lit(None).cast("struct<name: string, verdict: string>"))
+
+class _RuleBook:
+    """Rules by their host and path in UTF-8."""
+
+    def __init__(self, rules: Sequence[UrlRule]):
+        weakest_first = sorted(rules, key=_precedence)
+        self._rules = {(rule.host.encode().lower(), rule.path.encode()): rule for rule in weakest_first}
+        self._path_lengths: dict[bytes, set[int]] = {}
+        for host, path in self._rules:
+            self._path_lengths.setdefault(host, set()).add(len(path))
+        self._max_labels = max((host.count(b".") + 1 for host in self._path_lengths), default=0)
+
+    def longest(self, host: bytes, path: bytes) -> UrlRule | None:
+        return max(self._fitting(host, path), key=_precedence, default=None)
+
+    def _fitting(self, host: bytes, path: bytes) -> Iterator[UrlRule]:
+        labels = host.rsplit(b".", self._max_labels)
+        for domain in (b".".join(labels[first:]) for first in range(len(labels))):
+            for length in self._path_lengths.get(domain, ()):
+                if rule := self._rules.get((domain, path[:length])):
+                    yield rule
 
 
 class _Matcher:
-    """A vocabulary compiled into an automaton."""
+    """A vocabulary compiled into an automaton, and the rules that override it."""
 
-    RESULT = "struct<verdict: string, strict_hits: long, soft_hits: long, soft_weight: double, terms: array<string>>"
+    RESULT = (
+        "struct<verdict: string, rule: string, strict_hits: long, soft_hits: long, soft_weight: double, "
+        "terms: array<string>>"
+    )
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, rules: _RuleBook):
+        self.rules = rules
         self.strict = {term.casefold() for term in vocabulary.strict}
         self.soft = {term.casefold(): weight for term, weight in vocabulary.soft.items()}
         self.soft_limit = vocabulary.soft_limit
@@ -109,22 +127,25 @@ class _Matcher:
             self.automaton.add_word(term, term)
         self.automaton.make_automaton()
 
-    def judge_all(self, urls: pa.Array) -> pa.Array:
+    def judge_all(self, urls: pa.Array, hosts: pa.Array, paths: pa.Array) -> pa.Array:
         fields = {
             "verdict": pa.string(),
+            "rule": pa.string(),
             "strict_hits": pa.int64(),
             "soft_hits": pa.int64(),
             "soft_weight": pa.float64(),
             "terms": pa.list_(pa.string()),
         }
-        return pa.array([self._judge(url) for url in decoded(urls)], pa.struct(fields))
+        rules = map(self.rules.longest, hosts.to_pylist(), paths.to_pylist())
+        return pa.array(map(self._judge, decoded(urls), rules), pa.struct(fields))
 
-    def _judge(self, url: str) -> tuple:
+    def _judge(self, url: str, rule: UrlRule | None) -> tuple:
         terms = sorted(self._terms_in(f" {unquote(url).casefold()} "))
         weights = [self.soft[term] for term in terms if term not in self.strict]
         strict_hits = len(terms) - len(weights)
         is_blocked = strict_hits > 0 or (len(weights) > 1 and sum(weights) >= self.soft_limit)
-        return BLOCK if is_blocked else ALLOW, strict_hits, len(weights), sum(weights), terms
+        verdict, rule_name = (rule.verdict, rule.host + rule.path) if rule else (BLOCK if is_blocked else ALLOW, None)
+        return verdict, rule_name, strict_hits, len(weights), sum(weights), terms
 
     def _terms_in(self, padded: str) -> set[str]:
         hits = self.automaton.iter(padded) if len(self.automaton) else ()

@@ -52,3 +52,17 @@ def test_tied_rules_block_and_an_empty_vocabulary_allows(spark):
     assert_rows(judged(spark, rows, vocabulary=Vocabulary([], {}), rules=rules).select("url", "verdict"), rows)
     with pytest.raises(ValueError, match="verdict"):
         judged(spark, rows, rules=[UrlRule("maybe", "a.test", "/")])
+
+
+def test_a_list_of_a_hundred_thousand_rules(spark):
+    rules = [UrlRule("block", f"site{number}.example", "/") for number in range(50_000)]
+    rules += [UrlRule("allow", "Site7.example", f"/page{number}/") for number in range(50_000)]
+    expected = [
+        ("https://www.site49999.example/a", "site49999.example/", "block"),
+        ("https://SITE7.example/page123/a", "Site7.example/page123/", "allow"),
+        ("https://site7.example/page123", "site7.example/", "block"),
+        ("https://mysite7.example/", None, "allow"),
+        (f"https://{'a.' * 200_000}site8.example/", "site8.example/", "block"),
+    ]
+    pages = small_table(spark, [row[:1] for row in expected], "url string").coalesce(1)
+    assert_rows(filter_urls(pages, rules=rules).select("url", "rule", "verdict"), expected)
