@@ -31,6 +31,8 @@ _CONTENT = "doc_tokens long, ids_crc32 long, ids array<int>"
 # What a document costs in a pool besides its text.
 _ROW_BYTES = 64
 _MAX_POOLS = 1 << 31
+# Bounds what one task sorts, and what is done again when its executor is lost.
+_TASK_BYTES = 512 << 20
 
 
 @dataclass(frozen=True)
@@ -70,8 +72,9 @@ def pack_documents(
     texts = docs.select(as_column(id_column).alias("doc_id"), utf8(text).alias("text"))
     n_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 1
     n_pools = min(math.ceil(n_bytes / plan.pool_bytes), _MAX_POOLS)
+    wanted_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n_bytes / _TASK_BYTES))
     # Pools are dealt out in turn. Hashing their numbers would give some tasks several times the work of others.
-    n_tasks = max(min(n_pools, int(spark.conf.get("spark.sql.shuffle.partitions"))), 2)
+    n_tasks = max(min(n_pools, wanted_tasks), 2)
     schema = ", ".join([texts.schema[:1].toDDL(), *(f"{name} long" for name in _PLACEMENT), _CONTENT])
     return (
         texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_pools)).cast("int"))
