@@ -4,8 +4,14 @@ A stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before i
 return the columns that they were given, with ``n_chars`` kept true where they change a text. Columns that
 a stage doesn't read may have any name and value, and an empty table passes through every stage. Texts of
 any length are read to their end, and rows with null or repeated ids are documents like any other.
+
+As a command: ``python corpus_pipeline.py --data FOLDER --output FOLDER``.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +23,10 @@ from riskframe.llm.repeats import remove_repeats
 from riskframe.llm.simhash import drop_near_duplicates
 from riskframe.llm.tokenization import tokenizer_file
 from riskframe.runtime.files import remove_own_folder
-from riskframe.runtime.workspace import materialize_step, scratch_folder
+from riskframe.runtime.session import build_session
+from riskframe.runtime.workspace import freeing_shuffles, materialize_step, scratch_folder
 from riskframe.sources.tables import read_table
+from riskframe.sources.versions import OutputFolder
 
 # Below one half, so that a text which mixes two known languages still passes.
 MIN_LANGUAGE_SCORE = 0.4
@@ -97,6 +105,46 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Like ``run``, but keep each stage's result under its name in ``output_dir``.
+
+    A result counts only once it is complete. After a stop, the same call goes on with the first stage that has
+    none. Stored results aren't compared with the input, so other documents need another ``output_dir``.
+    """
+    outputs, docs = OutputFolder(spark, output_dir), read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if not outputs[name].versions():
+            result = stage(spark, docs, sf_dir)
+            with freeing_shuffles(spark):
+                outputs[name].write(result)
+        docs = outputs[name].read()
+    return docs
+
+
+def stage_report(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """``n_documents`` and ``n_bytes`` at the start of a finished ``run_resumably``, and after each text stage."""
+    outputs = OutputFolder(spark, output_dir)
+    tables = {"input": read_table(spark, sf_dir, "documents")} | {name: outputs[name].read() for name, _ in STAGES[:-1]}
+    totals = F.count("*").alias("n_documents"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("n_bytes")
+    rows = [
+        docs.agg(F.lit(step).alias("step"), F.lit(name).alias("stage"), *totals)
+        for step, (name, docs) in enumerate(tables.items())
+    ]
+    return reduce(DataFrame.union, rows).orderBy("step")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the stages as ``argv`` asks, by default the process's arguments, and show what each one kept."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="folder for the stages' results; give it again to resume")
+    parser.add_argument("--master", help="Spark master URL; leave out under spark-submit")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session(args.master)
+    run_resumably(spark, args.data, args.output)
+    stage_report(spark, args.data, args.output).show(truncate=False)
+
+
 def _set_aside(docs: DataFrame, *used: str) -> DataFrame:
     """Give the unused columns neutral names, so that no column which an operator adds can replace one of them."""
     return docs.toDF(*_neutral_names(docs, used))
@@ -114,3 +162,7 @@ def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+
+
+if __name__ == "__main__":
+    main()

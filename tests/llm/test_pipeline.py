@@ -73,3 +73,22 @@ def test_without_any_label_only_wordless_documents_go(spark):
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     table(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []
+
+
+def test_a_stopped_run_goes_on_with_the_stage_that_failed(spark, tmp_path, monkeypatch, capsys):
+    table(spark, [(1, "ka lo", None), (2, "12", None)]).coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    data, output = str(tmp_path), str(tmp_path / "out")
+
+    def fail_while_writing(spark, docs, sf_dir):
+        return docs.where(F.assert_true(F.col("doc_id") < 0, "stopped on purpose").isNull())
+
+    first, last = corpus_pipeline.STAGES[0], corpus_pipeline.STAGES[-1]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("packing", fail_while_writing)])
+    with pytest.raises(Exception, match="stopped on purpose"):
+        corpus_pipeline.run_resumably(spark, data, output)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("language_id", fail_while_writing), last])
+    corpus_pipeline.main(["--data", data, "--output", output])
+    assert "language_id" in capsys.readouterr().out
+    assert_rows(corpus_pipeline.run_resumably(spark, data, output).select("doc_id", "start"), [(1, 0)])
+    assert_rows(corpus_pipeline.stage_report(spark, data, output), [(0, "input", 2, 7), (1, "language_id", 1, 5)])
