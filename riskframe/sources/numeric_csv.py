@@ -9,6 +9,7 @@ Everything is a per-row SQL expression, so it needs no shuffle and works on stre
 """
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ DECIMAL_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+
 _WHITE_SPACE = r" \t\r"
 # Commas inside double quotes don't separate values, and an unclosed quote runs to the line's end.
 _VALUE_COUNT = """size(split(regexp_replace(line_text, r'"[^"]*+"?', ''), ','))"""
+# The JVM doesn't compile a method of over 8000 bytes, and typing one value takes about 300.
+_VALUES_PER_METHOD = 16
 
 
 def check_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -84,12 +87,15 @@ def fits_bigint(text: str) -> str:
 def _with_values(checked: DataFrame, schema: StructType, keep: Sequence[str]) -> DataFrame:
     # In an accepted line these characters are only padding, quotes or part of a missing token.
     decoration = _WHITE_SPACE + '"' + "".join(MISSING_TOKENS)
-    tokens = f"IF(verdict = 'accepted', split(regexp_replace(line_text, r'[{decoration}]', ''), ','), NULL) AS tokens"
+    tokens = f"IF(verdict = 'accepted', split(regexp_replace(line_text, r'[{decoration}]', ''), ','), NULL) AS _tokens"
     values = [
-        f"{parse_number(f'get(tokens, {place})', field.dataType)} AS {quoted(field.name)}"
+        f"{parse_number(f'get(_tokens, {place})', field.dataType)} AS {quoted(field.name)}"
         for place, field in enumerate(schema)
     ]
-    return evaluated_once(evaluated_once(checked.selectExpr(*keep, tokens)).selectExpr(*keep, *values))
+    typed = evaluated_once(checked.selectExpr(*keep, tokens))
+    for group in batched(values, _VALUES_PER_METHOD):
+        typed = evaluated_once(typed.selectExpr("*", *group))
+    return typed.drop("_tokens")
 
 
 def _with_complaints(checked: DataFrame, schema: StructType) -> DataFrame:

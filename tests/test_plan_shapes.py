@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.credit import deliveries, tables
+from riskframe.credit.schema import DELIVERY_SCHEMA
 from riskframe.metrics.curves import ThresholdSweep
 from riskframe.operators.joins import matching_rows
 from riskframe.plans import amounts, ingest, preparation, risk_factors, scorers, shares
 from riskframe.runtime.session import session_settings
+from riskframe.sources.numeric_csv import judged_lines
 from tests.helpers import assert_rows, count_nodes, plan_of
 
 
@@ -58,6 +60,12 @@ def test_lines_are_parsed_once_in_methods_short_enough_to_be_compiled(spark, sma
         assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(prepared, "codegen")))) < 8000
 
 
+def test_loading_good_and_bad_lines_together_stays_short_enough_to_be_compiled(spark, small_dir):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        judged = judged_lines(tables.checked_lines(spark, small_dir), DELIVERY_SCHEMA, deliveries.LINE_ORIGIN)
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(judged, "codegen")))) < 8000
+
+
 def test_top_accounts_are_limited_before_the_shuffle(spark, small_dir):
     assert re.search(r"row_number\(\), 20, Partial", plan_of(scorers.riskiest_accounts_by_branch(spark, small_dir)))
 
