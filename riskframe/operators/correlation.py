@@ -12,6 +12,7 @@ from riskframe.functions.columns import quoted
 from riskframe.operators.reshape import numeric_cells
 from riskframe.operators.running import running_totals
 from riskframe.operators.summaries import group_count
+from riskframe.runtime.execution import in_parallel
 from riskframe.runtime.workspace import materialize, small_table
 
 # A value is common if it fills at least one row in this many, so no column has more common values.
@@ -24,11 +25,8 @@ def pairwise_correlations(df: DataFrame, key: str, columns: Sequence[str]) -> Da
     The columns are complete and finite, and ``key`` identifies a row. Ranks are exact, and equal values
     share their mean rank.
     """
-    counts = group_count(numeric_cells(df, [], columns), ["place", "value"])
-    ranks = running_totals(counts, ["place"], ["value"], ["n"]).selectExpr(
-        "place", "value", "n_before + (n + 1) / 2 AS rank", f"n * {_MAX_COMMON_VALUES} >= n_total AS is_common"
-    )
-    matrices = correlation_matrix(df, columns), correlation_matrix(_join_ranks(df, key, columns, ranks), columns)
+    jobs = [lambda: correlation_matrix(df, columns), lambda: correlation_matrix(_ranked(df, key, columns), columns)]
+    matrices = in_parallel(df.sparkSession, jobs)
     rows = [
         (columns[a], columns[b], *(None if np.isnan(matrix[a, b]) else matrix[a, b] for matrix in matrices))
         for a, b in combinations(range(len(columns)), 2)
@@ -36,12 +34,16 @@ def pairwise_correlations(df: DataFrame, key: str, columns: Sequence[str]) -> Da
     return small_table(df.sparkSession, rows, "field_a string, field_b string, pearson double, spearman double")
 
 
-def _join_ranks(df: DataFrame, key: str, columns: Sequence[str], ranks: DataFrame) -> DataFrame:
+def _ranked(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """The table with each value replaced by its rank, for any number of distinct values.
 
     Common values, which would be hot join keys, get their ranks from a broadcast of bounded size.
     Only the rare ones go through a join by value.
     """
+    counts = group_count(numeric_cells(df, [], columns), ["place", "value"])
+    ranks = running_totals(counts, ["place"], ["value"], ["n"]).selectExpr(
+        "place", "value", "n_before + (n + 1) / 2 AS rank", f"n * {_MAX_COMMON_VALUES} >= n_total AS is_common"
+    )
     ranks, cells, on = materialize(ranks), numeric_cells(df, [key], columns), ["place", "value"]
     common = F.broadcast(ranks.where("is_common"))
     ranked = cells.join(common, on).union(cells.join(common, on, "left_anti").join(ranks.where("NOT is_common"), on))
