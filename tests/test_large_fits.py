@@ -2,15 +2,30 @@
 
 import time
 
-from pyspark.ml import Estimator
-from pyspark.ml.feature import SQLTransformer
+import pytest
+from pyspark.ml import Estimator, Pipeline
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe.models import families, training
+from riskframe.models.chains import Chain
+from riskframe.models.validation import tune
 from riskframe.plans import model_choice
 from riskframe.runtime import execution
 from tests import made_up
 
 
+def coded_rows(spark: SparkSession, code: str) -> DataFrame:
+    rows = spark.range(0, 600, 1, 1).selectExpr("int(id % 3) AS fold", "sin(id) AS amount", f"{code} AS code", "id")
+    return rows.selectExpr("*", "double(amount + cos(7 * id) + code % 2 > 0.5) AS label")
+
+
+def part_sizes(df: DataFrame) -> list[int]:
+    return [size for _, size in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def test_large_fits_of_a_comparison_take_turns(spark, tmp_path, monkeypatch):
     running, overlaps = [], []
 
@@ -34,3 +49,32 @@ def test_fewer_fits_run_side_by_side_as_the_rows_grow(spark):
     capacity = execution.cache_capacity(spark)
     at_once = [training.fits_at_once(spark, rows) for rows in (0, 1_000, capacity // 2_000, capacity)]
     assert at_once == [8, 8, 2, 1]
+
+
+@pytest.mark.parametrize(("code", "encodings"), [("id % 4", 1), ("IF(id % 15 = 0, 9, id % 4)", 2)])
+def test_tuning_encodes_once_for_all_folds_that_see_the_same_values(spark, monkeypatch, code, encodings):
+    rows, classifier = coded_rows(spark, code), families.logistic_regression()
+    chain = Pipeline(stages=[*training.one_hot_stages(["amount", "code"], ["code"]), classifier])
+    grid = [{classifier.regParam: 1.0}, {classifier.regParam: 0.1}]
+    evaluator, expected = BinaryClassificationEvaluator(numBins=0), []
+    for fold in range(3):
+        model = chain.fit(rows.where(F.col("fold") != fold), grid[1])
+        expected.append(evaluator.evaluate(model.transform(rows.where(F.col("fold") == fold))))
+
+    assembled, assemble = [], VectorAssembler._transform
+    monkeypatch.setattr(VectorAssembler, "_transform", lambda self, df: assembled.append(df) or assemble(self, df))
+    tuning = tune(chain, grid, rows)
+    assert [fold.auc for fold in tuning.validations[1].folds] == pytest.approx(expected)
+    assert len(assembled) == encodings + 1
+
+
+def test_a_stage_that_looks_across_rows_is_never_shared(spark):
+    centre = SQLTransformer(statement="SELECT *, amount - avg(amount) OVER () AS centred FROM __THIS__")
+    pipeline = Pipeline(stages=[centre, training.assembler(["centred"]), families.logistic_regression()])
+    assert Chain.of(pipeline) == ([], pipeline)
+
+
+def test_an_oversized_part_is_dealt_anew(spark, monkeypatch):
+    monkeypatch.setattr(training, "_ROWS_PER_PART", 100)
+    sizes = part_sizes(training.in_small_parts(spark.range(0, 3_000, 1, 1)))
+    assert sum(sizes) == 3_000 and max(sizes) <= 100
