@@ -78,3 +78,11 @@ def test_an_oversized_part_is_dealt_anew(spark, monkeypatch):
     monkeypatch.setattr(training, "_ROWS_PER_PART", 100)
     sizes = part_sizes(training.in_small_parts(spark.range(0, 3_000, 1, 1)))
     assert sum(sizes) == 3_000 and max(sizes) <= 100
+
+
+@pytest.mark.parametrize(("n_rows", "n_parts"), [(3_000, 8), (20_000, 40)])
+def test_seeded_fits_get_more_parts_instead_of_larger_ones(spark, monkeypatch, n_rows, n_parts):
+    monkeypatch.setattr(training, "_ROWS_PER_PART", 500, raising=False)
+    sizes = part_sizes(training.in_fixed_order(spark.range(n_rows), "id"))
+    assert (len(sizes), sum(sizes)) == (n_parts, n_rows)
+    assert max(sizes) < 600
