Decode only the tagger windows that can hold personal data

Symptom: personal_data_spans (op8) took 672 CPU seconds per input GB, 621 of them in Python.
Evidence: The tagging stage took 326 task seconds on 0.51 GB. Its profile is nearly all BiLSTM-CRF, which decoded every window although the format check discards whatever it tags in plain prose.
Fix: Search each whole text for the stretches in which a span could pass that check, and decode the same windows as before, but only those that touch a stretch. The spans are unchanged, and redaction shares the code.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 567 -> 250 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 35 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3385 -> 580 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 18.09 GB, longest task 78 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 279 -> 207 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from riskframe.functions.columns import as_column
 from riskframe.llm.batches import chunk_udf, decoded
 from riskframe.llm.columns import utf8, whole_text, with_fields
 from riskframe.llm.pii.network import Network
-from riskframe.llm.pii.patterns import KINDS, Span, is_credible, pattern_spans, reading_order
+from riskframe.llm.pii.patterns import CLUE, KINDS, Span, is_credible, pattern_spans, possible_stretches, reading_order
 from riskframe.llm.pii.tagger import tag_texts
 from riskframe.llm.pii.training import LabelledText, TrainingSettings, train_network
 from riskframe.llm.sampling import SAMPLE_BYTES, sample_texts
@@ -60,7 +61,7 @@ def find_personal_data(docs: DataFrame, tagger: Network, text: str = "text", int
     """
 
     def find(texts: pa.Array) -> pa.Array:
-        found = [[(*span, by_pattern) for span, by_pattern in spans.items()] for spans in _find(tagger, decoded(texts))]
+        found = [[(*span, by_pattern) for span, by_pattern in spans.items()] for spans in _find(tagger, texts)]
         return pa.array(found, pa.list_(pa.struct(_SPAN_FIELDS)))
 
     return with_fields(docs, F.struct(chunk_udf(docs.sparkSession, find, _SPANS)(utf8(text)).alias(into)))
@@ -73,18 +74,23 @@ def redact_personal_data(docs: DataFrame, tagger: Network, text: str = "text") -
     """
 
     def redact(texts: pa.Array) -> pa.Array:
-        contents = decoded(texts)
-        return pa.array(map(_redacted, contents, _find(tagger, contents)), pa.string())
+        found = _find(tagger, texts)
+        return pa.array(map(_redacted, decoded(texts), found), pa.string())
 
     redacted = chunk_udf(docs.sparkSession, redact, "string")(utf8(text))
     return with_fields(docs, F.struct(F.when(as_column(text).isNotNull(), redacted).alias(text)))
 
 
-def _find(tagger: Network, texts: Sequence[str]) -> list[dict[Span, bool]]:
-    """For each text, its spans in order, each with whether a pattern found it."""
+def _find(tagger: Network, texts: pa.Array) -> list[dict[Span, bool]]:
+    """For each UTF-8 text, its spans in order, each with whether a pattern found it.
+
+    Only credible spans are kept, so the tagger is spared the windows in which no span could be credible.
+    """
+    contents, has_clue = decoded(texts), pc.match_substring_regex(texts, CLUE).to_pylist()
+    stretches = [possible_stretches(text) if clue else () for text, clue in zip(contents, has_clue)]
     results = []
-    for text, tagged in zip(texts, tag_texts(tagger, texts)):
-        spans, covered = dict.fromkeys(pattern_spans(text), True), bytearray(len(text))
+    for text, clue, tagged in zip(contents, has_clue, tag_texts(tagger, contents, stretches)):
+        spans, covered = dict.fromkeys(pattern_spans(text) if clue else (), True), bytearray(len(text))
         for _, start, end in spans:
             covered[start:end] = b"\1" * (end - start)
         spans |= {span: False for span in tagged if 0 in covered[span.start : span.end] and is_credible(text, span)}

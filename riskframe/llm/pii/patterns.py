@@ -6,11 +6,16 @@ All searches take time linear in the text, also on long runs of letters or digit
 import ipaddress
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone")
+# Only a text with a match has any ``possible_stretches``. Arrow can search whole columns for this.
+CLUE = r"[0-9+][ ().0-9+-]{6}|:[0-9A-Fa-f]{0,4}:|@|[\[(][Aa][Tt][\])]"
 
+Stretches = Iterable[tuple[int, int]]
+
+_MIN_PHONE_DIGITS = 10
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 # Every match of the three numeric patterns lies within one such stretch, so the text is scanned only once.
@@ -20,11 +25,16 @@ _NUMERIC = {
     "card": re.compile(r"[0-9](?:[ -]?[0-9])++"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
+_WIDER_HOST = r"[\w-]+(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]+)+"
 _WIDER_FORMS = {
-    "email": re.compile(r"[\w.%+-]+(?:@| ?[\[(]at[\])] ?)[\w-]+(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]+)+", re.IGNORECASE),
+    "email": re.compile(rf"[\w.%+-]+(?:@| ?[\[(]at[\])] ?){_WIDER_HOST}", re.IGNORECASE),
     "card": re.compile(r"[0-9](?:[ .-]?[0-9]){13,18}"),
     "phone": re.compile(r"(?:\+[0-9]|\(?[0-9]{2,5}[ ).-])[ ().0-9-]+[0-9]"),
 }
+# Each branch begins with a fixed sign, which lets the search skip ahead to the next one.
+_WIDER_DOMAIN = re.compile(rf"(?:@|\[at[\])] ?|\(at[\])] ?){_WIDER_HOST}", re.IGNORECASE)
+# An IPv6 address from its first colon on. Any text may be its zone, which follows a percent sign.
+_IPV6_TAIL = re.compile(r":[0-9A-Fa-f]{0,4}:[0-9A-Fa-f:.]*(?:%.*)?", re.DOTALL)
 
 
 class Span(NamedTuple):
@@ -60,6 +70,21 @@ def is_credible(text: str, span: Span) -> bool:
     return bool(_WIDER_FORMS[span.kind].fullmatch(value)) and (span.kind == "email" or _CHECKS[span.kind](value))
 
 
+def possible_stretches(text: str) -> Stretches:
+    """Starts and ends of stretches that together cover all ``pattern_spans`` and every span that ``is_credible``."""
+    for number in _NUMERIC_STRETCH.finditer(text):
+        if len(_digits(number[0])) >= _MIN_PHONE_DIGITS or _NUMERIC["ip"].search(number[0]):
+            # A phone number may open with a bracket.
+            yield max(number.start() - 1, 0), number.end()
+    for tail in _IPV6_TAIL.finditer(text):
+        yield max(tail.start() - len("ffff"), 0), tail.end()
+    earliest = 0
+    for domain in _WIDER_DOMAIN.finditer(text):
+        # A mailbox holds no blank, but one may follow it.
+        yield earliest + text[earliest : domain.start()].rstrip(" ").rfind(" ") + 1, domain.end()
+        earliest = domain.end()
+
+
 def reading_order(span: Span) -> tuple[int, int, int]:
     """Sorts spans by start, then by kind as in ``KINDS``, then by end."""
     return span.start, KINDS.index(span.kind), span.end
@@ -97,5 +122,5 @@ def _is_any_ip(value: str) -> bool:
 _CHECKS = {
     "ip": lambda value: all(int(part.lstrip("0")[:4] or 0) <= 255 for part in value.split(".")),
     "card": lambda value: 14 <= len(digits := _digits(value)) <= 19 and luhn_sum(digits) % 10 == 0,
-    "phone": lambda value: 10 <= len(_digits(value)) <= 15,
+    "phone": lambda value: _MIN_PHONE_DIGITS <= len(_digits(value)) <= 15,
 }

@@ -1,14 +1,14 @@
 """Tag texts of any length with the network: decode overlapping windows, then reconcile them into one path per text."""
 
 import string
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from riskframe.llm.batches import code_points, offsets_of, ranges
 from riskframe.llm.pii.network import OUTSIDE, Network, best_tags
-from riskframe.llm.pii.patterns import KINDS, Span
+from riskframe.llm.pii.patterns import KINDS, Span, Stretches
 
 N_SYMBOLS = 128
 WINDOW = 384
@@ -16,6 +16,8 @@ OVERLAP = 64
 
 _STRIDE = WINDOW - OVERLAP
 _WINDOWS_AT_ONCE = 1024
+# The tags beside a span decide where it begins and ends, and the blank before a text may be part of it.
+_MARGIN = 2
 _OTHER_LETTER, _OTHER_SIGN = 1, 2
 
 
@@ -46,21 +48,27 @@ def tags_of(spans: Sequence[Span], length: int) -> np.ndarray:
     return tags
 
 
-def tag_texts(network: Network, texts: Sequence[str]) -> list[list[Span]]:
-    """The spans that the network finds in each text. Every character is read, and no window holds two texts."""
+def tag_texts(network: Network, texts: Sequence[str], stretches: Sequence[Stretches] | None = None) -> list[list[Span]]:
+    """The spans that the network finds in each text. No window holds two texts.
+
+    ``stretches`` has the starts and ends of the parts that matter in each text, by default all of it. The spans
+    within them are those of a full reading. Others may be cut or missing, as windows further off aren't decoded.
+    """
     lengths = np.array([len(text) for text in texts], np.int64)
     # A text lies between blanks, as its words do, and is padded with more to a whole number of windows.
     n_windows = np.maximum(-(-(lengths + 2 - OVERLAP) // _STRIDE), 1)
     offsets = offsets_of(n_windows * _STRIDE + OVERLAP)
-    symbols = symbols_of("".join(f" {text}".ljust(size) for text, size in zip(texts, np.diff(offsets))))
     starts = np.repeat(offsets[:-1], n_windows) + _STRIDE * ranges(np.zeros_like(n_windows), n_windows)
+    if stretches is not None:
+        starts = _windows_near(stretches, starts, offsets)
+    spans = [[] for _ in texts]
+    if not len(starts):
+        return spans
 
-    windows = sliding_window_view(symbols, WINDOW)
     batches = np.array_split(starts, -(-len(starts) // _WINDOWS_AT_ONCE))
-    paths = np.concatenate([best_tags(network, np.ascontiguousarray(windows[batch].T, np.intp)).T for batch in batches])
+    paths = np.concatenate([best_tags(network, _window_symbols(texts, batch, offsets)).T for batch in batches])
 
-    spans = [[] for _ in texts]
-    for kind, start, end in _spans_of(_reconcile(paths, starts)):
+    for kind, start, end in _spans_of(*_reconcile(paths, starts)):
         row = int(np.searchsorted(offsets, start, side="right")) - 1
         first = int(offsets[row]) + 1
         start, end = max(start - first, 0), min(end - first, len(texts[row]))
@@ -69,8 +77,29 @@ def tag_texts(network: Network, texts: Sequence[str]) -> list[list[Span]]:
     return spans
 
 
-def _reconcile(paths: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Splice the windows' paths into one.
+def _windows_near(stretches: Sequence[Stretches], starts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The starts of the windows that hold any part of a stretch or of its margins."""
+    is_near, places = np.zeros(len(starts), bool), starts.tolist()
+    for first, own in zip((offsets + 1).tolist(), stretches):
+        for start, end in own:
+            low, high = first + start - _MARGIN, first + end + _MARGIN
+            is_near[bisect_right(places, low - WINDOW) : bisect_left(places, high)] = True
+    return starts[is_near]
+
+
+def _window_symbols(texts: Sequence[str], starts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A column of symbols for each window."""
+    rows = np.searchsorted(offsets, starts, side="right") - 1
+    windows = (
+        texts[row][at - 1 : at - 1 + WINDOW] if at else f" {texts[row][: WINDOW - 1]}"
+        for row, at in zip(rows.tolist(), (starts - offsets[rows]).tolist())
+    )
+    symbols = symbols_of("".join(window.ljust(WINDOW) for window in windows))
+    return np.ascontiguousarray(symbols.reshape(-1, WINDOW).T, np.intp)
+
+
+def _reconcile(paths: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Splice the windows' paths into one, and give the places and tags of all that lies inside its spans.
 
     A window is least sure near its edges. So a path hands over to the next where the two agree, as near
     the middle of their overlap as can be, or at the middle if they never do.
@@ -81,12 +110,13 @@ def _reconcile(paths: np.ndarray, starts: np.ndarray) -> np.ndarray:
     firsts = np.concatenate([[0], np.where(overlaps, seams, 0)])
     ends = np.concatenate([np.where(overlaps, _STRIDE + seams, WINDOW), [WINDOW]])
     places = np.arange(WINDOW)
-    return paths[(places >= firsts[:, None]) & (places < ends[:, None])]
+    is_inside = (places >= firsts[:, None]) & (places < ends[:, None]) & (paths != OUTSIDE)
+    windows, within = np.nonzero(is_inside)
+    return starts[windows] + within, paths[is_inside]
 
 
-def _spans_of(tags: np.ndarray) -> list[Span]:
-    places = np.flatnonzero(tags != OUTSIDE)
-    kinds = (tags[places] - 1) // 2
-    opens = (tags[places] % 2 == 1) | (np.diff(places, prepend=-2) != 1) | (np.diff(kinds, prepend=-1) != 0)
+def _spans_of(places: np.ndarray, tags: np.ndarray) -> list[Span]:
+    kinds = (tags - 1) // 2
+    opens = (tags % 2 == 1) | (np.diff(places, prepend=-2) != 1) | (np.diff(kinds, prepend=-1) != 0)
     found = zip(kinds[opens].tolist(), places[opens].tolist(), (places[np.roll(opens, -1)] + 1).tolist())
     return [Span(KINDS[kind], start, end) for kind, start, end in found]

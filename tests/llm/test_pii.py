@@ -1,20 +1,35 @@
 """Patterns, network and tagger for personal data. Every address and number here is made up for the tests."""
 
 import itertools
+import re
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from riskframe.llm.pii import network
+from riskframe.llm.pii import detection, network
 from riskframe.llm.pii.augmentation import made_up_value
 from riskframe.llm.pii.detection import find_personal_data, redact_personal_data, train_tagger
-from riskframe.llm.pii.patterns import Span, pattern_spans
+from riskframe.llm.pii.patterns import CLUE, KINDS, Span, is_credible, pattern_spans, possible_stretches, reading_order
 from riskframe.llm.pii.tagger import WINDOW, tag_texts
 from riskframe.llm.pii.training import TrainingSettings
 from tests.helpers import assert_rows
 from tests.llm import brute_force
-from tests.llm.made_up import documents, prose
+from tests.llm.made_up import ODD_TEXTS, documents, prose
+
+UNUSUAL_VALUES = [
+    "JO (AT] example [DOT) com",
+    "jö[at) b(dot)ü",
+    "a@b.c@d.e",
+    "a@b.212 555 0142",
+    "(21) 2 -- 555 ( ) 0142",
+    "abcd::ef",
+    "::ffff:1.2.3.4",
+    "fe80::1%any zone\n::2%other",
+    "x" * WINDOW + "@example.com",
+    "jo@" + "example." * 100 + "com",
+]
 
 
 def test_the_linear_searches_equal_the_plain_patterns():
@@ -71,6 +86,49 @@ def test_a_value_is_found_once_wherever_the_windows_fall(tagger):
     assert found == [[Span("phone", start, start + len(value))] for start in starts]
 
 
+def test_no_span_that_counts_lies_outside_the_possible_stretches():
+    random = Random(0)
+    values = [*(value for value in UNUSUAL_VALUES if len(value) < 40), *(made_up_value(random)[1] for _ in range(100))]
+    for text in [*values, *(random.choice(["", " ", "é", ":"]).join(random.sample(values, 2)) for _ in range(150))]:
+        covered = {place for start, end in possible_stretches(text) for place in range(start, end)}
+        every = (Span(kind, *ends) for kind in KINDS for ends in itertools.combinations(range(len(text) + 1), 2))
+        for span in [*pattern_spans(text), *(span for span in every if is_credible(text, span))]:
+            assert covered.issuperset(range(span.start, span.end)) and re.search(CLUE, text), (text, span)
+
+
+def test_only_the_windows_around_possible_values_are_decoded(tagger, monkeypatch):
+    n_windows = []
+
+    def counted(net, symbols):
+        n_windows.append(symbols.shape[1])
+        return network.best_tags(net, symbols)
+
+    monkeypatch.setattr("riskframe.llm.pii.tagger.best_tags", counted)
+    before = f"{prose(1, 2000)} 2024-01-31: {prose(2, 2000)} "
+    found = detection._find(tagger, pa.array([prose(0, 2000), f"{before}(212) 555-0142 {before}"], pa.binary()))
+    assert found == [{}, {Span("phone", len(before), len(before) + 14): False}]
+    assert sum(n_windows) <= 2
+
+
+def test_the_spans_equal_those_from_decoding_every_window(spark, tagger):
+    def from_every_window(text: str, tagged: list[Span]) -> list[tuple]:
+        base = pattern_spans(text)
+        covered = {place for span in base for place in range(span.start, span.end)}
+        added = [span for span in tagged if is_credible(text, span) and set(range(span.start, span.end)) - covered]
+        return [(*span, span in base) for span in sorted(base + added, key=reading_order)]
+
+    random, filler = Random(1), prose(1, 400)
+    values = [*UNUSUAL_VALUES, *(made_up_value(random)[1] for _ in range(200))]
+    texts = [*ODD_TEXTS, *values, " ".join(values)]
+    texts += [f"{filler[:at]} {random.choice(values)} {filler[: random.randrange(900)]}" for at in range(2 * WINDOW)]
+    contents = [text or "" for text in texts]
+    expected = dict(zip(texts, map(from_every_window, contents, tag_texts(tagger, contents))))
+    docs = documents(spark, texts)
+    rows = find_personal_data(docs.union(docs), tagger).collect()
+    assert len(rows) == 2 * len(texts)
+    assert [row.pii_spans for row in rows] == [expected[row.text] for row in rows]
+
+
 def test_the_tagger_adds_to_the_patterns_and_all_is_redacted(spark, tagger):
     cases = [
         ("ka jo.12@mail.example.com lo 10.0.0.1, mi", "ka [EMAIL] lo [IP], mi", [True, True]),
