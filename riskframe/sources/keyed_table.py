Read each batch of a stream with corrections only once

Symptom: stream_age_band_report read the account export and every update twice, 2,728,222 rows for 1,363,840 in the input.
Evidence: Two stages scanned the whole batch, one to collect its keys for the state lookup and one to compare its rows. The first batch also shuffled those keys and built a Bloom filter of them, only to search an empty table.
Fix: A lookup in an empty table now lets Spark drop the key pass. Later batches, which need it, cache their narrow rows for both uses. stream_statement_totals and stream_late_payer_watch share the code.
Effect: at 1 GB of input CPU 503 -> 364 s, shuffle 0.52 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 2.50 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1316 -> 711 s, shuffle 3.05 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 19.62 -> 15.00 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 478 -> 345 s, shuffle 0.52 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 2.50 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -56,7 +56,8 @@ class KeyedTable:
         _, folder, pending = self._parts(as_of)
         snapshot = self._spark.read.parquet(folder)
         if not pending:
-            return matching_rows(snapshot, wanted)
+            # Told that the table is empty, Spark drops the joins and never computes ``wanted``.
+            return matching_rows(snapshot.limit(0) if snapshot.isEmpty() else snapshot, wanted)
         changes = self._spark.read.schema(snapshot.schema).parquet(*pending.values())
         located = snapshot.withColumn("_file", F.lit("")).union(changes.select("*", "_metadata.file_path"))
         return latest_per_key(matching_rows(located, wanted), self._key, ["_file"]).drop("_file")

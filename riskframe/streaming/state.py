@@ -5,7 +5,7 @@ the number of keys, but a batch writes only the entries it changes.
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -52,9 +52,13 @@ class LatestRows:
         """
         key, order = self._key, self._order
         values = [name for name in batch.columns if name not in (*key, *order)]
-        with cached(batch.select(*(reissue_by or key)).distinct()) as touched:
-            # Once they are cached, Spark knows whether the keys are few enough to broadcast.
-            touched.count()
+        touched = batch.select(*(reissue_by or key)).distinct()
+        with ExitStack() as caches:
+            # A batch serves both the lookup and the comparison, except the first, which has nothing to look up.
+            if batch_id:
+                caches.enter_context(cached(batch))
+                # Once they are cached, Spark knows whether the keys are few enough to broadcast.
+                caches.enter_context(cached(touched)).count()
             held = self._table.lookup(touched, as_of=batch_id).withColumn("_is_held", F.lit(True))
             rows = held.unionByName(batch, allowMissingColumns=True)
             slots = {"old": F.col("_is_held"), "new": F.lit(True)}

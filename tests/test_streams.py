@@ -7,15 +7,17 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from riskframe.credit.schema import INPUTS, SCORES_SCHEMA, STATEMENTS_SCHEMA
+from riskframe.credit.schema import ACCOUNTS_SCHEMA, INPUTS, SCORES_SCHEMA, STATEMENTS_SCHEMA, UPDATES_SCHEMA
 from riskframe.plans import prediction, streams, streams_sql
 from riskframe.runtime.session import STATE_ON_DISK, session_settings
+from riskframe.runtime.workspace import small_table
 from riskframe.sources.versions import AppendedTable, OutputFolder, VersionedFolder
 from riskframe.streaming import scoring, statements
+from riskframe.streaming.accounts import age_band_report
 from riskframe.streaming.runner import read_feed
 from riskframe.streaming.state import LatestRows
 from tests import made_up
-from tests.helpers import assert_matches_sql, assert_rows
+from tests.helpers import assert_matches_sql, assert_rows, rows_of
 
 TABLES = made_up.odd_tables()
 
@@ -158,6 +160,41 @@ def test_a_few_scattered_updates_write_a_small_part_of_the_state(spark, tmp_path
     assert_rows(report.select("age_group", "n"), [("31-40", 119_900), ("51-60", 100)])
 
 
+def test_every_batch_reads_its_files_once(spark, data, output_dir):
+    deliveries = [TABLES["account_updates"][start::2] for start in range(2)]
+    made_up.deliver(data, "account_updates", deliveries[0])
+    export = read_feed(spark, str(data / "card_accounts.parquet"), ACCOUNTS_SCHEMA)
+    feed = read_feed(spark, str(data / "account_updates.parquet"), UPDATES_SCHEMA)
+    job = age_band_report(export, feed, OutputFolder(spark, output_dir))
+    query = job.follow("100 milliseconds")
+    try:
+        query.processAllAvailable()
+        made_up.deliver(data, "account_updates", deliveries[1])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    rows_read = [batch.numInputRows for batch in query.recentProgress if batch.numInputRows]
+    assert rows_read == [len(TABLES["card_accounts"]) + len(deliveries[0]), len(deliveries[1])]
+    assert_matches_sql(job.result(), data, streams_sql.STREAM_AGE_BAND_REPORT)
+
+
+def test_latest_rows_take_nulls_repeats_replays_and_empty_batches(spark, tmp_path):
+    def changes(batch_id: int, *rows) -> list[tuple]:
+        with latest.advance(small_table(spark, rows, schema), batch_id) as signed:
+            return rows_of(signed)
+
+    schema = "id bigint, version bigint, note string"
+    latest = LatestRows(small_table(spark, [], schema), str(tmp_path), ["id"], ["version"])
+    first = [(1, 1, "a"), (1, 2, None), (1, 2, None), (2, 5, ""), (None, 1, "b"), (None, 2, "c")]
+    for _ in range(2):
+        assert changes(0, *first) == [(None, 2, "c", 1), (1, 2, None, 1), (2, 5, "", 1)]
+    assert changes(1) == []
+    # A null key matches no stored row, so nothing is taken back for it.
+    later = [(1, 3, "d"), (1, 3, "d"), (2, 5, ""), (2, 4, "e"), (None, 3, "f")]
+    for _ in range(2):
+        assert changes(2, *later) == [(None, 3, "f", 1), (1, 2, None, -1), (1, 3, "d", 1)]
+
+
 def test_state_goes_to_disk_on_a_session_that_chose_no_store(spark, data, output_dir):
     made_up.deliver(data, "risk_scores", TABLES["risk_scores"])
     with session_settings(spark, dict.fromkeys(STATE_ON_DISK)):
