Fill the tagger's passes with the texts that it has to look at

Symptom: personal_data_spans (op8) still took 56 Python CPU seconds per input GB, although it decodes few windows.
Evidence: In the profile the network took 0.56 of 0.77 s. It ran its 384 steps once per megabyte of input, however few windows that megabyte left it.
Fix: Search 16 MB of the Arrow batch in place, and count only texts with a clue towards the 1 MB that is decoded and tagged at once. The spans and the bound on working memory are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 567 -> 250 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 35 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3385 -> 580 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 18.09 GB, longest task 78 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 279 -> 207 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,6 +1,7 @@
 """Train the tagger from a table, and find and redact personal data in whole tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import as_column
-from riskframe.llm.batches import chunk_udf, decoded
+from riskframe.llm.batches import CHUNK_SIZE, chunk_udf, chunks, decoded, sizes
 from riskframe.llm.columns import utf8, whole_text, with_fields
 from riskframe.llm.pii.network import Network
 from riskframe.llm.pii.patterns import CLUE, KINDS, Span, is_credible, pattern_spans, possible_stretches, reading_order
@@ -20,6 +21,8 @@ SAMPLE_ROWS = 2000
 
 _SPANS = "array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
 _SPAN_FIELDS = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}
+# Texts are searched for clues where they lie in Spark's batch, which takes no working memory.
+_SEARCHED_AT_ONCE = 16 * CHUNK_SIZE
 
 
 def train_tagger(
@@ -59,12 +62,8 @@ def find_personal_data(docs: DataFrame, tagger: Network, text: str = "text", int
     A null or empty text has no spans. Rows are tagged one by one, with no shuffle, so repeated rows
     repeat. Other columns stay, but one named ``into`` is replaced. An empty table stays empty.
     """
-
-    def find(texts: pa.Array) -> pa.Array:
-        found = [[(*span, by_pattern) for span, by_pattern in spans.items()] for spans in _find(tagger, texts)]
-        return pa.array(found, pa.list_(pa.struct(_SPAN_FIELDS)))
-
-    return with_fields(docs, F.struct(chunk_udf(docs.sparkSession, find, _SPANS)(utf8(text)).alias(into)))
+    find = chunk_udf(docs.sparkSession, partial(_span_lists, tagger), _SPANS, _SEARCHED_AT_ONCE)
+    return with_fields(docs, F.struct(find(utf8(text)).alias(into)))
 
 
 def redact_personal_data(docs: DataFrame, tagger: Network, text: str = "text") -> DataFrame:
@@ -74,23 +73,40 @@ def redact_personal_data(docs: DataFrame, tagger: Network, text: str = "text") -
     """
 
     def redact(texts: pa.Array) -> pa.Array:
-        found = _find(tagger, texts)
+        found = [spans for chunk in _chunks_with_clues(texts) for spans in _find(tagger, chunk)]
         return pa.array(map(_redacted, decoded(texts), found), pa.string())
 
     redacted = chunk_udf(docs.sparkSession, redact, "string")(utf8(text))
     return with_fields(docs, F.struct(F.when(as_column(text).isNotNull(), redacted).alias(text)))
 
 
-def _find(tagger: Network, texts: pa.Array) -> list[dict[Span, bool]]:
-    """For each UTF-8 text, its spans in order, each with whether a pattern found it.
+def _span_lists(tagger: Network, texts: pa.Array) -> pa.Array:
+    def listed(chunk: Sequence[str]) -> pa.Array:
+        found = [[(*span, by_pattern) for span, by_pattern in spans.items()] for spans in _find(tagger, chunk)]
+        return pa.array(found, pa.list_(pa.struct(_SPAN_FIELDS)))
+
+    return pa.concat_arrays(map(listed, _chunks_with_clues(texts)))
+
+
+def _chunks_with_clues(texts: pa.Array) -> Iterator[list[str]]:
+    """UTF-8 texts, decoded in chunks of bounded size. A text without a clue has no spans, and comes out empty.
+
+    Only the other texts fill a chunk, because a pass of the network has a high cost even for few windows.
+    """
+    has_clue = pc.match_substring_regex(texts, CLUE).to_numpy(zero_copy_only=False)
+    for rows in chunks(sizes(texts) * has_clue, CHUNK_SIZE):
+        contents = iter(decoded(texts[rows].filter(has_clue[rows])))
+        yield [next(contents) if clue else "" for clue in has_clue[rows]]
+
+
+def _find(tagger: Network, texts: Sequence[str]) -> list[dict[Span, bool]]:
+    """For each text, its spans in order, each with whether a pattern found it.
 
     Only credible spans are kept, so the tagger is spared the windows in which no span could be credible.
     """
-    contents, has_clue = decoded(texts), pc.match_substring_regex(texts, CLUE).to_pylist()
-    stretches = [possible_stretches(text) if clue else () for text, clue in zip(contents, has_clue)]
-    results = []
-    for text, clue, tagged in zip(contents, has_clue, tag_texts(tagger, contents, stretches)):
-        spans, covered = dict.fromkeys(pattern_spans(text) if clue else (), True), bytearray(len(text))
+    results, stretches = [], [possible_stretches(text) for text in texts]
+    for text, tagged in zip(texts, tag_texts(tagger, texts, stretches)):
+        spans, covered = dict.fromkeys(pattern_spans(text), True), bytearray(len(text))
         for _, start, end in spans:
             covered[start:end] = b"\1" * (end - start)
         spans |= {span: False for span in tagged if 0 in covered[span.start : span.end] and is_credible(text, span)}

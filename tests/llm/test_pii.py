@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from riskframe.llm.batches import CHUNK_SIZE
 from riskframe.llm.pii import detection, network
 from riskframe.llm.pii.augmentation import made_up_value
 from riskframe.llm.pii.detection import find_personal_data, redact_personal_data, train_tagger
@@ -96,7 +97,8 @@ def test_no_span_that_counts_lies_outside_the_possible_stretches():
             assert covered.issuperset(range(span.start, span.end)) and re.search(CLUE, text), (text, span)
 
 
-def test_only_the_windows_around_possible_values_are_decoded(tagger, monkeypatch):
+@pytest.fixture
+def windows_per_pass(monkeypatch) -> list[int]:
     n_windows = []
 
     def counted(net, symbols):
@@ -104,10 +106,23 @@ def test_only_the_windows_around_possible_values_are_decoded(tagger, monkeypatch
         return network.best_tags(net, symbols)
 
     monkeypatch.setattr("riskframe.llm.pii.tagger.best_tags", counted)
+    return n_windows
+
+
+def test_only_the_windows_around_possible_values_are_decoded(tagger, windows_per_pass):
     before = f"{prose(1, 2000)} 2024-01-31: {prose(2, 2000)} "
-    found = detection._find(tagger, pa.array([prose(0, 2000), f"{before}(212) 555-0142 {before}"], pa.binary()))
+    found = detection._find(tagger, [prose(0, 2000), f"{before}(212) 555-0142 {before}"])
     assert found == [{}, {Span("phone", len(before), len(before) + 14): False}]
-    assert sum(n_windows) <= 2
+    assert sum(windows_per_pass) <= 2
+
+
+def test_only_texts_with_clues_fill_a_pass_of_the_network(tagger, windows_per_pass):
+    plain, short = "ka lo " * (CHUNK_SIZE // 10), "mi jo@example.com ten"
+    found = detection._span_lists(tagger, pa.array([plain, short] * 4, pa.binary()))
+    assert [len(spans) for spans in found] == [0, 1] * 4 and len(windows_per_pass) == 1
+    windows_per_pass.clear()
+    found = detection._span_lists(tagger, pa.array([plain + short] * 4, pa.binary()))
+    assert [len(spans) for spans in found] == [1] * 4 and len(windows_per_pass) == 4
 
 
 def test_the_spans_equal_those_from_decoding_every_window(spark, tagger):
